@@ -33,7 +33,7 @@ def gear_code(
     or null when it does not fit in 32 bits; anything else, null included, is
     ``default``.
     """
-    c = F.col(c) if isinstance(c, str) else c
+    c = (F.col(c) if isinstance(c, str) else c).cast("string")
     labels = GEAR_LABELS if labels is None else labels
     by_code: dict[int, list[str]] = {}
     for label, code in labels.items():

@@ -48,11 +48,11 @@ def fastest_vehicles(
     """The ``n`` fastest vehicles per bucket (hour of day by default) by peak speed.
 
     Ties on speed go to the smaller vin, so the report is deterministic and a
-    tie never adds rows. When the bucket is the hour it is recomputed from the
-    event time, so all dates pool into hours of day.
+    tie never adds rows. The hour is silver's event-time hour (derived from the
+    event time when the rows carry none), so all dates pool into hours of day.
     """
     src = silver
-    if "hour" in buckets:
+    if "hour" in buckets and "hour" not in silver.columns:
         src = src.withColumn("hour", utc_hour(V.EVENT_TIME))
     peaks = peak_per_key_bucket(src, V.KEY, buckets, V.SPEED)
     return top_n_per_group(peaks, list(buckets), fastest_order(), n, keep_rank=keep_rank)
