@@ -33,7 +33,7 @@ class Stored:
 
     path: str
     rows: int | None
-    table: DataFrame
+    table: DataFrame | None
 
 
 def layer_path(lake_root: str, layer: str, table: str) -> str:
@@ -61,13 +61,18 @@ def partitions_last(df: DataFrame, partitions=PARTITIONS) -> DataFrame:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    dynamic: bool = False,
+    read_back: bool = True,
 ) -> Stored:
     """Write a layer table partitioned by date and hour and read it back typed."""
     df = partitions_last(df)
     schema = stored_schema(df)
     rows = write_parquet(with_hive_hour(df), path, PARTITIONS, mode=mode, dynamic=dynamic)
-    return Stored(path, rows, read_parquet(df.sparkSession, path, schema))
+    table = read_parquet(df.sparkSession, path, schema) if read_back else None
+    return Stored(path, rows, table)
 
 
 def stamp_bronze(
@@ -86,6 +91,7 @@ def land_bronze(
     run_time: datetime | None = None,
     mode: str = "overwrite",
     dynamic: bool = False,
+    read_back: bool = True,
 ) -> Stored:
     """Stamp, partition and write ``<entity>_bronze``; count the rows landed.
 
@@ -95,7 +101,7 @@ def land_bronze(
     if not entity:
         raise ValueError("an entity name is required")
     path = layer_path(lake_root, "bronze", f"{entity}_bronze")
-    return write_partitioned(stamp_bronze(df, time_col, run_time), path, mode, dynamic)
+    return write_partitioned(stamp_bronze(df, time_col, run_time), path, mode, dynamic, read_back)
 
 
 def refine_to_silver(
