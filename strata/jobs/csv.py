@@ -49,7 +49,14 @@ def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.typed_rows(lines(spark, data_dir), V.MESSAGE_SCHEMA)
 
 
-def land_entities(spark: SparkSession, records: DataFrame, run: str, run_time) -> DataFrame:
+def land_entities(
+    spark: SparkSession,
+    records: DataFrame,
+    run: str,
+    run_time,
+    lake: str | None = None,
+    mode: str = "overwrite",
+) -> DataFrame:
     """Land each entity's records in its own ``<entity>_bronze`` table.
 
     Records are parsed once and staged partitioned by entity; each entity's
@@ -58,22 +65,27 @@ def land_entities(spark: SparkSession, records: DataFrame, run: str, run_time) -
     """
     staging = f"{run}/staging/csv_records"
     records.write.mode("overwrite").partitionBy("entity").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(records.schema).parquet(staging)
     names = [r.entity for r in staged.select("entity").distinct().collect()]
-    lake = f"{run}/lake"
+    lake = lake or f"{run}/lake"
 
     def land(name: str):
         part = staged.where(F.col("entity") == name).select(*CSV_COLUMNS)
-        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time)
+        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode=mode)
 
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
         stored = list(pool.map(land, names))
-    out = None
-    for s in stored:
-        out = s.table if out is None else out.unionByName(s.table)
-    if out is None:
-        schema = layers.stored_schema(layers.stamp_bronze(records.select(*CSV_COLUMNS), V.EVENT_TIME, run_time))
-        out = spark.createDataFrame([], schema)
+    return entity_tables(spark, [s.path for s in stored], records, run_time)
+
+
+def entity_tables(spark: SparkSession, paths, records: DataFrame, run_time) -> DataFrame:
+    """The stored entity tables read back as one DataFrame (each root read on its own)."""
+    schema = layers.stored_schema(
+        layers.stamp_bronze(records.select(*CSV_COLUMNS), V.EVENT_TIME, run_time)
+    )
+    out = spark.createDataFrame([], schema)
+    for p in paths:
+        out = out.unionByName(spark.read.schema(schema).parquet(p))
     return out
 
 

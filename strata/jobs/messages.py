@@ -16,7 +16,7 @@ from strata.functions.codes import gear_code
 from strata.functions.text import trim_spaces
 from strata.functions.time import utc_date, utc_hour
 from strata.jobs.common import messages, silver_rows, utc
-from strata.operators import integrity, profiling, reports
+from strata.operators import integrity, profiling, reports, sketches
 from strata.operators import cleaning
 from strata.operators.cleaning import add_audit_time, add_event_partitions, add_ingest_partitions
 from strata.operators.dedupe import earliest_per_message
@@ -317,3 +317,28 @@ INJECTION_FINDINGS_SUMMARY_SQL = (
     "count(DISTINCT original_value) AS distinct_values, min(original_value) AS example_value "
     "FROM (" + INJECTION_FINDINGS_SQL + ") GROUP BY ALL"
 )
+
+
+def approx_distinct_vehicles_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vins per calendar hour, within a few percent."""
+    silver = add_event_partitions(silver_rows(spark, data_dir), V.EVENT_TIME)
+    return sketches.approx_distinct(silver, ["date", "hour"], V.KEY, rsd=0.01, out="approx_vins")
+
+
+def approx_velocity_quantiles_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile speed per hour of day."""
+    silver = silver_rows(spark, data_dir).withColumn("hour", utc_hour(V.EVENT_TIME))
+    return sketches.approx_quantiles(
+        silver, ["hour"], V.SPEED, [0.5, 0.9, 0.99], ["p50", "p90", "p99"]
+    )
+
+
+def approx_heavy_vins(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Vehicles sending at least 1% of all messages: the hot keys of joins and aggregations."""
+    return sketches.heavy_hitters(silver_rows(spark, data_dir), V.KEY, min_share)
+
+
+APPROX_HEAVY_VINS_SQL = """
+SELECT vin, count(*) AS approx_messages FROM vehicle_messages WHERE vin IS NOT NULL
+GROUP BY vin HAVING count(*) >= 0.01 * (SELECT count(*) FROM vehicle_messages WHERE vin IS NOT NULL)
+"""
