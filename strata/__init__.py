@@ -9,3 +9,12 @@ function built from Spark SQL expressions, so Catalyst sees the whole plan.
 """
 
 __all__ = ["functions", "operators", "sources", "sinks", "plans", "streaming", "jobs"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (pandas UDFs and
+# state functions) are shipped by value, so executors need not have the
+# package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -120,3 +120,19 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run, rows = _inferred_landing(spark, data_dir, "full_run")
     stored = flow.run_layers(spark, rows, f"{run}/lake", now(), tiebreak=(), time_col="event_ms")
     return flow.table_counts(spark, stored)
+
+
+def union_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Injection findings of the landed messages and of the feed records, in one report."""
+    from strata.jobs.common import messages
+    from strata.operators.integrity import regex_violations, union_findings as union, with_detection_time
+
+    rt = now()
+    feed_rows = S.typed_records(S.record_values(responses(spark, data_dir)), V.MESSAGE_SCHEMA)
+    return union(
+        spark,
+        {
+            "messages": with_detection_time(regex_violations(messages(spark, data_dir), V.SCANNED_COLUMNS), rt),
+            "feed": with_detection_time(regex_violations(feed_rows, V.SCANNED_COLUMNS), rt),
+        },
+    )

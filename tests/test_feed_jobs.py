@@ -84,3 +84,40 @@ def test_full_run_counts(spark, small_dir):
             for e in recs if isinstance(e, dict) and e.get("vin") is not None}
     assert got["gold/car_vin_last_state_gold"] == len(vins)
     assert got["silver/car_silver"] == sum(1 for e in recs if isinstance(e, dict) and e.get("vin") is not None)
+
+
+def test_union_findings(spark, odd_dir):
+    from strata.jobs import messages as M
+    from tests.compare import rows_of_sql
+
+    df = FJ.union_findings(spark, odd_dir)
+    assert df.columns == ["source", "violating_column", "original_value", "matched_pattern", "detection_time"]
+    got = Counter((r.source, r.violating_column, r.original_value, r.matched_pattern) for r in df.collect())
+    msgs = Counter(("messages", c, v, m) for c, v, _, m in rows_of_sql(odd_dir, M.INJECTION_FINDINGS_SQL))
+    assert Counter({k: n for k, n in got.items() if k[0] == "messages"}) == msgs
+    import re
+
+    from strata.operators.integrity import INJECTION_PATTERNS
+
+    feed = Counter()
+    for _, _, e in brute.records(odd_dir):
+        e = e if isinstance(e, dict) else {}
+        for col in ("vin", "manufacturer"):
+            v = brute.typed(e.get(col), "string")
+            if v is None:
+                continue
+            for p in INJECTION_PATTERNS:
+                m = re.search(p, v)
+                if m and m.group(0):
+                    feed[("feed", col, v, m.group(0))] += 1
+    assert Counter({k: n for k, n in got.items() if k[0] == "feed"}) == feed
+
+
+def test_union_of_nothing_keeps_columns(spark):
+    from strata.operators.integrity import union_findings
+
+    empty = union_findings(spark, {})
+    assert empty.count() == 0
+    assert [f.name for f in empty.schema.fields] == [
+        "source", "violating_column", "original_value", "matched_pattern", "detection_time"
+    ]
