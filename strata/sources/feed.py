@@ -135,3 +135,10 @@ def type_names(spark: SparkSession, schema: StructType) -> DataFrame:
     """Schema fields as (field_name, inferred_type) in lower-case type syntax."""
     rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "field_name string, inferred_type string")
+
+
+def responses_of_pages(pages: DataFrame) -> DataFrame:
+    """Fetched feed pages in the shape of recorded responses, for the same parsing."""
+    from strata.sources.http import as_responses
+
+    return as_responses(pages)

@@ -59,3 +59,16 @@ def test_fetch_pages_retries_and_failures(spark):
     assert rows[(3, 0)].status_code is None and rows[(3, 0)].attempts == 3
     verdicts = {r.response_id: r.verdict for r in S.response_verdicts(as_responses(df)).collect()}
     assert sorted(verdicts.values()) == ["empty", "http_error", "not_array", "not_array", "ok"]
+
+
+def test_api_to_bronze_lands_fetched_records(spark, tmp_path):
+    from strata.plans.ingest import api_to_bronze
+
+    stored = api_to_bronze(
+        spark,
+        [{"url": "feed://a", "params": {"cursor": "c1"}}, {"url": "feed://b"}],
+        str(tmp_path / "lake"), "car", str(tmp_path / "staging"),
+        source=FakeFeed, backoff="0",
+    )
+    assert stored.path.endswith("/bronze/car_bronze")
+    assert sorted(r.vin for r in stored.table.collect()) == ["V3", "V4"]
