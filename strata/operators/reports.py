@@ -86,8 +86,11 @@ def number_groups_in_order(
     """Number rows 1, 2, ... across groups: by group ascending, then in-group rank.
 
     ``rank_col`` must already number each group's rows 1..k. The offset of each
-    group is the row count of the groups before it, computed over the small
-    per-group count table, so the report itself is never pulled into one task.
+    group is the row count of the groups before it, computed over the per-group
+    count table (one row per group, meant for reports with few groups such as
+    hours of day), so the report itself is never pulled into one task. The join
+    carries no broadcast hint: adaptive execution broadcasts the offsets only
+    after measuring them small, and shuffles both sides otherwise.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
     g = F.col(group).asc_nulls_last() if nulls_last else F.col(group).asc_nulls_first()
@@ -95,7 +98,7 @@ def number_groups_in_order(
     offsets = sizes.select(
         F.col(group).alias("_g"), F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset")
     )
-    joined = df.join(F.broadcast(offsets), df[group].eqNullSafe(offsets["_g"]), "inner")
+    joined = df.join(offsets, df[group].eqNullSafe(offsets["_g"]), "inner")
     return joined.withColumn(
         position_col, (F.col("_offset") + F.col(rank_col)).cast("int")
     ).drop("_g", "_offset")

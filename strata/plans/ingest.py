@@ -42,6 +42,36 @@ def fetch_feed(
     return reader.load()
 
 
+def fetched_page_report(
+    spark: SparkSession,
+    requests: list[dict],
+    staging: str,
+    source: type = FeedSource,
+    **options: str,
+) -> DataFrame:
+    """Fetch every request once and classify each page it returned.
+
+    Pages are fetched on the executors (one request per partition, with
+    timeouts, retries and cursor paging) and written to ``staging`` before they
+    are parsed, so the report and any later landing read the same pages. One
+    row per page: request, page number, URL, HTTP status (null when no response
+    came back), attempts, the parse verdict and the number of records.
+    """
+    from pyspark.sql import functions as F
+
+    fetched = fetch_feed(spark, requests, source, **options)
+    fetched.write.mode("overwrite").parquet(f"{staging}/pages")
+    pages = spark.read.parquet(f"{staging}/pages")
+    verdicts = feed.response_verdicts(feed.responses_of_pages(pages))
+    key = F.col("request_id") * 100_000 + F.col("page")
+    return (
+        pages.withColumn("response_id", key)
+        .join(verdicts.select("response_id", "verdict", "records"), "response_id")
+        .select("request_id", "page", "url", pages["status_code"], "attempts", "error",
+                "verdict", "records")
+    )
+
+
 def api_to_bronze(
     spark: SparkSession,
     requests: list[dict],

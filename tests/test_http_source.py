@@ -72,3 +72,21 @@ def test_api_to_bronze_lands_fetched_records(spark, tmp_path):
     )
     assert stored.path.endswith("/bronze/car_bronze")
     assert sorted(r.vin for r in stored.table.collect()) == ["V3", "V4"]
+
+
+def test_fetched_page_report_classifies_each_page(spark, tmp_path):
+    from strata.plans.ingest import fetched_page_report
+
+    report = fetched_page_report(
+        spark,
+        [{"url": "feed://a", "params": {"cursor": "c1"}}, {"url": "feed://b"}, {"url": "feed://down"}],
+        str(tmp_path / "staging"),
+        source=FakeFeed, backoff="0", attempts="2",
+    )
+    rows = {(r.request_id, r.page): (r.status_code, r.verdict, r.records) for r in report.collect()}
+    assert rows == {
+        (0, 0): (200, "not_array", 0),
+        (0, 1): (200, "not_array", 0),
+        (1, 0): (200, "ok", 2),
+        (2, 0): (None, "http_error", 0),
+    }
