@@ -26,14 +26,15 @@ from strata.streaming import replay, streams
 from strata.streaming.runner import run_available, run_with_restart
 from strata.workspace import new_run_folder
 
-FILES_PER_TRIGGER = 4
+# Each staged file is one arrival window; a micro-batch takes one window.
+FILES_PER_TRIGGER = 1
 ARRIVAL = [V.ARRIVAL_TIME, "batch_id", "batch_pos"]
 
 
 def _message_stream(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     src = messages(spark, data_dir)
     landing = f"{run}/landing/messages"
-    replay.stage_by_arrival_day(src, landing, V.ARRIVAL_TIME, ARRIVAL)
+    replay.stage_in_arrival_order(src, landing, V.ARRIVAL_TIME, ARRIVAL)
     return (
         spark.readStream.schema(src.schema)
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
@@ -105,10 +106,20 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _silver_in_flight(spark, data_dir, run):
+    """Silver rows of the message stream, stamped and cleaned inside each micro-batch.
+
+    Bronze stamping and the silver rules are row-wise projections and filters,
+    so they fuse into the stateful query's own micro-batch plan; no landing is
+    written and read back between them.
+    """
+    return streams.silver_stream(streams.bronze_stream(_message_stream(spark, data_dir, run)))
+
+
 def stream_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vin's last state kept current over the stream, late rows included."""
     run = new_run_folder(spark, "stream_last_state")
-    silver = _silver_after_bronze(spark, data_dir, run)
+    silver = _silver_in_flight(spark, data_dir, run)
     path = f"{run}/lake/gold/{V.ENTITY}_vin_last_state_changes"
     updates = streams.last_state_updates(silver)
     run_available(lambda: streams.epoch_sink(updates, path, f"{run}/checkpoints/last_state").start())
@@ -118,7 +129,7 @@ def stream_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fastest_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-fastest-per-hour report kept current over the stream, late rows included."""
     run = new_run_folder(spark, "stream_fastest_vehicles")
-    silver = _silver_after_bronze(spark, data_dir, run)
+    silver = _silver_in_flight(spark, data_dir, run)
     path = f"{run}/lake/gold/{V.ENTITY}_peak_changes"
     updates = streams.peak_updates(silver)
     run_available(lambda: streams.epoch_sink(updates, path, f"{run}/checkpoints/peaks").start())
@@ -164,7 +175,10 @@ def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "stream_feed_to_bronze")
     src = read_table(spark, data_dir, FEED)
     landing = f"{run}/landing/responses"
-    replay.stage_by_arrival_day(src, landing, "requested_at", ["requested_at", "response_id"])
+    # A response carries hundreds of records, so its files hold few rows.
+    replay.stage_in_arrival_order(
+        src, landing, "requested_at", ["requested_at", "response_id"], max_rows_per_file=500
+    )
     stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 2).parquet(landing)
     typed = S.typed_records(S.record_values(stream), V.MESSAGE_SCHEMA, keep=())
     bronze = streams.bronze_stream(typed)

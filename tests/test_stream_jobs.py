@@ -72,3 +72,35 @@ def test_stream_csv_to_bronze(spark, small_dir):
 
     df = SJ.stream_csv_to_bronze(spark, small_dir)
     assert Counter(tuple(r)[:15] for r in df.collect()) == Counter(expected_records(small_dir))
+
+
+def test_staged_files_follow_arrival_order(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from strata.streaming.replay import stage_in_arrival_order
+
+    base = datetime(2024, 3, 4)
+    # Arrival times with ties (every 7th row repeats its neighbour) and two missing ones.
+    rows = [(i, base + timedelta(minutes=(i // 7) * 7 * 13 % 997)) for i in range(400)]
+    rows += [(1000, None), (1001, None)]
+    df = spark.createDataFrame(rows, "id int, received_at timestamp").repartition(5)
+    landing = str(tmp_path / "landing")
+    files = stage_in_arrival_order(df, landing, "received_at", ["received_at", "id"], windows=4)
+    spans = (
+        spark.read.parquet(landing)
+        .groupBy(F.col("_metadata.file_path").alias("f"))
+        .agg(
+            F.min("_metadata.file_modification_time").alias("m"),
+            F.min("received_at").alias("lo"),
+            F.max("received_at").alias("hi"),
+            F.count(F.lit(1)).alias("n"),
+        )
+        .orderBy("m")
+        .collect()
+    )
+    assert sum(s.n for s in spans) == 402 and len(spans) == files == 5
+    timed = [s for s in spans if s.lo is not None]
+    assert all(a.hi < b.lo for a, b in zip(timed, timed[1:]))
+    assert spans[-1].lo is None
