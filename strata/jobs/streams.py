@@ -155,10 +155,15 @@ def stream_dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message passed once, at its first arrival, over the whole stream."""
     run = new_run_folder(spark, "stream_dedupe_redelivered")
     stream = _message_stream(spark, data_dir, run)
-    passed = streams.first_arrivals(stream, V.MESSAGE_FIELDS, ARRIVAL)
+    bounds = streams.arrival_bounds(stream, V.MESSAGE_FIELDS, ARRIVAL)
     path = f"{run}/lake/silver/{V.ENTITY}_first_arrivals"
-    run_available(lambda: streams.file_sink(passed, path, f"{run}/checkpoints/dedupe").start())
-    return spark.read.schema(messages(spark, data_dir).schema).parquet(path)
+    run_with_restart(
+        lambda: streams.first_arrival_sink(
+            bounds, path, f"{run}/checkpoints/dedupe", V.MESSAGE_FIELDS, ARRIVAL
+        ).start(),
+        stop_after_batches=3,
+    )
+    return spark.read.parquet(path).select(*messages(spark, data_dir).columns)
 
 
 def stream_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
