@@ -104,3 +104,42 @@ def test_staged_files_follow_arrival_order(spark, tmp_path):
     timed = [s for s in spans if s.lo is not None]
     assert all(a.hi < b.lo for a, b in zip(timed, timed[1:]))
     assert spans[-1].lo is None
+
+
+def test_first_arrivals_across_and_within_micro_batches(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from strata.streaming import streams
+    from strata.streaming.runner import run_available
+
+    t = datetime(2024, 3, 4)
+    # Made-up deliveries (batch_id, batch_pos, minutes after t, vin, speed), in
+    # arrival order, written as three files that become three micro-batches.
+    windows = [
+        [(1, 0, 1, "A", 5), (1, 1, 1, "B", 7), (2, 0, 2, "A", 5), (2, 1, 2, "N", None)],
+        [(2, 1, 2, "N", None), (3, 0, 3, "B", 7), (3, 1, 3, "C", 1), (4, 0, 3, "C", 1)],
+        [(5, 0, 4, "C", 1), (5, 1, 4, "N", 0), (5, 2, 4, "A", 6)],
+    ]
+    schema = "batch_id bigint, batch_pos int, received_at timestamp, vin string, velocity int"
+    landing = str(tmp_path / "landing")
+    for rows in windows:
+        df = spark.createDataFrame(
+            [(b, p, t + timedelta(minutes=m), v, s) for b, p, m, v, s in rows], schema
+        )
+        df.coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    order = ["received_at", "batch_id", "batch_pos"]
+    bounds = streams.arrival_bounds(stream, ["vin", "velocity"], order)
+    out = str(tmp_path / "out")
+    q = run_available(
+        lambda: streams.first_arrival_sink(bounds, out, str(tmp_path / "ck"), ["vin", "velocity"], order).start()
+    )
+    assert len(q.recentProgress) == 3
+    got = sorted(
+        (r.batch_id, r.batch_pos, r.vin, r.velocity)
+        for r in spark.read.parquet(out).collect()
+    )
+    assert got == [
+        (1, 0, "A", 5), (1, 1, "B", 7), (2, 1, "N", None), (3, 1, "C", 1),
+        (5, 1, "N", 0), (5, 2, "A", 6),
+    ]
