@@ -53,6 +53,43 @@ def json_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.typed_records(S.record_values(responses(spark, data_dir)), V.MESSAGE_SCHEMA)
 
 
+
+# The records of usable responses in DuckDB, with their position in the array.
+FEED_RECORDS_CTE = """
+WITH arrays AS (
+  SELECT response_id, CAST(json_extract(body, '$[*]') AS JSON[]) AS arr
+  FROM feed_responses
+  WHERE status_code BETWEEN 200 AND 299 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(CAST(body AS JSON)) = 'ARRAY'
+), recs AS (
+  SELECT response_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position,
+         unnest(arr) AS rec
+  FROM arrays
+)
+"""
+
+
+def _typed_field_sql(name: str, kind: str) -> str:
+    """One declared field in DuckDB: the value only when its JSON type fits."""
+    v = f"rec->'$.\"{name}\"'"
+    t = f"json_type({v})"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN {v}->>'$' WHEN {t} <> 'NULL' THEN CAST({v} AS VARCHAR) END AS {name}"
+    if kind in ("int", "bigint"):
+        sql = "INTEGER" if kind == "int" else "BIGINT"
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({v} AS {sql}) END AS {name}"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) END AS {name}"
+    return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({v} AS BOOLEAN) END AS {name}"
+
+
+JSON_WITH_SCHEMA_SQL = (
+    FEED_RECORDS_CTE
+    + "SELECT response_id, position,\n  "
+    + ",\n  ".join(_typed_field_sql(n, k) for n, k in DECLARED_TYPES.items())
+    + "\nFROM recs\n"
+)
+
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema the records imply, one row per top-level field with its type."""
     staging = f"{new_run_folder(spark, 'json_schema_inference')}/staging"
@@ -67,6 +104,19 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.field_census(S.record_values(responses(spark, data_dir)), V.MESSAGE_FIELDS)
 
 
+
+JSON_FIELD_CENSUS_SQL = FEED_RECORDS_CTE + """, kv AS (
+  SELECT unnest(map_entries(CAST(rec AS MAP(VARCHAR, JSON)))) AS e
+  FROM recs WHERE json_type(rec) = 'OBJECT'
+)
+SELECT e.key AS field_name, count(*) AS records,
+       count(*) FILTER (WHERE e.value IS NULL) AS nulls,
+       e.key IN ('vin', 'manufacturer', 'year', 'model', 'latitude', 'longitude', 'timestamp',
+                 'velocity', 'frontLeftDoorState', 'wipersState', 'gearPosition',
+                 'driverSeatbeltState') AS declared
+FROM kv GROUP BY e.key
+"""
+
 def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declared field with the type the records imply and whether it conforms."""
     inferred = json_schema_inference(spark, data_dir)

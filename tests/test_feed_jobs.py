@@ -121,3 +121,10 @@ def test_union_of_nothing_keeps_columns(spark):
     assert [f.name for f in empty.schema.fields] == [
         "source", "violating_column", "original_value", "matched_pattern", "detection_time"
     ]
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_typed_records_and_census_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(FJ.json_with_schema(spark, data_dir), data_dir, FJ.JSON_WITH_SCHEMA_SQL)
+    assert_same_rows(FJ.json_field_census(spark, data_dir), data_dir, FJ.JSON_FIELD_CENSUS_SQL)
