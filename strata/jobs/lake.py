@@ -12,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from strata import vehicles as V
 from strata.jobs.common import messages, now
+from strata.jobs.messages import FASTEST_VEHICLES_SQL, INJECTION_FINDINGS_SQL
 from strata.plans import flow, layers, vehicle
 from strata.plans.integrity_report import write_injection_report
 from strata.sinks.parquet import directory_layout, write_parquet
@@ -149,3 +150,21 @@ FROM vehicle_messages GROUP BY ALL
 """
 
 MESSAGES_SQL = "SELECT * FROM vehicle_messages"
+
+# Run metrics of a landing: rows landed and injection findings.
+ROW_COUNTS_SQL = (
+    "SELECT 'bronze_rows' AS metric, count(*) AS value FROM vehicle_messages\nUNION ALL\n"
+    "SELECT 'injection_findings', count(*) FROM (" + INJECTION_FINDINGS_SQL + ")"
+)
+
+# Rows of each table the layer flow writes.
+MESSAGES_FULL_RUN_SQL = (
+    "SELECT 'bronze/car_bronze' AS \"table\", count(*) AS rows FROM vehicle_messages\n"
+    "UNION ALL SELECT 'integrity/sql_injection_report', count(*) FROM ("
+    + INJECTION_FINDINGS_SQL
+    + ")\nUNION ALL SELECT 'silver/car_silver', count(*) FROM vehicle_messages WHERE vin IS NOT NULL\n"
+    "UNION ALL SELECT 'gold/car_vin_last_state_gold', count(DISTINCT vin) FROM vehicle_messages\n"
+    "UNION ALL SELECT 'gold/car_fastest_vehicles_gold', count(*) FROM ("
+    + FASTEST_VEHICLES_SQL
+    + ")\n"
+)

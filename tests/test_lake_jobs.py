@@ -58,6 +58,7 @@ def test_injection_report_and_counts(spark, odd_dir):
     counts = {r.metric: r.value for r in L.row_counts(spark, odd_dir).collect()}
     assert counts["bronze_rows"] == rows_of_sql(odd_dir, "SELECT count(*) FROM vehicle_messages")[0][0]
     assert counts["injection_findings"] == len(rows_of_sql(odd_dir, M.INJECTION_FINDINGS_SQL))
+    assert sorted(counts.items()) == sorted(rows_of_sql(odd_dir, L.ROW_COUNTS_SQL))
 
 
 def test_parquet_sink_round_trip(spark, odd_dir):
@@ -95,3 +96,4 @@ def test_messages_full_run(spark, small_dir):
     assert got[V.LAST_STATE_TABLE] == len(rows_of_sql(small_dir, M.LAST_STATE_SQL))
     assert got[V.FASTEST_TABLE] == len(rows_of_sql(small_dir, M.FASTEST_VEHICLES_SQL))
     assert got[V.INTEGRITY_TABLE] == len(rows_of_sql(small_dir, M.INJECTION_FINDINGS_SQL))
+    assert sorted(got.items()) == sorted(rows_of_sql(small_dir, L.MESSAGES_FULL_RUN_SQL))
