@@ -111,7 +111,10 @@ def refresh_silver_partitions(
     bronze_part = rows_in_partitions(bronze, touched)
     silver = layers.refine_to_silver(bronze_part, time_col, run_time, transform)
     path = layers.layer_path(lake_root, "silver", f"{entity}_silver")
-    return layers.write_partitioned(silver, path, mode="overwrite", dynamic=True)
+    # Event-time partitions carry over from bronze's layout: a map-only write.
+    return layers.write_partitioned(
+        silver, path, mode="overwrite", dynamic=True, rebalance=time_col is None
+    )
 
 
 def compact_partitions(

@@ -66,11 +66,19 @@ def write_partitioned(
     mode: str = "overwrite",
     dynamic: bool = False,
     read_back: bool = True,
+    rebalance: bool = True,
 ) -> Stored:
-    """Write a layer table partitioned by date and hour and read it back typed."""
+    """Write a layer table partitioned by date and hour and read it back typed.
+
+    ``rebalance=False`` writes straight from the input tasks, for input that is
+    already laid out by the same partitions (each task then writes only the
+    partitions its files hold) and needs no shuffle.
+    """
     df = partitions_last(df)
     schema = stored_schema(df)
-    rows = write_parquet(with_hive_hour(df), path, PARTITIONS, mode=mode, dynamic=dynamic)
+    rows = write_parquet(
+        with_hive_hour(df), path, PARTITIONS, mode=mode, dynamic=dynamic, rebalance=rebalance
+    )
     table = read_parquet(df.sparkSession, path, schema) if read_back else None
     return Stored(path, rows, table)
 
@@ -130,12 +138,14 @@ def bronze_to_silver(
     """Read all of stored ``<entity>_bronze``, refine it and write ``<entity>_silver``.
 
     ``transform`` must keep ``date`` and ``hour``: they are added before it
-    and used to partition after it.
+    and used to partition after it, and it must not change the event time.
     """
     bronze = spark.read.parquet(layer_path(lake_root, "bronze", f"{entity}_bronze"))
     silver = refine_to_silver(bronze, time_col, run_time, transform)
     path = layer_path(lake_root, "silver", f"{entity}_silver")
-    return write_partitioned(silver, path, mode)
+    # With event-time partitions every row keeps the date and hour it has in
+    # bronze, whose files are already laid out by them, so the write is map-only.
+    return write_partitioned(silver, path, mode, rebalance=time_col is None)
 
 
 def silver_to_gold(
