@@ -39,6 +39,22 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.malformed(lines(spark, data_dir))
 
 
+
+# Field counts in DuckDB: each line gets a leading comma, so every field is one
+# non-empty match of a comma followed by a quoted or an unquoted field.
+CSV_MALFORMED_LINES_SQL = r"""
+WITH split AS (
+  SELECT file_name, line_no,
+         len(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)) AS n
+  FROM csv_drop_lines
+  WHERE line_no = 1 OR line <> ''
+)
+SELECT d.file_name, CAST(d.line_no AS INTEGER) AS line_no, CAST(d.n AS INTEGER) AS fields,
+       CAST(h.n AS INTEGER) AS expected
+FROM split d JOIN split h ON h.file_name = d.file_name AND h.line_no = 1
+WHERE d.line_no > 1 AND d.n <> h.n
+"""
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One inferred type per header name over all files' values."""
     return C.inferred_types(lines(spark, data_dir))

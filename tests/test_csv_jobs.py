@@ -127,3 +127,9 @@ def test_csv_full_run(spark, small_dir):
     assert got["bronze/car_bronze"] == len(recs)
     assert got["silver/car_silver"] == sum(1 for r in recs if r[3] is not None)
     assert got["gold/car_vin_last_state_gold"] == len({r[3] for r in recs if r[3] is not None})
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_malformed_lines_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(CJ.csv_malformed_lines(spark, data_dir), data_dir, CJ.CSV_MALFORMED_LINES_SQL)
