@@ -60,6 +60,40 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.inferred_types(lines(spark, data_dir))
 
 
+
+# Type inference in DuckDB: fields split as for the malformed lines, unquoted,
+# paired with their file's header by position, then flagged per header name.
+CSV_SCAN_SQL = r"""
+WITH split AS (
+  SELECT file_name, line_no,
+         list_transform(
+           regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda x: CASE WHEN regexp_full_match(x, '"(?s:.)*"') THEN replace(x[2:-2], '""', '"') ELSE x END
+         ) AS f
+  FROM csv_drop_lines
+  WHERE line_no = 1 OR line <> ''
+), hdr AS (
+  SELECT file_name, f AS header FROM split WHERE line_no = 1
+), pairs AS (
+  SELECT h.header[i] AS column_name, nullif(d.f[i], '') AS v
+  FROM split d JOIN hdr h USING (file_name),
+       LATERAL (SELECT unnest(range(1, len(h.header) + 1)) AS i)
+  WHERE d.line_no > 1
+), flags AS (
+  SELECT column_name,
+    bool_and(regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS is_int,
+    bool_and(regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) AS is_long,
+    bool_and(regexp_full_match(v, '-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?')) AS is_double,
+    bool_and(regexp_full_match(v, '(?i)true|false')) AS is_bool
+  FROM pairs WHERE v IS NOT NULL GROUP BY column_name
+)
+SELECT n.column_name,
+       CASE WHEN is_int THEN 'int' WHEN is_long THEN 'bigint' WHEN is_double THEN 'double'
+            WHEN is_bool THEN 'boolean' ELSE 'string' END AS inferred_type
+FROM (SELECT DISTINCT unnest(header) AS column_name FROM hdr) n
+LEFT JOIN flags USING (column_name)
+"""
+
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every file typed by the declared message schema."""
     return C.typed_rows(lines(spark, data_dir), V.MESSAGE_SCHEMA)

@@ -133,3 +133,9 @@ def test_csv_full_run(spark, small_dir):
 def test_malformed_lines_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(CJ.csv_malformed_lines(spark, data_dir), data_dir, CJ.CSV_MALFORMED_LINES_SQL)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_csv_scan_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(CJ.csv_scan(spark, data_dir), data_dir, CJ.CSV_SCAN_SQL)
