@@ -69,6 +69,18 @@ def audit_timestamp(
     return add_audit_time(df, "processing_time", run_time)
 
 
+
+INGEST_TIME_PARTITIONS_SQL = """
+SELECT batch_id, batch_pos, TIMESTAMPTZ '2024-04-01 13:45:10+00' AS ingestion_time,
+       DATE '2024-04-01' AS date, 13 AS hour
+FROM vehicle_messages
+"""
+
+AUDIT_TIMESTAMP_SQL = """
+SELECT batch_id, batch_pos, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processing_time
+FROM vehicle_messages
+"""
+
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manufacturer without leading and trailing U+0020 spaces."""
     return messages(spark, data_dir).select(

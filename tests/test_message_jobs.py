@@ -9,6 +9,8 @@ from tests.compare import assert_same_rows
 
 CASES = [
     ("event_time_partitions", M.event_time_partitions, M.EVENT_TIME_PARTITIONS_SQL),
+    ("ingest_time_partitions", M.ingest_time_partitions, M.INGEST_TIME_PARTITIONS_SQL),
+    ("audit_timestamp", M.audit_timestamp, M.AUDIT_TIMESTAMP_SQL),
     ("trim_columns", M.trim_columns, M.TRIM_COLUMNS_SQL),
     ("drop_null_keys", M.drop_null_keys, M.DROP_NULL_KEYS_SQL),
     ("standardize_codes", M.standardize_codes, M.STANDARDIZE_CODES_SQL),
