@@ -125,7 +125,8 @@ def compact_partitions(
 ) -> Stored:
     """Rewrite each partition of a table into ceil(size / target) files, rows unchanged.
 
-    The number of files per partition comes from the sizes of its current files.
+    The number of files per partition comes from the sizes of its current files,
+    taken from a listing of the files rather than from the rows.
     Rows are spread over that many file slots per partition and written with a
     dynamic overwrite, which stages the new files and swaps each partition
     directory as a whole. The input is checkpointed to the shared checkpoint
@@ -134,13 +135,15 @@ def compact_partitions(
     table = spark.read.parquet(path)
     schema = table.schema
     keys = [f"_p{i}" for i in range(len(partition_cols))]
+    # Sizes come from a distributed file listing (one row per file, contents
+    # not read), with partition values discovered from the paths as for the table.
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+        .select(*[F.col(c).alias(k) for c, k in zip(partition_cols, keys)], F.col("length"))
+    )
     sizes = (
-        table.select(*[F.col(c).alias(k) for c, k in zip(partition_cols, keys)],
-                     F.col("_metadata.file_path").alias("f"),
-                     F.col("_metadata.file_size").alias("s"))
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.sum("s").alias("bytes"))
+        files.groupBy(*keys)
+        .agg(F.sum("length").alias("bytes"))
         .select(*keys,
                 F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_files"))
     )
