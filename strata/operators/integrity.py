@@ -49,7 +49,9 @@ def regex_violations(
     """One finding per (row, column, pattern) whose first match is non-empty.
 
     All columns and patterns are evaluated in a single pass over ``df``: each
-    row yields an array of its non-empty matches, which is then flattened. A
+    row yields an array of its non-empty matches, which is then flattened. One
+    combined pattern rules out a value that matches none of them, so the
+    per-pattern first matches run only for values that match at least one. A
     column missing from ``df`` raises ``ValueError``; non-string columns are
     skipped. Null values give no finding.
     """
@@ -60,7 +62,7 @@ def regex_violations(
     fields = ["violating_column", "original_value", "matched_pattern"]
     if with_pattern_no:
         fields.insert(2, "pattern_no")
-    if not text:
+    if not text or not patterns:
         schema = FINDING_SCHEMA
         if with_pattern_no:
             schema = StructType(
@@ -69,8 +71,11 @@ def regex_violations(
                 + FINDING_SCHEMA.fields[2:]
             )
         return df.sparkSession.createDataFrame([], schema)
+    flags = {c: f"_any_{i}" for i, c in enumerate(text)}
+    flagged = df.select(*text, *[any_match(c, patterns).alias(f) for c, f in flags.items()])
     entries = []
     for c in text:
+        hit = F.col(flags[c])
         for no, pattern in enumerate(patterns, start=1):
             parts = [
                 F.lit(c).alias("violating_column"),
@@ -78,10 +83,21 @@ def regex_violations(
             ]
             if with_pattern_no:
                 parts.append(F.lit(no).alias("pattern_no"))
-            parts.append(first_match(c, pattern).alias("matched_pattern"))
+            parts.append(F.when(hit, first_match(c, pattern)).alias("matched_pattern"))
             entries.append(F.struct(*parts))
-    hits = F.filter(F.array(*entries), lambda e: F.length(e["matched_pattern"]) > 0)
-    return df.select(F.inline(hits)).select(*fields)
+    any_column = None
+    for f in flags.values():
+        any_column = F.col(f) if any_column is None else any_column | F.col(f)
+    # Rows where no column matched (nearly all) build no findings at all.
+    hits = F.when(
+        any_column, F.filter(F.array(*entries), lambda e: F.length(e["matched_pattern"]) > 0)
+    )
+    return flagged.select(F.inline(hits)).select(*fields)
+
+
+def any_match(c: str, patterns: Sequence[str]):
+    """Whether a value matches at least one of ``patterns`` (each kept in its own group)."""
+    return F.col(c).rlike("|".join(f"(?:{p})" for p in patterns))
 
 
 def with_detection_time(findings: DataFrame, run_time: datetime | None) -> DataFrame:

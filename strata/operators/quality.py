@@ -36,6 +36,8 @@ def key_defects(c: Column, length: int = VIN_LENGTH, patterns: Sequence[str] = I
     for p in patterns:
         hit = F.length(F.regexp_extract(c, p, 0)) > 0
         sql_like = hit if sql_like is None else sql_like | hit
+    # One combined pass rules out values that match no pattern at all.
+    sql_like = c.rlike("|".join(f"(?:{p})" for p in patterns)) & sql_like
     flags = [
         ("padded", c.rlike(PADDED)),
         ("lower_case", c.rlike(LOWER_CASE)),

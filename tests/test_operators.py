@@ -125,3 +125,12 @@ def test_dedupe_keeps_first_arrival(spark):
     df = spark.createDataFrame(rows, "batch_id bigint, batch_pos int, received_at timestamp, vin string, lat double")
     got = sorted(tuple(r)[:2] for r in dedupe.earliest_per_message(df, ["vin", "lat"], ["received_at", "batch_id", "batch_pos"]).collect())
     assert got == [(1, 5), (3, 0), (4, 1)]
+
+
+def test_regex_violations_without_patterns_is_empty(spark):
+    from strata.operators.integrity import regex_violations
+
+    df = spark.createDataFrame([("a'b'c",)], "vin string")
+    out = regex_violations(df, ["vin"], patterns=[])
+    assert out.columns == ["violating_column", "original_value", "matched_pattern"]
+    assert out.count() == 0
