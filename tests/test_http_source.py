@@ -90,3 +90,21 @@ def test_fetched_page_report_classifies_each_page(spark, tmp_path):
         (1, 0): (200, "ok", 2),
         (2, 0): (None, "http_error", 0),
     }
+
+
+def test_real_transport_reads_file_urls(spark, tmp_path):
+    from strata.plans.ingest import fetched_page_report
+
+    # Made-up pages for the test, served from local files; one URL has no file.
+    (tmp_path / "p1.json").write_text(json.dumps([{"vin": "V1"}, {"vin": "V2"}]) + "\n")
+    (tmp_path / "p2.json").write_text(json.dumps({"data": [], "cursor": ""}))
+    urls = [f"file://{tmp_path}/p1.json", f"file://{tmp_path}/p2.json", f"file://{tmp_path}/none.json"]
+    report = fetched_page_report(
+        spark, [{"url": u} for u in urls], str(tmp_path / "staging"), backoff="0", attempts="2"
+    )
+    rows = {r.request_id: (r.page, r.status_code, r.attempts, r.verdict, r.records) for r in report.collect()}
+    assert rows == {
+        0: (0, 200, 1, "ok", 2),
+        1: (0, 200, 1, "not_array", 0),
+        2: (0, None, 2, "http_error", 0),
+    }
