@@ -143,3 +143,28 @@ def test_first_arrivals_across_and_within_micro_batches(spark, tmp_path):
         (1, 0, "A", 5), (1, 1, "B", 7), (2, 1, "N", None), (3, 1, "C", 1),
         (5, 1, "N", 0), (5, 2, "A", 6),
     ]
+
+
+def test_first_arrivals_refuse_out_of_order_input(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    import pytest
+
+    from strata.streaming import streams
+    from strata.streaming.runner import run_available
+
+    t = datetime(2024, 3, 4)
+    schema = "batch_id bigint, batch_pos int, received_at timestamp, vin string"
+    landing = str(tmp_path / "landing")
+    # Made-up deliveries: the second file holds an arrival older than the first file's.
+    for rows in ([(2, 0, t + timedelta(minutes=5), "A")], [(1, 0, t, "B")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    order = ["received_at", "batch_id", "batch_pos"]
+    bounds = streams.arrival_bounds(stream, ["vin"], order)
+    with pytest.raises(Exception, match="arrival order"):
+        run_available(
+            lambda: streams.first_arrival_sink(
+                bounds, str(tmp_path / "out"), str(tmp_path / "ck"), ["vin"], order
+            ).start()
+        )
