@@ -6,10 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata import vehicles as V
 from strata.jobs.common import CSV_LINES, now
 from strata.plans import flow, layers
+from strata.plans.partitions import rows_in_partitions
 from strata.sources import csv_lines as C
 from strata.sources.tables import read_table
 from strata.workspace import new_run_folder
@@ -106,12 +108,15 @@ def land_entities(
     run_time,
     lake: str | None = None,
     mode: str = "overwrite",
+    replayed: bool = False,
 ) -> DataFrame:
     """Land each entity's records in its own ``<entity>_bronze`` table.
 
     Records are parsed once and staged partitioned by entity; each entity's
     landing then reads only its own staged partition. The entity list is file
     metadata (one name per file prefix), and the landings run concurrently.
+    ``replayed`` marks an append that an earlier, unrecorded attempt may have
+    partly done; see :func:`append_once`.
     """
     staging = f"{run}/staging/csv_records"
     records.write.mode("overwrite").partitionBy("entity").parquet(staging)
@@ -121,6 +126,8 @@ def land_entities(
 
     def land(name: str):
         part = staged.where(F.col("entity") == name).select(*CSV_COLUMNS)
+        if replayed and mode == "append":
+            return append_once(spark, part, lake, name, run_time)
         return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode=mode)
 
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
@@ -128,6 +135,38 @@ def land_entities(
     return entity_tables(spark, [s.path for s in stored], records, run_time)
 
 
+def append_once(spark: SparkSession, part: DataFrame, lake: str, name: str, run_time):
+    """Append one delivery's records of an entity again, landing each row exactly once.
+
+    The delivery's files belong to no other delivery, so the rows of those
+    files already in the table tell what an earlier attempt committed: none,
+    and the records are appended; all, and nothing is done; some (a commit cut
+    short), and the date/hour partitions holding either are rewritten as the
+    table without those files plus the delivery's rows. This costs a scan of
+    the entity table and runs only for a delivery whose attempt was cut short.
+    """
+    path = layers.layer_path(lake, "bronze", f"{name}_bronze")
+    fresh = layers.stamp_bronze(part, V.EVENT_TIME, run_time)
+    schema = layers.stored_schema(fresh)
+    try:
+        table = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        table = None
+    if table is None:
+        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode="append")
+    files = [r.file_name for r in part.select("file_name").distinct().collect()]
+    mine = F.col("file_name").isin(files)
+    present = table.where(mine).count()
+    if present == 0:
+        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode="append")
+    if present == part.count():
+        return layers.Stored(path, 0, table)
+    touched = table.where(mine).select("date", "hour").unionByName(fresh.select("date", "hour"))
+    kept = rows_in_partitions(table, touched).where(~mine)
+    merged = kept.unionByName(fresh).checkpoint()
+    return layers.write_partitioned(merged, path, mode="overwrite", dynamic=True)
+
+
 def entity_tables(spark: SparkSession, paths, records: DataFrame, run_time) -> DataFrame:
     """The stored entity tables read back as one DataFrame (each root read on its own)."""
     schema = layers.stored_schema(

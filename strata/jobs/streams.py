@@ -232,14 +232,22 @@ def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
     ledger = f"{run}/progress/landed_epochs"
-
+    attempts = f"{run}/progress/attempted_epochs"
     lake = f"{run}/lake"
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id in _landed(spark, ledger) or batch.isEmpty():
             return
+        # An epoch attempted before but not in the ledger may be partly landed.
+        replayed = epoch_id in _landed(spark, attempts)
+        if not replayed:
+            spark.createDataFrame([(epoch_id, None)], "epoch long, entity string").write.mode(
+                "append"
+            ).parquet(attempts)
         recs = C.typed_rows(batch, V.MESSAGE_SCHEMA)
-        landed = land_entities(spark, recs, f"{run}/epoch-{epoch_id}", now(), lake=lake, mode="append")
+        landed = land_entities(
+            spark, recs, f"{run}/epoch-{epoch_id}", now(), lake=lake, mode="append", replayed=replayed
+        )
         names = [r.entity for r in landed.select("entity").distinct().collect()]
         spark.createDataFrame(
             [(epoch_id, n) for n in names], "epoch long, entity string"

@@ -139,3 +139,37 @@ def test_malformed_lines_match_sql(spark, request, which):
 def test_csv_scan_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(CJ.csv_scan(spark, data_dir), data_dir, CJ.CSV_SCAN_SQL)
+
+
+def test_replayed_delivery_lands_each_row_once(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    from strata import vehicles as V
+    from strata.plans import layers
+
+    # Made-up drop-file lines for the test: two deliveries of entity "cars".
+    header = ",".join(V.MESSAGE_FIELDS)
+
+    def line(vin, ms):
+        return f"{vin},Maker,2020,M1,1.5,2.5,{ms},50,LOCKED,true,D,LOCKED"
+
+    def records(name, rows):
+        lines = [(name, 1, header)] + [(name, i + 2, line(v, ms)) for i, (v, ms) in enumerate(rows)]
+        df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+        return C.typed_rows(df, V.MESSAGE_SCHEMA)
+
+    rt = datetime(2024, 4, 1, tzinfo=timezone.utc)
+    lake = str(tmp_path / "lake")
+    first = records("cars.a.csv", [("V1", 1709510400000), ("V2", 1709514000000)])
+    second = records("cars.b.csv", [("V3", 1709510400000), ("V4", 1709517600000), ("V5", None)])
+    CJ.land_entities(spark, first, str(tmp_path / "e0"), rt, lake=lake, mode="append")
+    # An earlier attempt at the second delivery committed one row before it stopped.
+    partial = second.where(F.col("line_no") == 3).select(*CJ.CSV_COLUMNS)
+    layers.land_bronze(partial, lake, "cars", V.EVENT_TIME, rt, mode="append")
+    want = [("cars.a.csv", 2), ("cars.a.csv", 3), ("cars.b.csv", 2), ("cars.b.csv", 3), ("cars.b.csv", 4)]
+    for attempt in ("e1", "e1-again"):
+        CJ.land_entities(spark, second, str(tmp_path / attempt), rt, lake=lake, mode="append", replayed=True)
+        table = spark.read.parquet(f"{lake}/bronze/cars_bronze")
+        assert sorted((r.file_name, r.line_no) for r in table.collect()) == want
