@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from strata import vehicles as V
 from strata.jobs.common import CSV_LINES, FEED, SNAPSHOT, messages, now
 from strata.jobs.csv import entity_tables, land_entities
-from strata.jobs.incremental import upsert_state_table
 from strata.operators.integrity import regex_violations, with_detection_time
 from strata.plans import layers, vehicle
-from strata.plans.merge import STATE_COLUMNS
+from strata.plans.merge import STATE_COLUMNS, upsert_state_epoch
 from strata.sinks.parquet import write_parquet
 from strata.sources import csv_lines as C
 from strata.sources import feed as S
@@ -209,7 +208,7 @@ def stream_last_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = vehicle.silver_transform(None)(stream)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_state_table(spark, path, batch, now())
+        upsert_state_epoch(spark, path, batch, now(), epoch_id, f"{run}/progress/upsert")
 
     run_available(
         lambda: silver.writeStream.option("checkpointLocation", f"{run}/checkpoints/upsert")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from strata import vehicles as V
 from strata.operators.cleaning import run_time_literal
@@ -70,3 +71,46 @@ def merge_last_state(
         "vin", "last_reported_timestamp", "front_left_door_state", "wipers_state",
         stamp.alias("gold_ingestion_time"),
     )
+
+
+def upsert_state_epoch(
+    spark: SparkSession,
+    path: str,
+    messages: DataFrame,
+    run_time: datetime | None,
+    epoch_id: int,
+    progress: str,
+) -> None:
+    """Merge one micro-batch into the state table at ``path``, safely across restarts.
+
+    The merged state is first written to one of two staging slots (by epoch
+    parity) and the epoch recorded as staged; only then is the table replaced
+    from that slot, and the epoch recorded as done. A re-run of an epoch skips
+    what was recorded: after a stop during the merge the table is still intact,
+    and after a stop during the replacement the staged slot is complete, so
+    the table always ends as the merge of every micro-batch once. Storage stays
+    at two copies of the state.
+    """
+    if epoch_id in _recorded(spark, f"{progress}/done_epochs"):
+        return
+    slot = f"{progress}/staged/slot={epoch_id % 2}"
+    if epoch_id not in _recorded(spark, f"{progress}/staged_epochs"):
+        merged = merge_last_state(spark.read.parquet(path), messages, run_time)
+        merged.write.mode("overwrite").parquet(slot)
+        _record(spark, f"{progress}/staged_epochs", epoch_id)
+    spark.read.parquet(slot).write.mode("overwrite").parquet(path)
+    _record(spark, f"{progress}/done_epochs", epoch_id)
+
+
+def _recorded(spark: SparkSession, ledger: str) -> set[int]:
+    """Epochs recorded in a progress ledger; empty before the first record."""
+    try:
+        return {r.epoch for r in spark.read.schema("epoch long").parquet(ledger).collect()}
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return set()
+        raise
+
+
+def _record(spark: SparkSession, ledger: str, epoch_id: int) -> None:
+    spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("append").parquet(ledger)

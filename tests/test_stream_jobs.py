@@ -168,3 +168,34 @@ def test_first_arrivals_refuse_out_of_order_input(spark, tmp_path):
                 bounds, str(tmp_path / "out"), str(tmp_path / "ck"), ["vin"], order
             ).start()
         )
+
+
+def test_state_upsert_survives_a_stop_between_its_phases(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from strata.plans import merge
+
+    rt = datetime(2024, 4, 1, tzinfo=timezone.utc)
+    # Made-up state and messages for the test.
+    path = str(tmp_path / "state")
+    spark.createDataFrame(
+        [("A", 100, "LOCKED", True, rt)],
+        "vin string, last_reported_timestamp bigint, front_left_door_state string, "
+        "wipers_state boolean, gold_ingestion_time timestamp",
+    ).write.parquet(path)
+    schema = ("vin string, timestamp bigint, frontLeftDoorState string, wipersState boolean, "
+              "received_at timestamp, batch_id bigint, batch_pos int")
+    batch0 = spark.createDataFrame([("A", 200, "UNLOCKED", None, rt, 1, 0)], schema)
+    batch1 = spark.createDataFrame([("B", 300, None, False, rt, 2, 0)], schema)
+    progress = str(tmp_path / "progress")
+    merge.upsert_state_epoch(spark, path, batch0, rt, 0, progress)
+    # Epoch 1 stops after staging; the table is then found damaged (emptied here).
+    merged = merge.merge_last_state(spark.read.parquet(path), batch1, rt)
+    merged.write.parquet(f"{progress}/staged/slot=1")
+    merge._record(spark, f"{progress}/staged_epochs", 1)
+    spark.read.parquet(path).limit(0).write.mode("overwrite").parquet(path)
+    for _ in range(2):
+        merge.upsert_state_epoch(spark, path, batch1, rt, 1, progress)
+        got = sorted((r.vin, r.last_reported_timestamp, r.front_left_door_state, r.wipers_state)
+                     for r in spark.read.parquet(path).collect())
+        assert got == [("A", 200, "UNLOCKED", True), ("B", 300, None, False)]
