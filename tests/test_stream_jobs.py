@@ -168,6 +168,7 @@ def test_first_arrivals_refuse_out_of_order_input(spark, tmp_path):
                 bounds, str(tmp_path / "out"), str(tmp_path / "ck"), ["vin"], order
             ).start()
         )
+    assert [r.vin for r in spark.read.parquet(str(tmp_path / "out")).collect()] == ["A"]
 
 
 def test_state_upsert_survives_a_stop_between_its_phases(spark, tmp_path):
