@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.mixing import mix_sources
+from strata.llm.packing import pack_batches
+from strata.llm.quality_rules import COUNTS, judge_quality
 from strata.llm.substring_dedup import drop_repeated_spans
 from strata.llm.suffix_dedup import drop_repeated_bytes
 from strata.sources.tables import read_table
@@ -20,3 +23,21 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of all documents that repeat 50 bytes of an earlier document: counts and a digest of the rest."""
     kept = drop_repeated_bytes(read_table(spark, data_dir, "documents"), width=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every document: base rules, then the weighed votes of quality rules."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return judged.select("row.*", *COUNTS, "base_failed", "p_clean", "kept")
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    mixed = mix_sources(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return mixed.select("row.*", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def length_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch and slot of every document, in buckets of like length."""
+    packed = pack_batches(read_table(spark, data_dir, "documents"), carry=["doc_id"])
+    return packed.select("row.*", "length", "bucket", "padded_length", "batch", "slot")
