@@ -10,6 +10,7 @@ from strata.llm.packing import pack_batches
 from strata.llm.quality_rules import COUNTS, judge_quality
 from strata.llm.substring_dedup import drop_repeated_spans
 from strata.llm.suffix_dedup import drop_repeated_bytes
+from strata.llm.url_filter import filter_urls
 from strata.sources.tables import read_table
 
 
@@ -41,3 +42,19 @@ def length_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch and slot of every document, in buckets of like length."""
     packed = pack_batches(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return packed.select("row.*", "length", "bucket", "padded_length", "batch", "slot")
+
+
+# Whole countries or sites by language: the longest rule that fits a page decides.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on the URL of every page, by rule or by trees trained on the URLs that rules decide."""
+    judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, carry=["page_id"])
+    return judged.select("row.*", "host", "path", "rule", "verdict", "p_block")
