@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.embedding_dedup import link_vectors
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_batches
 from strata.llm.quality_rules import COUNTS, judge_quality
@@ -58,3 +59,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the URL of every page, by rule or by trees trained on the URLs that rules decide."""
     judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, carry=["page_id"])
     return judged.select("row.*", "host", "path", "rule", "verdict", "p_block")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of cosine 0.95 or more between all embeddings, and the groups they form."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
