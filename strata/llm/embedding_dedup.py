@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components, spanning_forest
-from strata.llm.groups import sorted_groups
+from strata.llm.groups import pair_blocks, sorted_groups
 from strata.llm.staging import Staging, shuffle_partitions
 
 ROTATIONS = 4  # those after the first give the bucket bits
@@ -81,7 +81,7 @@ def link_vectors(
     compared once. A vector that is null, zero or holds a null or non-finite
     number links with nothing, nor do vectors of different lengths. Rows with a
     null id count as links of others but have no component of their own name;
-    rows that repeat an id are vectors of their own. Other columns are ignored.
+    rows that repeat an id with another vector share their links. Other columns are ignored.
     """
     spark = vectors.sparkSession
     staging, parts = Staging(spark, "embedding_dedup"), shuffle_partitions(spark)
@@ -118,18 +118,8 @@ def link_vectors(
     spread = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
     full = spread.groupBy("table", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     full = staging.keep(full.withColumn("blocks", F.ceil(F.col("size") / BLOCK)), "buckets")
-    # Each pair of blocks of a bucket is one group; a row goes to every pair its block is in.
-    block = F.pmod(F.xxhash64("id", "table"), F.col("blocks"))
-    others = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda o: F.struct(F.least("block", o).alias("low"), F.greatest("block", o).alias("high")),
-    )
-    placed = (
-        spread.join(full.select("table", "bucket", "blocks"), ["table", "bucket"])
-        .withColumn("block", block)
-        .withColumn("pair", F.explode(others))
-        .withColumn("group", F.xxhash64("table", "bucket", "pair"))
-        .select("group", "table", "id", "n", "vector", "code", "factor", "buckets", "block", "pair.low", "pair.high")
+    placed = pair_blocks(
+        spread.join(full.select("table", "bucket", "blocks"), ["table", "bucket"]), ["table", "bucket"], "id"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.embedding_dedup import link_vectors
+from strata.llm.minhash_dedup import near_copies
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_batches
 from strata.llm.quality_rules import COUNTS, judge_quality
@@ -23,8 +24,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of all documents that repeat 50 bytes of an earlier document: counts and a digest of the rest."""
-    kept = drop_repeated_bytes(read_table(spark, data_dir, "documents"), width=50)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = drop_repeated_bytes(read_table(spark, data_dir, "documents"), width=50, carry=["doc_id"])
+    return kept.select("row.*", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of cosine 0.95 or more between all embeddings, and the groups they form."""
     return link_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 5-word shingles agree to 85 % or more."""
+    return near_copies(read_table(spark, data_dir, "documents"), percent=85, width=5)

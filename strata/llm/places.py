@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.staging import shuffle_partitions
@@ -29,13 +29,14 @@ PACKED = "part int, finished boolean, runs binary, low binary, keys binary, extr
 FOUND = "doc long, tag int, at binary"
 
 
-def named(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """doc, tag and text of every row, and nothing else."""
+def named(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
+    """doc, tag and text of every row, and ``more``."""
     text = F.col(text_column)
     return docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("doc"),
         F.hash(text).alias("tag"),
         text.alias("text"),
+        *more,
     )
 
 

@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.llm.anchors import repeated_anchors
+from strata.llm.columns import carried
 from strata.llm.places import FOUND, LAST_ID, by_document, equal_groups, found, named, places_of
 from strata.llm.run_index import RunIndex
 from strata.llm.staging import Staging, shuffle_partitions
@@ -26,7 +27,7 @@ ANCHOR = 20
 INDEX_BYTES = 1 << 20  # stretches indexed together, more if one anchor has more
 STRETCH = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("at", "<u4"), ("n", "<u2"), ("group", "<u2")])
 STRETCHES = "part int, finished boolean, stretches binary, data binary"
-KEPT = "doc long, tag int, n_bytes long, n_removed long, n_spans long, kept binary"
+KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def _slide(values: np.ndarray, span: int, pick) -> np.ndarray:
@@ -192,20 +193,27 @@ def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
 
 
 def drop_repeated_bytes(
-    docs: DataFrame, width: int = 50, id_column: str = "doc_id", text_column: str = "text", characters: bool = False
+    docs: DataFrame,
+    width: int = 50,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    characters: bool = False,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Texts without the bytes of any ``width``-byte string that also starts in a document with a smaller id.
 
     Strings are judged on the UTF-8 bytes of the input and never cross
-    documents. Returns one row per input row: the id, n_bytes, n_removed, n_spans
-    (maximal removed runs) and the kept bytes. With ``characters``, a character
+    documents. Returns one row per input row: the ``carry`` columns (all but the
+    text by default) as struct ``row``, n_bytes, n_removed, n_spans (maximal
+    removed runs) and the kept bytes. With ``characters``, a character
     stays whole unless all of it is removed, so the rest is valid text.
 
     A null text is empty. A null id comes after all others. Rows that repeat an
-    id don't count as earlier than each other. Other columns are ignored; an
-    empty table gives an empty result.
+    id don't count as earlier than each other. An empty table gives an empty
+    result.
     """
     texts = named(docs, id_column, text_column)
+    row = carried(docs, [c for c in docs.columns if c != text_column] if carry is None else carry)
     repeated = find_repeated_bytes(texts, width, Staging(docs.sparkSession, "suffix_dedup"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,11 +230,10 @@ def drop_repeated_bytes(
                 ends = np.r_[0, np.cumsum(n - removed)].astype(np.int32)
                 kept = pa.Array.from_buffers(pa.binary(), piece.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc"), piece.column("tag"), *map(pa.array, (n, removed, spans)), kept],
-                    ["doc", "tag", "n_bytes", "n_removed", "n_spans", "kept"],
+                    [piece.column("row"), *map(pa.array, (n, removed, spans)), kept],
+                    ["row", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    kept = texts.join(repeated, ["doc", "tag"], "left").mapInArrow(keep, KEPT)
-    return kept.select(
-        F.when(F.col("doc") != F.lit(LAST_ID), F.col("doc")).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept"
-    )
+    rows = named(docs, id_column, text_column, row).join(repeated, ["doc", "tag"], "left").select("row", "text", "at")
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(KEPT)])
+    return rows.mapInArrow(keep, schema)

@@ -31,7 +31,7 @@ def brute(rows, width):
 def test_matches_direct_search(spark, width, seed):
     rows = documents(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_bytes(df, width).collect()}
+    got = {r.row.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_bytes(df, width).collect()}
     assert got == brute(rows, width)
 
 
@@ -50,7 +50,7 @@ def test_odd_rows(spark):
     text = "é" * 40 + " tail " * 12
     rows = [(2, text), (2, text), (None, text), (3, None), (4, "x" + text)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = sorted((r.doc_id or -1, r.n_bytes, r.n_removed) for r in drop_repeated_bytes(df).collect())
+    got = sorted((r.row.doc_id or -1, r.n_bytes, r.n_removed) for r in drop_repeated_bytes(df).collect())
     assert got == [(-1, 152, 152), (2, 152, 0), (2, 152, 0), (3, 0, 0), (4, 153, 152)]
     for r in drop_repeated_bytes(df, 51, characters=True).collect():
         bytes(r.kept).decode()
