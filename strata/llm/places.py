@@ -26,7 +26,8 @@ from strata.llm.text import U64
 LAST_ID = 2**63 - 1
 RUN = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("high", "<u2"), ("count", "<u2")])
 PACKED = "part int, finished boolean, runs binary, low binary, keys binary, extra binary"
-FOUND = "doc long, tag int, at binary"
+OWNER = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("count", "<u4")])
+FOUND = "part int, owners binary, at binary"
 
 
 def named(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
@@ -87,16 +88,22 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
     return np.repeat(runs["doc"], count), np.repeat(runs["tag"], count), at, keys, extra
 
 
-def found(doc: np.ndarray, tag: np.ndarray, at: np.ndarray, kind: str = "<u4") -> pa.RecordBatch:
-    """One row per document with its places as numbers of ``kind``."""
-    order = np.lexsort((at, tag, doc))
-    doc, tag, at = doc[order], tag[order], at[order].astype(kind)
-    head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])]) if len(at) else np.zeros(0, np.int64)
-    offsets = (np.r_[head, len(at)] * at.itemsize).astype(np.int32)
-    places = pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(offsets), pa.py_buffer(at)])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc[head], pa.int64()), pa.array(tag[head], pa.int32()), places], ["doc", "tag", "at"]
-    )
+def found(doc: np.ndarray, tag: np.ndarray, at: np.ndarray, parts: int, kind: str = "<u4") -> pa.RecordBatch:
+    """Places as numbers of ``kind``, packed for the partition that gathers their document's."""
+    part = (doc ^ tag).astype(U64) % U64(parts)
+    order = np.lexsort((at, tag, doc, part))
+    part, doc, tag, at = part[order], doc[order], tag[order], at[order].astype(kind)
+    head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])][: len(doc)])
+    owners = np.empty(len(head), OWNER)
+    owners["doc"], owners["tag"], owners["count"] = doc[head], tag[head], np.diff(np.r_[head, len(doc)])
+    cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
+    rows = [
+        (int(part[a]), owners[i:j].tobytes(), at[a:b].tobytes())
+        for a, b, i, j in zip(cuts, [*cuts[1:], len(part)], np.searchsorted(head, cuts), np.searchsorted(head, [*cuts[1:], len(part)]))
+    ]
+    columns = list(zip(*rows)) or [[]] * 3
+    types = [pa.int32(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "owners", "at"])
 
 
 def compare(packed: DataFrame, judge: Callable[..., np.ndarray]) -> DataFrame:
@@ -116,21 +123,41 @@ def compare(packed: DataFrame, judge: Callable[..., np.ndarray]) -> DataFrame:
             if (done == flag).any():
                 doc, tag, at, keys, extra = unpack(table.filter(pa.array(done == flag)))
                 chosen = slice(None) if flag else judge(doc, tag, at, keys, extra)
-                out = found(doc[chosen], tag[chosen], at[chosen])
-                for a in range(0, out.num_rows, 10_000):
-                    yield out.slice(a, 10_000)
+                yield found(doc[chosen], tag[chosen], at[chosen], parts)
 
     return packed.repartitionById(parts, "part").mapInArrow(run, FOUND)
 
 
-def by_document(places: DataFrame) -> DataFrame:
-    """All found places of each document in one row."""
-    return places.groupBy("doc", "tag").agg(F.collect_list("at").alias("at"))
+def by_document(places: DataFrame, kind: str = "<u4") -> DataFrame:
+    """(doc, tag, at) with all found places of each document in one row, in ascending order."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        owners = np.frombuffer(b"".join(x for b in batches for x in b.column("owners").to_pylist()), OWNER)
+        at = np.frombuffer(b"".join(x for b in batches for x in b.column("at").to_pylist()), kind)
+        which = np.repeat(np.arange(len(owners)), owners["count"])
+        order = np.lexsort((at, owners["tag"][which], owners["doc"][which]))
+        doc, tag, at = owners["doc"][which[order]], owners["tag"][which[order]], at[order]
+        head = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])])
+        ends = np.r_[head, len(at)] * at.itemsize
+        for a in range(0, len(head), 10_000):
+            own, cut = head[a : a + 10_000], ends[a : a + 10_001]
+            lists = pa.Array.from_buffers(
+                pa.binary(),
+                len(own),
+                [None, pa.py_buffer((cut - cut[0]).astype(np.int32)), pa.py_buffer(at[own[0] : cut[-1] // at.itemsize])],
+            )
+            yield pa.RecordBatch.from_arrays([pa.array(doc[own]), pa.array(tag[own]), lists], ["doc", "tag", "at"])
+
+    parts = shuffle_partitions(places.sparkSession)
+    return places.repartitionById(parts, "part").mapInArrow(gather, "doc long, tag int, at binary")
 
 
 def places_of(column: pa.Array, kind: str = "<u4") -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of every place in an Arrow column of lists of packed places."""
-    lists = [b"".join(x) if x else b"" for x in column.to_pylist()]
+    """Row and value of every place in an Arrow column of packed places; null has none."""
+    lists = [x or b"" for x in column.to_pylist()]
     at = np.frombuffer(b"".join(lists), kind)
     return np.repeat(np.arange(len(lists)), [len(x) // at.itemsize for x in lists]), at.astype(np.int64)
 

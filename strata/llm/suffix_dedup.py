@@ -4,7 +4,9 @@ Every 50-byte window contains a 20-byte anchor chosen by its content (the one
 with the smallest hash), so equal windows anywhere agree on it. Anchors that
 stand twice in the corpus bound what needs indexing. Around them, texts are cut
 into stretches whose windows share an anchor; each partition indexes the
-distinct stretches of its anchors and streams them through the index.
+distinct stretches of its anchors and streams them through the index. Plain
+copies have one stretch for each anchor; only where copies differ or passages
+begin and end are there several to tell apart.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from strata.llm.text import BASES, BYTE_VALUES, U64, _powers, _Powers, hash_rang
 
 ANCHOR = 20
 INDEX_BYTES = 1 << 20  # stretches indexed together, more if one anchor has more
-STRETCH = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("at", "<u4"), ("n", "<u2"), ("group", "<u2")])
+STRETCH = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("at", "<u4"), ("n", "<u2"), ("anchor", "<u4")])
 STRETCHES = "part int, finished boolean, stretches binary, data binary"
 KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
@@ -86,12 +88,10 @@ def find_repeated_bytes(texts: DataFrame, width: int, staging: Staging) -> DataF
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if batches:
-            for out in _repeated(pa.Table.from_batches(batches), width):
-                for a in range(0, out.num_rows, 10_000):
-                    yield out.slice(a, 10_000)
+            yield _repeated(pa.Table.from_batches(batches), width, parts)
 
     stretches = texts.join(hits, ["doc", "tag"]).mapInArrow(cut, STRETCHES)
-    repeated = by_document(stretches.repartitionById(parts, "part").mapInArrow(index, FOUND))
+    repeated = by_document(stretches.repartitionById(parts, "part").mapInArrow(index, FOUND), "<i8")
     repeated = staging.keep(repeated, "repeated")
     staging.drop("hits")
     return repeated
@@ -113,7 +113,7 @@ def _stretches(piece: pa.RecordBatch, width: int, parts: int) -> Iterator[pa.Rec
     row = np.searchsorted(offsets, start, "right") - 1
     out = np.empty(len(start), STRETCH)
     out["doc"], out["tag"] = (piece.column(c).to_numpy()[row] for c in ("doc", "tag"))
-    out["at"], out["n"], out["group"] = start - offsets[row], n, (key >> U64(16)).astype(np.uint16)
+    out["at"], out["n"], out["anchor"] = start - offsets[row], n, key.astype(np.uint32)
     # Of equal stretches in this slice, those of later documents are repeats already.
     order, heads = equal_groups(hash_ranges(BYTE_VALUES[data], start, start + n + width - 1, "byte"))
     done = np.zeros(len(start), bool)
@@ -133,45 +133,53 @@ def _stretches(piece: pa.RecordBatch, width: int, parts: int) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
-def _repeated(table: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
+def _repeated(table: pa.Table, width: int, parts: int) -> pa.RecordBatch:
     """Index a partition's stretches a group of anchors at a time, and find their repeated windows."""
     done = table["finished"].to_numpy()
-    if done.any():
-        out = np.frombuffer(b"".join(table.filter(pa.array(done))["stretches"].to_pylist()), STRETCH)
-        yield found(out["doc"], out["tag"], out["at"].astype(np.int64) | (out["n"].astype(np.int64) << 32), "<i8")
+    sure = np.frombuffer(b"".join(table.filter(pa.array(done))["stretches"].to_pylist()), STRETCH)
+    results = [(sure["doc"], sure["tag"], sure["at"].astype(np.int64) | (sure["n"].astype(np.int64) << 32))]
     table = table.filter(pa.array(~done))
     out = np.frombuffer(b"".join(table["stretches"].to_pylist()), STRETCH)
     data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
     size = out["n"].astype(np.int64) + width - 1
     start = np.cumsum(size) - size
-    order = np.argsort(out["group"], kind="stable")
-    group, filled = out["group"][order], np.cumsum(size[order])
-    # Cut between groups of anchors, where another INDEX_BYTES are full.
-    edge = np.flatnonzero(np.r_[group[1:] != group[:-1], True]) if len(order) else np.zeros(0, np.int64)
+    order = np.argsort(out["anchor"], kind="stable")
+    anchor, filled = out["anchor"][order], np.cumsum(size[order])
+    # Cut between anchors, where another INDEX_BYTES are full.
+    edge = np.flatnonzero(np.r_[anchor[1:] != anchor[:-1], True]) if len(order) else np.zeros(0, np.int64)
     last = edge[np.r_[np.diff(filled[edge] // INDEX_BYTES) > 0, True]] if len(edge) else edge
     for a, b in zip([0, *(last[:-1] + 1)], last + 1):
         chosen = order[a:b]
-        yield _index_stretches(out[chosen], data, start[chosen], size[chosen], width)
+        results.append(_index_stretches(out[chosen], data, start[chosen], size[chosen], width))
+    return found(*map(np.concatenate, zip(*results)), parts, "<i8")
 
 
-def _index_stretches(out, data, start, size, width) -> pa.RecordBatch:
+def _index_stretches(out, data, start, size, width) -> tuple[np.ndarray, ...]:
+    """doc, tag and packed windows of the stretches that an earlier document has."""
     local = data[ranges(start, size)]
     offsets = np.r_[0, np.cumsum(size)]
     content = hash_ranges(BYTE_VALUES[local], offsets[:-1], offsets[1:], "byte")
     _, first, kind = np.unique(content, return_index=True, return_inverse=True)
     earliest = np.full(len(first), LAST_ID)
     np.minimum.at(earliest, kind, out["doc"])
-    distinct = np.r_[0, np.cumsum(size[first])]
-    index = RunIndex(local[ranges(offsets[first], size[first])], distinct, earliest, width)
     n = out["n"].astype(np.int64)
-    by_window = index.stream()[ranges(distinct[kind], n)]
+    # An anchor that always stands in the same stretch has one text, which needs no index.
+    _, anchor, contents = np.unique(out["anchor"][first], return_inverse=True, return_counts=True)
+    varied = np.flatnonzero(contents[anchor] > 1)
+    windows = np.r_[0, np.cumsum(n[first])]
+    by_window = np.repeat(earliest, n[first])
+    if len(varied):
+        ends = np.r_[0, np.cumsum(size[first[varied]])]
+        index = RunIndex(local[ranges(offsets[first[varied]], size[first[varied]])], ends, earliest[varied], width)
+        by_window[ranges(windows[varied], n[first[varied]])] = index.stream()[ranges(ends[:-1], n[first[varied]])]
+    by_window = by_window[ranges(windows[kind], n)]
     stretch = np.repeat(np.arange(len(n)), n)
     gone = by_window < out["doc"][stretch]
     at = (ranges(np.zeros(len(n), np.int64), n) + out["at"][stretch])[gone]
     stretch = stretch[gone]
     head = np.flatnonzero(np.r_[True, (stretch[1:] != stretch[:-1]) | (at[1:] != at[:-1] + 1)][: len(at)])
     count = np.diff(np.r_[head, len(at)])
-    return found(out["doc"][stretch[head]], out["tag"][stretch[head]], at[head] | (count << 32), "<i8")
+    return out["doc"][stretch[head]], out["tag"][stretch[head]], at[head] | (count << 32)
 
 
 def removed_bytes(piece: pa.RecordBatch, offsets: np.ndarray, width: int) -> np.ndarray:
