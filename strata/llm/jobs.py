@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.embedding_dedup import link_vectors
+from strata.llm.html_extract import extract_text
 from strata.llm.minhash_dedup import near_copies
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_batches
 from strata.llm.quality_rules import COUNTS, judge_quality
 from strata.llm.substring_dedup import drop_repeated_spans
 from strata.llm.suffix_dedup import drop_repeated_bytes
+from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_filter import filter_urls
 from strata.sources.tables import read_table
+from strata.workspace import new_run_folder
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +75,20 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 5-word shingles agree to 85 % or more."""
     return near_copies(read_table(spark, data_dir, "documents"), percent=85, width=5)
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents into token files and list what the files hold of each.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = f"{new_run_folder(spark, 'token_files')}/ids"
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer)
+    return read_token_files(spark, path).withColumnRenamed("doc", "doc_id")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(read_table(spark, data_dir, "pages"), carry=["page_id", "url"]).select("row.*", "text", "n_chars")
