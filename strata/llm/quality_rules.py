@@ -54,6 +54,7 @@ def text_signals(rows: DataFrame) -> DataFrame:
             "row",
             word_list(F.col("text")).alias("words"),
             (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            (F.length(text) - F.length(F.regexp_replace(text, r"\p{Ll}+", ""))).cast("long").alias("n_lower"),
             lines.alias("lines"),
         )
         .select(
@@ -64,7 +65,7 @@ def text_signals(rows: DataFrame) -> DataFrame:
             F.size("lines").cast("long").alias("n_lines"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.size(F.filter("words", lambda w: w.rlike(PLAIN))).cast("long").alias("n_plain"),
-            F.size(F.filter("words", lambda w: w.rlike(r"\p{Ll}"))).cast("long").alias("n_lower"),
+            "n_lower",
             F.size(F.filter("words", lambda w: w.endswith("."))).cast("long").alias("n_ended"),
             F.when(
                 F.size("words") >= WINDOW,
@@ -106,7 +107,7 @@ def votes() -> dict[str, Column]:
     return {
         "symbols": rule(F.col("n_symbols") * 20 > chars, F.col("n_symbols") * 100 <= chars),
         "plain_words": rule(F.col("n_plain") * 10 < n * 7, F.col("n_plain") * 20 >= n * 17),
-        "lower_case": rule(F.col("n_lower") * 10 < n * 4, F.col("n_lower") * 10 >= n * 6),
+        "lower_case": rule(F.col("n_lower") * 10 < chars * 3, F.col("n_lower") * 10 >= chars * 5),
         "sentences": rule((n >= 40) & (F.col("n_ended") * 100 < n), F.col("n_ended").between(n / 50, n / 3)),
         "repeats": rule(F.col("n_repeat_words") * 10 > n * 3, F.col("n_repeat_words") * 8 <= n),
         "lines": rule(F.col("n_dup_lines") * 2 > F.col("n_lines"), F.lit(False)),
