@@ -75,6 +75,11 @@ def _skip(s: str, i: int) -> int:
     return i
 
 
+def _no_constant(name: str):
+    """NaN and Infinity, which Python reads, are not JSON."""
+    raise ValueError(name)
+
+
 def split_array_text(body: str) -> tuple[str, list[str] | None]:
     """Classify a body and cut a JSON array into its elements' original text.
 
@@ -86,14 +91,14 @@ def split_array_text(body: str) -> tuple[str, list[str] | None]:
 
     global _DECODER
     if _DECODER is None:
-        _DECODER = json.JSONDecoder()
+        _DECODER = json.JSONDecoder(parse_constant=_no_constant)
     s = body
     i = _skip(s, 0)
     if i == len(s):
         return "unparseable", None
     if s[i] != "[":
         try:
-            json.loads(s)
+            json.loads(s, parse_constant=_no_constant)
         except ValueError:
             return "unparseable", None
         return "not_array", None

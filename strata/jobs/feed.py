@@ -151,7 +151,7 @@ def _inferred_landing(spark, data_dir, name):
     staging = f"{run}/staging"
     S.stage_records(spark, responses(spark, data_dir), staging)
     rows, _ = S.inferred_records(spark, staging)
-    return run, rows.drop("response_id", "position")
+    return run, rows
 
 
 def feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,14 +162,24 @@ def feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     type inference gives the column.
     """
     run, rows = _inferred_landing(spark, data_dir, "feed_to_bronze")
+    rows = rows.drop("response_id", "position")
     return layers.land_bronze(rows, f"{run}/lake", V.ENTITY, "event_ms", now()).table
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed records through bronze, integrity, silver and both gold tables; row counts."""
+    """Feed records through bronze, integrity, silver and both gold tables; row counts.
+
+    Equal event times go by response and position, so reruns agree.
+    """
+    return flow.table_counts(spark, feed_layers(spark, data_dir))
+
+
+def feed_layers(spark: SparkSession, data_dir: str) -> dict[str, layers.Stored]:
+    """The tables of ``full_run``, by name."""
     run, rows = _inferred_landing(spark, data_dir, "full_run")
-    stored = flow.run_layers(spark, rows, f"{run}/lake", now(), tiebreak=(), time_col="event_ms")
-    return flow.table_counts(spark, stored)
+    return flow.run_layers(
+        spark, rows, f"{run}/lake", now(), tiebreak=("response_id", "position"), time_col="event_ms"
+    )
 
 
 def union_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from strata.plans import layers
 from strata.plans.layers import Stored
 from strata.sources import feed
 from strata.sources.csv_files import entity_from_path, read_csv
-from strata.sources.http import FeedSource
+from strata.sources.http import FeedSource, page_id
 
 
 def csv_file_to_bronze(
@@ -57,15 +57,12 @@ def fetched_page_report(
     row per page: request, page number, URL, HTTP status (null when no response
     came back), attempts, the parse verdict and the number of records.
     """
-    from pyspark.sql import functions as F
-
     fetched = fetch_feed(spark, requests, source, **options)
     fetched.write.mode("overwrite").parquet(f"{staging}/pages")
     pages = spark.read.parquet(f"{staging}/pages")
     verdicts = feed.response_verdicts(feed.responses_of_pages(pages))
-    key = F.col("request_id") * 100_000 + F.col("page")
     return (
-        pages.withColumn("response_id", key)
+        pages.withColumn("response_id", page_id())
         .join(verdicts.select("response_id", "verdict", "records"), "response_id")
         .select("request_id", "page", "url", pages["status_code"], "attempts", "error",
                 "verdict", "records")

@@ -21,9 +21,13 @@ def injection_report(
     run_time: datetime | None,
     patterns: Sequence[str] = INJECTION_PATTERNS,
 ) -> DataFrame:
-    """Findings of one scan with the run's detection time, in stored order."""
+    """Findings of one scan with the run's detection time, in stored order.
+
+    The last sort key differs per row, so the copies of a value that recurs all
+    over the data can be split between tasks.
+    """
     findings = with_detection_time(regex_violations(df, columns, patterns), run_time)
-    return findings.orderBy(F.col("violating_column"), F.col("original_value"))
+    return findings.orderBy(F.col("violating_column"), F.col("original_value"), F.monotonically_increasing_id())
 
 
 def write_injection_report(

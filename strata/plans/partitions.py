@@ -2,57 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Above this many partitions the set is joined instead of listed in a predicate.
-MAX_LISTED_PARTITIONS = 20_000
-
-
-def partition_values(df: DataFrame, cols: Sequence[str] = ("date", "hour")) -> list[tuple]:
-    """Distinct partition coordinates of ``df``'s rows (null included).
-
-    The result is partition metadata, bounded by the number of partitions the
-    rows fall into, not by the rows themselves.
-    """
-    return [tuple(r) for r in df.select(*cols).distinct().collect()]
-
-
-def partition_predicate(
-    values: Iterable[tuple], cols: Sequence[str] = ("date", "hour")
-) -> Column:
-    """A predicate on partition columns that Spark evaluates against directory
-    values, so a scan of a partitioned table lists and reads only these partitions."""
-    terms = []
-    for v in values:
-        term = None
-        for c, x in zip(cols, v):
-            t = F.col(c).eqNullSafe(F.lit(x))
-            term = t if term is None else term & t
-        terms.append(term)
-    if not terms:
-        return F.lit(False)
-    # Combine pairwise so the expression tree stays shallow for many partitions.
-    while len(terms) > 1:
-        terms = [a | b for a, b in zip(terms[::2], terms[1::2])] + (
-            [terms[-1]] if len(terms) % 2 else []
-        )
-    return terms[0]
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
 def rows_in_partitions(
     df: DataFrame, touched: DataFrame, cols: Sequence[str] = ("date", "hour")
 ) -> DataFrame:
     """Rows of ``df`` whose partition also holds a row of ``touched``.
 
-    A modest set of partitions becomes a partition predicate (static pruning of
-    the scan); a very large set is applied as a null-safe semi join.
+    The partitions are applied as a null-safe semi join, which Spark broadcasts
+    only after it has measured them.
     """
     keys = touched.select(*cols).distinct()
-    if keys.limit(MAX_LISTED_PARTITIONS + 1).count() <= MAX_LISTED_PARTITIONS:
-        return df.where(partition_predicate(partition_values(keys, cols), cols))
     cond = None
     for c in cols:
         t = df[c].eqNullSafe(keys[c])

@@ -27,10 +27,17 @@ def silver_transform(run_time: datetime | None):
     return transform
 
 
+def numeric(df: DataFrame, column: str, dtype: str) -> DataFrame:
+    """``df`` with a column that was landed as text read as a number; other text is null."""
+    if column in df.columns and df.schema[column].dataType.simpleString() == "string":
+        return df.withColumn(column, F.col(column).try_cast("double").try_cast(dtype))
+    return df
+
+
 def last_state(silver: DataFrame, tiebreak=tuple(V.ARRIVAL_ORDER)) -> DataFrame:
     """Per vin: last reported time and the newest known door and wiper states."""
     return latest_state(
-        silver,
+        numeric(silver, V.EVENT_TIME, "bigint"),
         V.KEY,
         V.EVENT_TIME,
         {"front_left_door_state": V.DOOR, "wipers_state": V.WIPERS},
@@ -51,7 +58,7 @@ def fastest_vehicles(
     tie never adds rows. The hour is silver's event-time hour (derived from the
     event time when the rows carry none), so all dates pool into hours of day.
     """
-    src = silver
+    src = numeric(silver, V.SPEED, "int")
     if "hour" in buckets and "hour" not in silver.columns:
         src = src.withColumn("hour", utc_hour(V.EVENT_TIME))
     peaks = peak_per_key_bucket(src, V.KEY, buckets, V.SPEED)

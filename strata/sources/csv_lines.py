@@ -25,8 +25,9 @@ from pyspark.sql.types import (
 )
 
 # One field: a quoted run (quotes doubled inside) or anything up to the next comma,
-# starting at the line start or right after a comma.
-FIELD = '(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# starting at the line start or right after a comma. The possessive runs need no
+# stack, however long a value is.
+FIELD = '(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 INT_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 BOOL_TEXT = r"(?i)\A(?:true|false)\z"
@@ -159,6 +160,3 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     )
     return names.join(flags, "column_name", "left").select("column_name", kind.alias("inferred_type"))
 
-
-def declared_columns(schema: StructType) -> Sequence[str]:
-    return [f.name for f in schema.fields]

@@ -58,8 +58,11 @@ def quarantine(responses: DataFrame) -> DataFrame:
 
 
 def record_values(responses: DataFrame) -> DataFrame:
-    """Records with their parsed value (a variant that keeps each JSON type)."""
-    return records(responses).withColumn("value", F.parse_json("record"))
+    """Records with their parsed value (a variant that keeps each JSON type).
+
+    A record that has no single meaning, as one with a key twice, has a null value.
+    """
+    return records(responses).withColumn("value", F.try_parse_json("record"))
 
 
 def records(responses: DataFrame) -> DataFrame:
@@ -109,7 +112,9 @@ def stage_records(spark: SparkSession, responses: DataFrame, path: str) -> DataF
         J.epoch_ms_number(J.field(F.col("value"), "timestamp")).alias("event_ms"),
     )
     vals.write.mode("overwrite").parquet(f"{path}/records")
-    spark.read.parquet(f"{path}/records").select("record").write.mode("overwrite").text(
+    # Line breaks stand only between the parts of a record; inside strings they are escaped.
+    one_line = F.translate("record", "\r\n", "  ").alias("record")
+    spark.read.parquet(f"{path}/records").select(one_line).write.mode("overwrite").text(
         f"{path}/records_jsonl"
     )
     return spark.read.parquet(f"{path}/records")

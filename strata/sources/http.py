@@ -154,12 +154,19 @@ class FeedSource(DataSource):
         return FeedReader(self.options, self.transport())
 
 
+def page_id():
+    """One number for each request and page: the request in the high half, the page in the low one."""
+    from pyspark.sql import functions as F
+
+    return F.shiftleft(F.col("request_id").cast("long"), 32).bitwiseOR(F.col("page").cast("long"))
+
+
 def as_responses(fetched):
     """Fetched pages shaped like the recorded feed-response table, for the same parsing."""
     from pyspark.sql import functions as F
 
     return fetched.select(
-        (F.col("request_id") * 100_000 + F.col("page")).alias("response_id"),
+        page_id().alias("response_id"),
         F.current_timestamp().alias("requested_at"),
         F.col("url").alias("endpoint"),
         F.lit("").alias("query"),

@@ -25,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         local = tempfile.mkdtemp(prefix="strata-checkpoints-")
         sc.setCheckpointDir(local)
         return local

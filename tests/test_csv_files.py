@@ -20,3 +20,15 @@ def test_read_and_land_csv_file(spark, tmp_path):
     assert entity_from_path("/x/y/name") == "name"
     no_time = csv_file_to_bronze(spark, str(path), str(tmp_path / "lake2"))
     assert no_time.table.select("date", "hour").distinct().count() == 1
+
+
+def test_long_quoted_values(spark):
+    """Values of any length, with commas and doubled quotes inside quotes."""
+    from pyspark.sql import functions as F
+
+    from strata.sources.csv_lines import split_fields
+
+    long = "a,b" * 60_000 + 'say "hi"' * 1_000
+    line = 'x,"' + long.replace('"', '""') + '",,"end"'
+    df = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line")).alias("f"))
+    assert df.first().f == ["x", long, "", "end"]

@@ -128,3 +128,26 @@ def test_typed_records_and_census_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(FJ.json_with_schema(spark, data_dir), data_dir, FJ.JSON_WITH_SCHEMA_SQL)
     assert_same_rows(FJ.json_field_census(spark, data_dir), data_dir, FJ.JSON_FIELD_CENSUS_SQL)
+
+
+def test_full_run_ranks_speeds_as_numbers(spark, mid_dir):
+    stored = FJ.feed_layers(spark, mid_dir)
+    peaks = {}
+    for _, _, e in brute.records(mid_dir):
+        t = e.get("timestamp") if isinstance(e, dict) else None
+        if not isinstance(e, dict) or e.get("vin") is None:
+            continue
+        hour = None if isinstance(t, (str, bool)) or t is None else int(t // 3_600_000 % 24)
+        vin = e["vin"] if isinstance(e["vin"], str) else json.dumps(e["vin"])
+        try:
+            speed = int(float(e["velocity"]))
+        except (KeyError, TypeError, ValueError):
+            speed = None
+        old = peaks.setdefault(hour, {}).get(vin)
+        peaks[hour][vin] = speed if old is None else old if speed is None else max(old, speed)
+    want = set()
+    for hour, speeds in peaks.items():
+        ranked = sorted(speeds.items(), key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))
+        want |= {(vin, hour, speed) for vin, speed in ranked[:10]}
+    got = {(r.vin, r.hour, r.max_velocity) for r in stored["gold/car_fastest_vehicles_gold"].table.collect()}
+    assert got == want
