@@ -116,17 +116,16 @@ def votes() -> dict[str, Column]:
 
 
 def estimate(
-    patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50
+    patterns: list[tuple[tuple[int, ...], int]], width: int, rounds: int = 50
 ) -> tuple[list[float], list[list[list[float]]]]:
     """Share of each class, and the chance of each vote by class and rule.
 
     Class 0 is clean, class r + 1 the junk that rule r knows. ``patterns`` holds
-    each pattern of votes with its count, at most 3 to the power of the rules.
+    each pattern of votes with its count, at most 3 to the power of ``width``, the number of rules.
     Votes count as independent given the class. Chances are listed for votes
     0, 1 and -1.
     """
-    width = len(patterns[0][0]) if patterns else 0
-    share = [0.8] + [0.2 / width] * width if width else [1.0]
+    share = [0.8] + [0.2 / width] * width
     prior = [[[0.05, 0.6, 0.35]] * width] + [
         [[0.98, 0.01, 0.01] if rule == known else [0.3, 0.4, 0.3] for rule in range(width)] for known in range(width)
     ]
@@ -171,7 +170,7 @@ def judge_quality(
     voted = signals.select("*", *[v.alias(f"vote_{k}") for k, v in rules.items()])
     names = [f"vote_{k}" for k in rules]
     patterns = [(tuple(r[:-1]), r[-1]) for r in voted.groupBy(*names).count().collect()]
-    share, chance = estimate(patterns)
+    share, chance = estimate(patterns, len(names))
     like = [F.lit(s) for s in share]
     for r, name in enumerate(names):
         for k, rules in enumerate(chance):
