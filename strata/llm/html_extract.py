@@ -148,8 +148,11 @@ def extract_text(
     beliefs decide alone. Each row is read by itself, so repeated rows agree.
     """
     source = F.col(html_column)
-    marked = pages.where(source.rlike("(?i)<(article|main)[ >]")).select(source.alias("html"))
-    weights = fit([r.html for r in marked.orderBy(F.xxhash64("html")).limit(sample).collect()])
+    marked = pages.where(source.rlike("(?i)<(article|main)[ >]")).select(source.alias("html"), F.xxhash64(source).alias("pick"))
+    # Only hashes are compared across the table; the driver gets the picked pages alone.
+    last = marked.select("pick").distinct().orderBy("pick").limit(sample).agg(F.max("pick")).first()[0]
+    picked = marked.where(F.col("pick") <= last).dropDuplicates(["pick"]).orderBy("pick") if last is not None else None
+    weights = fit([r.html for r in picked.collect()] if picked is not None else [])
     row = carried(pages, [c for c in pages.columns if c != html_column] if carry is None else carry)
     rows = pages.select(row, source.alias("html"))
 
