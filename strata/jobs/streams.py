@@ -1,15 +1,18 @@
 """Streaming jobs over the message, feed and CSV tables, replayed in arrival order.
 
-Each job stages its input table into a landing folder in arrival order, runs
-its streaming queries to completion with an available-now trigger and returns
-what the sinks hold. Checkpoints and outputs live in a fresh run folder under
+Each job lets its input table arrive in a landing folder span by span, runs its
+streaming queries on every span with an available-now trigger and returns what
+the sinks hold. Checkpoints and outputs live in a fresh run folder under
 the shared checkpoint directory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from strata import vehicles as V
 from strata.jobs.common import CSV_LINES, FEED, SNAPSHOT, messages, now
@@ -25,19 +28,20 @@ from strata.streaming import replay, streams
 from strata.streaming.runner import run_available, run_with_restart
 from strata.workspace import new_run_folder
 
-# Each staged file is one arrival window; a micro-batch takes one window.
-FILES_PER_TRIGGER = 1
 ARRIVAL = [V.ARRIVAL_TIME, "batch_id", "batch_pos"]
 
 
 def _message_stream(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
-    src = messages(spark, data_dir)
-    landing = f"{run}/landing/messages"
-    replay.stage_in_arrival_order(src, landing, V.ARRIVAL_TIME, ARRIVAL)
-    return (
-        spark.readStream.schema(src.schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(landing)
+    """The messages that arrive in the run's landing folder, as a stream."""
+    schema = messages(spark, data_dir).schema
+    return spark.readStream.schema(schema).parquet(f"{run}/landing/messages/*.parquet")
+
+
+def _replay_messages(spark: SparkSession, data_dir: str, run: str, *starts: Callable[[], StreamingQuery]) -> None:
+    """Let all messages arrive in order; the queries, in turn, take each span before the next."""
+    replay.replay(
+        messages(spark, data_dir), f"{run}/landing/messages", V.ARRIVAL_TIME,
+        lambda: [run_available(start) for start in starts],
     )
 
 
@@ -46,63 +50,60 @@ def _bronze_schema(spark, data_dir):
     return layers.stored_schema(layers.stamp_bronze(src, V.EVENT_TIME, now()))
 
 
-def _land_bronze_stream(spark, data_dir, run, restart=False):
+def _bronze_query(spark, data_dir, run):
+    """The table that the bronze landing appends to, and what starts that landing."""
     path = f"{run}/lake/bronze/{V.ENTITY}_bronze"
     stream = streams.bronze_stream(_message_stream(spark, data_dir, run))
-
-    def go():
-        return streams.file_sink(stream, path, f"{run}/checkpoints/bronze", layers.PARTITIONS).start()
-
-    (run_with_restart if restart else run_available)(go)
-    return path
+    return path, streams.file_sink(stream, path, f"{run}/checkpoints/bronze", layers.PARTITIONS).start
 
 
 def stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the message stream in bronze; stopped once and resumed from its checkpoint."""
+    """Land the message stream in bronze; every micro-batch is stopped once and resumed."""
     run = new_run_folder(spark, "stream_to_bronze")
-    path = _land_bronze_stream(spark, data_dir, run, restart=True)
+    path, start = _bronze_query(spark, data_dir, run)
+    replay.replay(
+        messages(spark, data_dir), f"{run}/landing/messages", V.ARRIVAL_TIME, lambda: run_with_restart(start)
+    )
     return spark.read.schema(_bronze_schema(spark, data_dir)).parquet(path)
 
 
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land messages batch by batch with durable progress, surviving a stop mid-run.
+    """Land messages delivery by delivery with durable progress, surviving a stop mid-run.
 
-    Delivery batches are staged in batch_id order with each batch's rows in one
-    file; each micro-batch takes whole files and commits atomically through the
-    sink's log, so after the stop and restart every batch is stored once.
+    Each micro-batch takes the one file of a ``batch_id``, lowest first, and commits
+    atomically through the sink's log, so after the stop and restart every delivery
+    is stored once.
     """
     run = new_run_folder(spark, "ingest_restart_after_stop")
     src = messages(spark, data_dir)
     landing = f"{run}/landing/batches"
-    replay.stage_by_key_ranges(src, landing, "batch_id", 8, ["batch_id", "batch_pos"])
+    replay.stage_deliveries(src, landing, "batch_id")
     stream = streams.bronze_stream(
-        spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 2).parquet(landing)
+        spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(landing)
     )
     path = f"{run}/lake/bronze/{V.ENTITY}_bronze"
-
-    def go():
-        return streams.file_sink(stream, path, f"{run}/checkpoints/bronze", layers.PARTITIONS).start()
-
-    run_with_restart(go)
+    run_with_restart(
+        streams.file_sink(stream, path, f"{run}/checkpoints/bronze", layers.PARTITIONS).start, stop_after_batches=1
+    )
     return spark.read.schema(_bronze_schema(spark, data_dir)).parquet(path)
 
 
-def _silver_after_bronze(spark, data_dir, run):
-    bronze_path = _land_bronze_stream(spark, data_dir, run)
-    bronze = spark.readStream.schema(_bronze_schema(spark, data_dir)).parquet(bronze_path)
-    return streams.silver_stream(bronze)
-
-
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the bronze stream into silver, appended per micro-batch."""
     run = new_run_folder(spark, "stream_to_silver")
-    silver = layers.with_hive_hour(_silver_after_bronze(spark, data_dir, run))
+    bronze_path, land = _bronze_query(spark, data_dir, run)
+    bronze_schema = _bronze_schema(spark, data_dir)
     path = f"{run}/lake/silver/{V.ENTITY}_silver"
-    run_available(
-        lambda: streams.file_sink(silver, path, f"{run}/checkpoints/silver", layers.PARTITIONS).start()
-    )
-    schema = layers.stored_schema(silver)
-    return spark.read.schema(schema).parquet(path)
+
+    def refine():
+        # Opened after bronze's first commit, so the stream follows bronze's commit log.
+        bronze = spark.readStream.schema(bronze_schema).parquet(bronze_path)
+        silver = layers.with_hive_hour(streams.silver_stream(bronze))
+        return streams.file_sink(silver, path, f"{run}/checkpoints/silver", layers.PARTITIONS).start()
+
+    _replay_messages(spark, data_dir, run, land, refine)
+    silver = streams.silver_stream(spark.read.schema(bronze_schema).parquet(bronze_path))
+    return spark.read.schema(layers.stored_schema(layers.with_hive_hour(silver))).parquet(path)
 
 
 def _silver_in_flight(spark, data_dir, run):
@@ -121,7 +122,9 @@ def stream_last_state(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _silver_in_flight(spark, data_dir, run)
     path = f"{run}/lake/gold/{V.ENTITY}_vin_last_state_changes"
     updates = streams.last_state_updates(silver)
-    run_available(lambda: streams.epoch_sink(updates, path, f"{run}/checkpoints/last_state").start())
+    _replay_messages(
+        spark, data_dir, run, streams.epoch_sink(updates, path, f"{run}/checkpoints/last_state").start
+    )
     return streams.latest_per_key(spark, path, [V.KEY])
 
 
@@ -131,7 +134,7 @@ def stream_fastest_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _silver_in_flight(spark, data_dir, run)
     path = f"{run}/lake/gold/{V.ENTITY}_peak_changes"
     updates = streams.peak_updates(silver)
-    run_available(lambda: streams.epoch_sink(updates, path, f"{run}/checkpoints/peaks").start())
+    _replay_messages(spark, data_dir, run, streams.epoch_sink(updates, path, f"{run}/checkpoints/peaks").start)
     peaks = streams.latest_per_key(spark, path, [V.KEY, "hour"])
     return vehicle.fastest_vehicles(peaks.withColumnRenamed("max_velocity", V.SPEED)).select(
         V.KEY, "hour", "max_velocity"
@@ -144,9 +147,7 @@ def stream_injection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _message_stream(spark, data_dir, run)
     findings = with_detection_time(regex_violations(stream, V.SCANNED_COLUMNS), None)
     path = f"{run}/lake/integrity/sql_injection_report"
-    run_with_restart(
-        lambda: streams.file_sink(findings, path, f"{run}/checkpoints/integrity").start()
-    )
+    _replay_messages(spark, data_dir, run, streams.file_sink(findings, path, f"{run}/checkpoints/integrity").start)
     return spark.read.parquet(path)
 
 
@@ -156,12 +157,8 @@ def stream_dedupe_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _message_stream(spark, data_dir, run)
     bounds = streams.arrival_bounds(stream, V.MESSAGE_FIELDS, ARRIVAL)
     path = f"{run}/lake/silver/{V.ENTITY}_first_arrivals"
-    run_with_restart(
-        lambda: streams.first_arrival_sink(
-            bounds, path, f"{run}/checkpoints/dedupe", V.MESSAGE_FIELDS, ARRIVAL
-        ).start(),
-        stop_after_batches=3,
-    )
+    sink = streams.first_arrival_sink(bounds, path, f"{run}/checkpoints/dedupe", V.MESSAGE_FIELDS, ARRIVAL)
+    _replay_messages(spark, data_dir, run, sink.start)
     return spark.read.parquet(path).select(*messages(spark, data_dir).columns)
 
 
@@ -170,7 +167,7 @@ def stream_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFr
     run = new_run_folder(spark, "stream_hourly_counts_watermark")
     counts = streams.hourly_counts(_message_stream(spark, data_dir, run))
     path = f"{run}/lake/gold/{V.ENTITY}_hourly_counts"
-    run_available(lambda: streams.file_sink(counts, path, f"{run}/checkpoints/counts").start())
+    _replay_messages(spark, data_dir, run, streams.file_sink(counts, path, f"{run}/checkpoints/counts").start)
     return spark.read.parquet(path)
 
 
@@ -179,21 +176,16 @@ def stream_feed_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "stream_feed_to_bronze")
     src = read_table(spark, data_dir, FEED)
     landing = f"{run}/landing/responses"
-    # A response carries hundreds of records, so its files hold few rows.
-    replay.stage_in_arrival_order(
-        src, landing, "requested_at", ["requested_at", "response_id"], max_rows_per_file=500
-    )
-    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 2).parquet(landing)
+    stream = spark.readStream.schema(src.schema).parquet(f"{landing}/*.parquet")
     typed = S.typed_records(S.record_values(stream), V.MESSAGE_SCHEMA, keep=())
     bronze = streams.bronze_stream(typed)
     path = f"{run}/lake/bronze/{V.ENTITY}_bronze"
     qpath = f"{run}/lake/quarantine/{V.ENTITY}_feed_responses"
-    run_available(
-        lambda: streams.file_sink(S.quarantine(stream), qpath, f"{run}/checkpoints/quarantine").start()
-    )
-    run_with_restart(
-        lambda: streams.file_sink(bronze, path, f"{run}/checkpoints/bronze", layers.PARTITIONS).start()
-    )
+    starts = [
+        streams.file_sink(S.quarantine(stream), qpath, f"{run}/checkpoints/quarantine").start,
+        streams.file_sink(bronze, path, f"{run}/checkpoints/bronze", layers.PARTITIONS).start,
+    ]
+    replay.replay(src, landing, "requested_at", lambda: [run_available(start) for start in starts], windows=4)
     schema = layers.stored_schema(layers.stamp_bronze(
         S.typed_records(S.record_values(src), V.MESSAGE_SCHEMA, keep=()), V.EVENT_TIME, now()))
     return spark.read.schema(schema).parquet(path)
@@ -210,10 +202,8 @@ def stream_last_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         upsert_state_epoch(spark, path, batch, now(), epoch_id, f"{run}/progress/upsert")
 
-    run_available(
-        lambda: silver.writeStream.option("checkpointLocation", f"{run}/checkpoints/upsert")
-        .foreachBatch(upsert).trigger(availableNow=True).start()
-    )
+    sink = silver.writeStream.option("checkpointLocation", f"{run}/checkpoints/upsert").foreachBatch(upsert)
+    _replay_messages(spark, data_dir, run, sink.trigger(availableNow=True).start)
     return spark.read.parquet(path)
 
 

@@ -28,23 +28,19 @@ def latest_state(
     attributes: Mapping[str, str],
     tiebreak: Sequence[str] = (),
     last_time_name: str = "last_reported_timestamp",
-    order: Column | None = None,
-    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key: the greatest event time and the newest non-null value of each attribute.
 
     Each attribute (``{output name: column}``) is chosen independently from the
     newest row where it is not null, so a late null never hides an earlier value.
-    Ties on event time go to the larger ``tiebreak`` values, in order, unless
-    ``order`` gives the whole ordering. ``extra`` aggregates ride along in the
-    same aggregation.
+    Ties on event time go to the larger ``tiebreak`` values, in order.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order = recency(time_col, tiebreak) if order is None else order
+    order = recency(time_col, tiebreak)
     aggs = [F.max(time_col).alias(last_time_name)]
     for out, c in attributes.items():
         aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(out))
-    return df.groupBy(*keys).agg(*aggs, *extra)
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def peak_per_key_bucket(

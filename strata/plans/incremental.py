@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.time import instant_date
@@ -15,6 +16,7 @@ from strata.plans.partitions import rows_in_partitions
 from strata.sinks.parquet import write_parquet
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+DAYS = "day date, finished boolean"
 
 
 def append_by_arrival_day(
@@ -30,24 +32,29 @@ def append_by_arrival_day(
     """Land ``df`` one arrival day at a time, appending, each day exactly once.
 
     Days run in date order; each run appends only its own rows with its own
-    ingestion time and never touches files of earlier runs. A finished day is
-    recorded in ``progress_path`` after its append, and days already recorded
-    are skipped, so running the job again does not land a day twice.
+    ingestion time and never touches files of earlier runs. ``progress_path``
+    records a day before its append and again after it. Running the job again
+    skips finished days; of a day cut short it appends only the rows that the
+    table lacks, so a stop at any point neither loses nor doubles a row.
     """
     day = instant_date(arrival_col)
     days = sorted(r[0] for r in df.select(day.alias("d")).distinct().collect())
-    done = _done_days(spark, progress_path)
+    progress = {d: finished for d, finished in _recorded_days(spark, progress_path)}
+    path = layers.layer_path(lake_root, "bronze", f"{entity}_bronze")
     rows = 0
     for d in days:
-        if d in done:
+        if progress.get(d):
             continue
         part = df.where(_day_range(arrival_col, d))
+        if d in progress:
+            part = _not_stored(part, path, _day_range(arrival_col, d))
+        else:
+            _record_day(spark, progress_path, d, finished=False)
         written = layers.land_bronze(
             part, lake_root, entity, time_col, clock(), mode="append", read_back=False
         )
         rows += written.rows or 0
-        spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(progress_path)
-    path = layers.layer_path(lake_root, "bronze", f"{entity}_bronze")
+        _record_day(spark, progress_path, d, finished=True)
     return Stored(path, rows, spark.read.parquet(path))
 
 
@@ -59,12 +66,30 @@ def _day_range(arrival_col: str, d: date):
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
-def _done_days(spark: SparkSession, progress_path: str) -> set[date]:
+def _not_stored(part: DataFrame, path: str, day: Column) -> DataFrame:
+    """Rows of ``part``, each as often as the table at ``path`` lacks it."""
+    try:
+        stored = part.sparkSession.read.schema(part.schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return part
+        raise
+    # Frozen first, as the rows are appended to the table that they are compared with.
+    return part.exceptAll(stored.where(day).select(part.columns)).checkpoint()
+
+
+def _record_day(spark: SparkSession, progress_path: str, day: date, finished: bool) -> None:
+    spark.createDataFrame([(day, finished)], DAYS).coalesce(1).write.mode("append").parquet(progress_path)
+
+
+def _recorded_days(spark: SparkSession, progress_path: str) -> list[tuple[date, bool]]:
+    """Every day that was begun, and whether it was finished."""
     try:
-        return {r.day for r in spark.read.parquet(progress_path).collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
+        days = spark.read.schema(DAYS).parquet(progress_path)
+        return [tuple(r) for r in days.groupBy("day").agg(F.max("finished")).collect()]
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
 
 

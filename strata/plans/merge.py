@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from strata import vehicles as V
 from strata.operators.cleaning import run_time_literal
-from strata.operators.reports import latest_state
 
 STATE_COLUMNS = [
     "vin",
@@ -22,57 +21,65 @@ STATE_COLUMNS = [
 ]
 
 
-def merge_last_state(
-    prior: DataFrame,
+ATTRIBUTES = {"front_left_door_state": V.DOOR, "wipers_state": V.WIPERS}
+
+
+def _dated(value: str, order: Column) -> Column:
+    """A value with its place in the order of messages; null if there is no value."""
+    return F.when(F.col(value).isNotNull(), F.struct(order.alias("order"), F.col(value).alias("value")))
+
+
+def snapshot_state(prior: DataFrame, messages: DataFrame, arrival_order: Sequence[str] = tuple(V.ARRIVAL_ORDER)) -> DataFrame:
+    """A stored last-state table with the age of every attribute, to merge messages into.
+
+    Each row counts as one more message of its vin at its last reported time. It has
+    no place in the arrival order, so it loses every tie with a real message.
+    """
+    arrival = [F.lit(None).cast(messages.schema[c].dataType).alias(c) for c in arrival_order]
+    order = F.struct(F.col("last_reported_timestamp").alias("time"), F.lit(0).alias("real"), *arrival)
+    return prior.select(
+        "vin", "last_reported_timestamp", *[_dated(c, order).alias(c) for c in ATTRIBUTES], "gold_ingestion_time"
+    )
+
+
+def merge_into_state(
+    state: DataFrame,
     messages: DataFrame,
     run_time: datetime | None,
     arrival_order: Sequence[str] = tuple(V.ARRIVAL_ORDER),
 ) -> DataFrame:
-    """The last-state table after merging ``messages`` into ``prior``.
+    """``state`` after ``messages``: per vin the greatest event time and each attribute's newest value.
 
-    Each prior row counts as one more message of its vin at its last reported
-    time, carrying its door and wiper states, and it loses every tie with a real
-    message. Per vin the usual last-state rule then applies, so an older message
-    never overwrites a newer stored state. A vin with no new message keeps its
-    row as it was, ingestion time included; the others get the run time.
-
-    Both inputs meet in one aggregation by vin, which Spark combines map-side
-    before the shuffle.
+    Every attribute keeps its own age, so any split of the messages into merges gives
+    the same state. A vin with no new message keeps its ingestion time; the others get
+    the run time. Both inputs meet in one aggregation by vin, which Spark combines
+    map-side before the shuffle.
     """
-    old = prior.select(
-        F.col("vin"),
-        F.col("last_reported_timestamp").alias("_t"),
-        F.col("front_left_door_state").alias("_door"),
-        F.col("wipers_state").alias("_wipers"),
-        F.lit(0).alias("_real"),
-        *[F.lit(None).cast(messages.schema[c].dataType).alias(f"_o{i}") for i, c in enumerate(arrival_order)],
-        F.col("gold_ingestion_time").alias("_kept_time"),
-    )
+    order = F.struct(F.col(V.EVENT_TIME).alias("time"), F.lit(1).alias("real"), *arrival_order)
     new = messages.select(
         F.col(V.KEY).alias("vin"),
-        F.col(V.EVENT_TIME).alias("_t"),
-        F.col(V.DOOR).alias("_door"),
-        F.col(V.WIPERS).alias("_wipers"),
-        F.lit(1).alias("_real"),
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(arrival_order)],
-        F.lit(None).cast("timestamp").alias("_kept_time"),
-    )
-    both = old.unionByName(new)
-    order = F.struct(
-        F.col("_t"), F.col("_real"), *[F.col(f"_o{i}") for i in range(len(arrival_order))]
+        F.col(V.EVENT_TIME).alias("last_reported_timestamp"),
+        *[_dated(c, order).alias(name) for name, c in ATTRIBUTES.items()],
+        F.lit(None).cast("timestamp").alias("gold_ingestion_time"),
+        F.lit(True).alias("touched"),
     )
-    merged = latest_state(
-        both, "vin", "_t", {"front_left_door_state": "_door", "wipers_state": "_wipers"},
-        order=order,
-        extra=[F.max("_real").alias("_touched"), F.max("_kept_time").alias("_kept_time")],
-    )
-    stamp = F.when(F.col("_touched") == 1, run_time_literal(run_time)).otherwise(F.col("_kept_time"))
-    return merged.select(
-        "vin", "last_reported_timestamp", "front_left_door_state", "wipers_state",
-        stamp.alias("gold_ingestion_time"),
+    both = state.withColumn("touched", F.lit(False)).unionByName(new)
+    stamp = F.when(F.max("touched"), run_time_literal(run_time)).otherwise(F.max("gold_ingestion_time"))
+    return both.groupBy("vin").agg(
+        *[F.max(c).alias(c) for c in ("last_reported_timestamp", *ATTRIBUTES)], stamp.alias("gold_ingestion_time")
     )
 
 
+def published(state: DataFrame) -> DataFrame:
+    """The last-state table of a state: plain values without their ages."""
+    return state.select(*[F.col(f"{c}.value").alias(c) if c in ATTRIBUTES else F.col(c) for c in STATE_COLUMNS])
+
+
+def merge_last_state(prior: DataFrame, messages: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The last-state table after merging ``messages`` into ``prior``, the newer value of each attribute kept."""
+    return published(merge_into_state(snapshot_state(prior, messages), messages, run_time))
+
+
 def upsert_state_epoch(
     spark: SparkSession,
     path: str,
@@ -83,32 +90,42 @@ def upsert_state_epoch(
 ) -> None:
     """Merge one micro-batch into the state table at ``path``, safely across restarts.
 
-    The merged state is first written to one of two staging slots (by epoch
-    parity) and the epoch recorded as staged; only then is the table replaced
-    from that slot, and the epoch recorded as done. A re-run of an epoch skips
-    what was recorded: after a stop during the merge the table is still intact,
-    and after a stop during the replacement the staged slot is complete, so
-    the table always ends as the merge of every micro-batch once. Storage stays
-    at two copies of the state.
+    First the merged state, ages included, goes to one of two slots (by epoch parity)
+    and the epoch is recorded; only then is the table replaced from that slot. A re-run
+    of a recorded epoch only repeats the replacement, so the table always ends as the
+    merge of every micro-batch once, wherever a run stopped.
     """
-    if epoch_id in _recorded(spark, f"{progress}/done_epochs"):
-        return
-    slot = f"{progress}/staged/slot={epoch_id % 2}"
-    if epoch_id not in _recorded(spark, f"{progress}/staged_epochs"):
-        merged = merge_last_state(spark.read.parquet(path), messages, run_time)
-        merged.write.mode("overwrite").parquet(slot)
-        _record(spark, f"{progress}/staged_epochs", epoch_id)
-    spark.read.parquet(slot).write.mode("overwrite").parquet(path)
-    _record(spark, f"{progress}/done_epochs", epoch_id)
-
-
-def _recorded(spark: SparkSession, ledger: str) -> set[int]:
-    """Epochs recorded in a progress ledger; empty before the first record."""
+    publish_state(spark, path, stage_state_epoch(spark, path, messages, run_time, epoch_id, progress))
+
+
+def stage_state_epoch(
+    spark: SparkSession, path: str, messages: DataFrame, run_time: datetime | None, epoch_id: int, progress: str
+) -> str:
+    """Store the state after this epoch, if that has not been done, and return where it is."""
+    ledger, slot = f"{progress}/staged_epochs", f"{progress}/state/slot={epoch_id % 2}"
+    last = _newest(spark, ledger)
+    if last is None or last < epoch_id:
+        if last is None:
+            state = snapshot_state(spark.read.parquet(path), messages)
+        else:
+            state = spark.read.parquet(f"{progress}/state/slot={last % 2}")
+        merge_into_state(state, messages, run_time).write.mode("overwrite").parquet(slot)
+        _record(spark, ledger, epoch_id)
+    return slot
+
+
+def publish_state(spark: SparkSession, path: str, slot: str) -> None:
+    """Replace the table at ``path`` by the state in ``slot``."""
+    published(spark.read.parquet(slot)).write.mode("overwrite").parquet(path)
+
+
+def _newest(spark: SparkSession, ledger: str) -> int | None:
+    """The last epoch recorded in a progress ledger; none before the first record."""
     try:
-        return {r.epoch for r in spark.read.schema("epoch long").parquet(ledger).collect()}
+        return spark.read.schema("epoch long").parquet(ledger).agg(F.max("epoch")).first()[0]
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
-            return set()
+            return None
         raise
 
 

@@ -6,6 +6,7 @@ import glob
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import vehicles as V
@@ -38,6 +39,25 @@ def test_append_runs_each_day_once(spark, small_dir, tmp_path):
     assert stored.table.count() == src.count()
 
 
+def test_append_completes_a_day_cut_short(spark, small_dir, tmp_path, monkeypatch):
+    src = spark.read.parquet(f"{small_dir}/vehicle_messages.parquet")
+    land, calls = incremental.layers.land_bronze, []
+
+    def stops_half_way(part, *args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            land(part.limit(part.count() // 2), *args, **kwargs)
+            raise RuntimeError("stopped")
+        return land(part, *args, **kwargs)
+
+    monkeypatch.setattr(incremental.layers, "land_bronze", stops_half_way)
+    where = (str(tmp_path / "lake"), "car", "received_at", "timestamp", str(tmp_path / "progress"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.append_by_arrival_day(spark, src, *where)
+    stored = incremental.append_by_arrival_day(spark, src, *where)
+    assert_same_rows(stored.table, small_dir, L.BRONZE_SQL, BRONZE_COLS)
+
+
 def test_partition_overwrite_rewrites_only_touched(spark, small_dir):
     df = IJ.bronze_partition_overwrite(spark, small_dir)
     assert_same_rows(df, small_dir, L.BRONZE_SQL, BRONZE_COLS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from strata import vehicles as V
 from strata.jobs import incremental as IJ
 from strata.jobs import lake as L
@@ -74,36 +76,41 @@ def test_stream_csv_to_bronze(spark, small_dir):
     assert Counter(tuple(r)[:15] for r in df.collect()) == Counter(expected_records(small_dir))
 
 
-def test_staged_files_follow_arrival_order(spark, tmp_path):
+def test_micro_batches_follow_arrival_order(spark, tmp_path):
     from datetime import datetime, timedelta
 
-    from pyspark.sql import functions as F
-
-    from strata.streaming.replay import stage_in_arrival_order
+    from strata.streaming.replay import replay
+    from strata.streaming.runner import run_available
 
     base = datetime(2024, 3, 4)
     # Arrival times with ties (every 7th row repeats its neighbour) and two missing ones.
     rows = [(i, base + timedelta(minutes=(i // 7) * 7 * 13 % 997)) for i in range(400)]
     rows += [(1000, None), (1001, None)]
     df = spark.createDataFrame(rows, "id int, received_at timestamp").repartition(5)
-    landing = str(tmp_path / "landing")
-    files = stage_in_arrival_order(df, landing, "received_at", ["received_at", "id"], windows=4)
-    spans = (
-        spark.read.parquet(landing)
-        .groupBy(F.col("_metadata.file_path").alias("f"))
-        .agg(
-            F.min("_metadata.file_modification_time").alias("m"),
-            F.min("received_at").alias("lo"),
-            F.max("received_at").alias("hi"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        .orderBy("m")
-        .collect()
+    landing, batches = str(tmp_path / "landing"), []
+    stream = spark.readStream.schema(df.schema).parquet(f"{landing}/*.parquet")
+    query = (
+        stream.writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+        .foreachBatch(lambda batch, _: batches.append([tuple(r) for r in batch.collect()]))
+        .trigger(availableNow=True)
     )
-    assert sum(s.n for s in spans) == 402 and len(spans) == files == 5
-    timed = [s for s in spans if s.lo is not None]
-    assert all(a.hi < b.lo for a, b in zip(timed, timed[1:]))
-    assert spans[-1].lo is None
+    spans = replay(df, landing, "received_at", lambda: run_available(query.start), windows=4)
+    assert len(batches) == spans == 5
+    assert sorted(r for b in batches for r in b if r[1]) == sorted(r for r in rows if r[1])
+    times = [[t for _, t in b] for b in batches]
+    assert all(max(a) < min(b) for a, b in zip(times[:3], times[1:4]))
+    assert times[4] == [None, None]
+    assert len(spark.read.parquet(landing).inputFiles()) > spans
+
+
+def test_deliveries_commit_one_by_one_in_order(spark, small_dir):
+    df = SJ.ingest_restart_after_stop(spark, small_dir)
+    times = df.groupBy("batch_id").agg(
+        F.min("bronze_ingestion_time").alias("first"), F.max("bronze_ingestion_time").alias("last")
+    ).orderBy("batch_id").collect()
+    assert len(times) > 2
+    assert all(t.first == t.last for t in times)
+    assert all(a.last < b.first for a, b in zip(times, times[1:]))
 
 
 def test_first_arrivals_across_and_within_micro_batches(spark, tmp_path):
@@ -191,12 +198,29 @@ def test_state_upsert_survives_a_stop_between_its_phases(spark, tmp_path):
     progress = str(tmp_path / "progress")
     merge.upsert_state_epoch(spark, path, batch0, rt, 0, progress)
     # Epoch 1 stops after staging; the table is then found damaged (emptied here).
-    merged = merge.merge_last_state(spark.read.parquet(path), batch1, rt)
-    merged.write.parquet(f"{progress}/staged/slot=1")
-    merge._record(spark, f"{progress}/staged_epochs", 1)
+    merge.stage_state_epoch(spark, path, batch1, rt, 1, progress)
     spark.read.parquet(path).limit(0).write.mode("overwrite").parquet(path)
     for _ in range(2):
         merge.upsert_state_epoch(spark, path, batch1, rt, 1, progress)
         got = sorted((r.vin, r.last_reported_timestamp, r.front_left_door_state, r.wipers_state)
                      for r in spark.read.parquet(path).collect())
         assert got == [("A", 200, "UNLOCKED", True), ("B", 300, None, False)]
+
+
+def test_late_value_counts_by_its_own_age(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from strata.plans import merge
+
+    rt = datetime(2024, 4, 1, tzinfo=timezone.utc)
+    # Made-up messages: the newest has no door state, and the last to arrive is late.
+    path = str(tmp_path / "state")
+    state = ("vin string, last_reported_timestamp bigint, front_left_door_state string, "
+             "wipers_state boolean, gold_ingestion_time timestamp")
+    spark.createDataFrame([("A", 10, "LOCKED", True, rt)], state).write.parquet(path)
+    schema = ("vin string, timestamp bigint, frontLeftDoorState string, wipersState boolean, "
+              "received_at timestamp, batch_id bigint, batch_pos int")
+    messages = [("A", 50, "LOCKED", None, rt, 1, 0), ("A", 100, None, None, rt, 2, 0), ("A", 70, "UNLOCKED", None, rt, 3, 0)]
+    for epoch, message in enumerate(messages):
+        merge.upsert_state_epoch(spark, path, spark.createDataFrame([message], schema), rt, epoch, str(tmp_path / "progress"))
+    assert [tuple(r)[:4] for r in spark.read.parquet(path).collect()] == [("A", 100, "UNLOCKED", True)]
