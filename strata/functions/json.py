@@ -40,16 +40,10 @@ def is_json_number(v: Column) -> Column:
 def typed(v: Column, dtype: DataType) -> Column:
     """The JSON value ``v`` as ``dtype`` when its JSON type fits, else null.
 
-    Strings fit string columns as they are, and any other JSON value fits as its
-    JSON text; integer literals in range fit int and bigint; any number fits
-    double; true and false fit boolean.
+    Integer literals in range fit int and bigint; any number fits double; true and
+    false fit boolean.
     """
     k = json_kind(v)
-    present = v.isNotNull() & ~F.is_variant_null(v)
-    if isinstance(dtype, StringType):
-        return F.when(k == "STRING", F.variant_get(v, "$", "string")).when(
-            present, F.to_json(v)
-        )
     if isinstance(dtype, (IntegerType, LongType)):
         return F.when(k == "BIGINT", F.try_variant_get(v, "$", dtype.simpleString()))
     if isinstance(dtype, DoubleType):

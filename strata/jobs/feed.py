@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata import vehicles as V
 from strata.jobs.common import FEED, now
 from strata.plans import flow, layers
 from strata.sinks.parquet import write_parquet
 from strata.sources import feed as S
+from strata.sources.json_types import implied_schema
 from strata.sources.tables import read_table
 from strata.workspace import new_run_folder
 
@@ -92,11 +92,8 @@ JSON_WITH_SCHEMA_SQL = (
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema the records imply, one row per top-level field with its type."""
-    staging = f"{new_run_folder(spark, 'json_schema_inference')}/staging"
-    S.stage_records(spark, responses(spark, data_dir), staging)
-    schema = S.inferred_schema(spark, staging)
-    fields = StructType([f for f in schema.fields if f.name != "_corrupt_record"])
-    return S.type_names(spark, fields)
+    records = S.records(responses(spark, data_dir))
+    return S.type_names(spark, implied_schema(records))
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +147,7 @@ def _inferred_landing(spark, data_dir, name):
     run = new_run_folder(spark, name)
     staging = f"{run}/staging"
     S.stage_records(spark, responses(spark, data_dir), staging)
-    rows, _ = S.inferred_records(spark, staging)
+    rows = S.inferred_records(spark, staging)
     return run, rows
 
 

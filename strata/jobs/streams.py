@@ -62,7 +62,7 @@ def stream_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "stream_to_bronze")
     path, start = _bronze_query(spark, data_dir, run)
     replay.replay(
-        messages(spark, data_dir), f"{run}/landing/messages", V.ARRIVAL_TIME, lambda: run_with_restart(start)
+        messages(spark, data_dir), f"{run}/landing/messages", V.ARRIVAL_TIME, lambda: run_with_restart(start), windows=4
     )
     return spark.read.schema(_bronze_schema(spark, data_dir)).parquet(path)
 

@@ -91,5 +91,5 @@ def api_to_bronze(
     fetched.write.mode("overwrite").parquet(f"{staging}/pages")
     pages = feed.responses_of_pages(spark.read.parquet(f"{staging}/pages"))
     feed.stage_records(spark, pages, staging)
-    rows, _ = feed.inferred_records(spark, staging)
+    rows = feed.inferred_records(spark, staging)
     return layers.land_bronze(rows.drop("response_id", "position", "event_ms"), lake_root, entity, time_col, run_time, mode)

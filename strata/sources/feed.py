@@ -13,9 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.functions import json as J
+from strata.sources.json_types import column_names, implied_schema, storable
 
 VERDICTS = ("http_error", "no_body", "unparseable", "not_array", "empty", "ok")
 
@@ -83,9 +84,16 @@ def typed_records(
     dropped and the other fields of the record are kept.
     """
     v = F.col("value")
-    cols = [F.col(c) for c in keep]
-    cols += [J.typed(J.field(v, f.name), f.dataType).alias(f.name) for f in schema.fields]
-    return values.select(*cols)
+    # Text comes from the record itself, as a variant would turn 2.0 into 2 and sort nested keys.
+    texts = StructType([f for f in schema.fields if isinstance(f.dataType, StringType)])
+    cols = [F.when(v.isNotNull(), F.from_json("record", texts)).alias("_texts"), *[F.col(c) for c in keep]]
+    cols += [
+        J.typed(J.field(v, f.name), f.dataType).alias(f.name)
+        for f in schema.fields
+        if not isinstance(f.dataType, StringType)
+    ]
+    typed = [F.col(f"_texts.{f.name}" if f.name in texts.names else f.name).alias(f.name) for f in schema.fields]
+    return values.select(*cols).select(*keep, *typed)
 
 
 def field_census(values: DataFrame, declared: Sequence[str]) -> DataFrame:
@@ -102,8 +110,7 @@ def stage_records(spark: SparkSession, responses: DataFrame, path: str) -> DataF
     """Write the records once, with their event time in ms when it is a JSON number.
 
     Every later step of a run reads this copy, so a response is fetched and
-    parsed only once however many actions follow. A JSON Lines copy of the
-    records sits beside it for schema inference.
+    parsed only once however many actions follow.
     """
     vals = record_values(responses).select(
         "response_id",
@@ -112,28 +119,20 @@ def stage_records(spark: SparkSession, responses: DataFrame, path: str) -> DataF
         J.epoch_ms_number(J.field(F.col("value"), "timestamp")).alias("event_ms"),
     )
     vals.write.mode("overwrite").parquet(f"{path}/records")
-    # Line breaks stand only between the parts of a record; inside strings they are escaped.
-    one_line = F.translate("record", "\r\n", "  ").alias("record")
-    spark.read.parquet(f"{path}/records").select(one_line).write.mode("overwrite").text(
-        f"{path}/records_jsonl"
-    )
     return spark.read.parquet(f"{path}/records")
 
 
-def inferred_schema(spark: SparkSession, staged_path: str) -> StructType:
-    """The schema a JSON reader infers from the staged records (a distributed pass)."""
-    return spark.read.json(f"{staged_path}/records_jsonl").schema
-
-
-def inferred_records(spark: SparkSession, staged_path: str) -> tuple[DataFrame, StructType]:
-    """Staged records parsed with their inferred schema, one row per record."""
-    schema = inferred_schema(spark, staged_path)
-    schema = StructType([f for f in schema.fields if f.name != "_corrupt_record"])
+def inferred_records(spark: SparkSession, staged_path: str) -> DataFrame:
+    """Staged records with a column for every key, typed as the records imply, one row per record."""
     staged = spark.read.parquet(f"{staged_path}/records")
-    parsed = staged.select(
-        "response_id", "position", "event_ms", F.from_json("record", schema).alias("r")
+    found = implied_schema(staged)
+    stored = StructType([StructField(f.name, storable(f.dataType)) for f in found])
+    columns = StructType([StructField(n, f.dataType) for n, f in zip(column_names(found.names), stored)])
+    # The cast goes by position: keys that differ only in case become separate columns.
+    parsed = F.from_json("record", stored).cast(columns)
+    return staged.select("response_id", "position", "event_ms", parsed.alias("r")).select(
+        "response_id", "position", "event_ms", "r.*"
     )
-    return parsed.select("response_id", "position", "event_ms", "r.*"), schema
 
 
 def type_names(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -151,3 +151,50 @@ def test_full_run_ranks_speeds_as_numbers(spark, mid_dir):
         want |= {(vin, hour, speed) for vin, speed in ranked[:10]}
     got = {(r.vin, r.hour, r.max_velocity) for r in stored["gold/car_fastest_vehicles_gold"].table.collect()}
     assert got == want
+
+
+# Made-up records with what JSON allows and tables do not expect.
+ODD_BODY = """[{"vin": 2.0, "VIN": "x", "timestamp": 1709510400000, "extra": {}, "serial": 12345678901234567890},
+ {"vin": {"b": 1, "a": 2.0},
+  "velocity": 7, "extra": {}},
+ {"vin": "twice", "vin": "named", "model": "m"}]"""
+
+
+@pytest.fixture()
+def odd_responses(spark):
+    rows = [(1, 200, ODD_BODY), (2, 200, '[{"velocity": NaN}]')]
+    return spark.createDataFrame(rows, "response_id bigint, status_code int, body string")
+
+
+def test_odd_records_keep_their_text_and_types(spark, odd_responses):
+    from strata import vehicles as V
+    from strata.sources import feed as S
+    from strata.sources.json_types import implied_schema
+
+    typed = S.typed_records(S.record_values(odd_responses), V.MESSAGE_SCHEMA).orderBy("position").collect()
+    assert [(r.vin, r.velocity) for r in typed] == [("2.0", None), ('{"b":1,"a":2.0}', 7), (None, None)]
+    found = {f.name: f.dataType.simpleString() for f in implied_schema(S.records(odd_responses))}
+    assert found == {
+        "vin": "string", "VIN": "string", "timestamp": "bigint", "extra": "struct<>",
+        "serial": "bigint", "velocity": "bigint", "model": "string",
+    }
+
+
+def test_odd_records_land(spark, odd_responses, tmp_path):
+    from strata.sources import feed as S
+
+    S.stage_records(spark, odd_responses, str(tmp_path))
+    S.inferred_records(spark, str(tmp_path)).write.parquet(str(tmp_path / "bronze"))
+    rows = spark.read.parquet(str(tmp_path / "bronze")).orderBy("position").collect()
+    assert [(r.vin, r.VIN_2, r.extra) for r in rows][:2] == [("2.0", "x", "{}"), ('{"b":1,"a":2.0}', None, "{}")]
+    assert len(rows) == 3
+
+
+def test_feed_to_bronze_holds_every_record(spark, mid_dir):
+    df = FJ.feed_to_bronze(spark, mid_dir)
+    got = Counter((r.model, r.wipersState, r.date is None) for r in df.select("model", "wipersState", "date").collect())
+    want = Counter()
+    for _, _, e in brute.records(mid_dir):
+        t = e.get("timestamp")
+        want[(e.get("model"), brute.typed(e.get("wipersState"), "string"), isinstance(t, str) or t is None)] += 1
+    assert got == want
