@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import vehicles as V
+from strata.functions.codes import DIGITS_ONLY, GEAR_LABELS
 from strata.jobs.common import CSV_LINES, FEED, SNAPSHOT, messages, now
 from strata.jobs.csv import entity_tables, land_entities
+from strata.jobs.quality import SPEED_SENTINELS
 from strata.operators.integrity import regex_violations, with_detection_time
 from strata.plans import layers, vehicle
 from strata.plans.merge import STATE_COLUMNS, upsert_state_epoch
@@ -106,6 +108,55 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(layers.stored_schema(layers.with_hive_hour(silver))).parquet(path)
 
 
+def quarantine_rows(df: DataFrame) -> DataFrame:
+    """A copy of each message, as sent, for every quarantine rule that fires on it.
+
+    Rules: null_vin (silver drops the row), gear_defaulted (a label that silver turns
+    into 0 for want of a meaning), gear_overflow (digits beyond 32 bits) and
+    speed_sentinel (a speed that stands for no reading).
+    """
+    gear = F.col(V.GEAR)
+    digits = gear.rlike(DIGITS_ONLY)
+    rules = {
+        "null_vin": F.col(V.KEY).isNull(),
+        "gear_defaulted": ~F.coalesce(gear.isin(list(GEAR_LABELS)) | digits, F.lit(False)),
+        "gear_overflow": digits & gear.try_cast("int").isNull(),
+        "speed_sentinel": F.col(V.SPEED).isin(SPEED_SENTINELS),
+    }
+    fired = F.array_compact(F.array(*[F.when(fires, F.lit(rule)) for rule, fires in rules.items()]))
+    return df.select(F.explode(fired).alias("rule"), *df.columns)
+
+
+def stream_silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append what silver drops or defaults, and sentinel speeds, to a quarantine beside the streaming silver."""
+    run = new_run_folder(spark, "stream_silver_quarantine")
+    silver = layers.with_hive_hour(_silver_in_flight(spark, data_dir, run))
+    caught = quarantine_rows(_message_stream(spark, data_dir, run))
+    path = f"{run}/lake/silver/{V.ENTITY}_silver"
+    _replay_messages(
+        spark, data_dir, run,
+        streams.file_sink(silver, path, f"{run}/checkpoints/silver", layers.PARTITIONS).start,
+        streams.file_sink(caught, f"{path}_quarantine", f"{run}/checkpoints/quarantine", ["rule"]).start,
+    )
+    return spark.read.schema(caught.schema).parquet(f"{path}_quarantine").select(caught.columns)
+
+
+# The quarantine in DuckDB: one SELECT for each rule.
+STREAM_SILVER_QUARANTINE_SQL = """
+SELECT 'null_vin' AS rule, * FROM vehicle_messages WHERE vin IS NULL
+UNION ALL
+SELECT 'gear_defaulted', * FROM vehicle_messages
+WHERE gearPosition IS NULL OR (
+  gearPosition NOT IN ('P', 'PARK', 'R', 'REVERSE', 'N', 'NEUTRAL', 'D', 'DRIVE')
+  AND NOT regexp_full_match(gearPosition, '[0-9]+'))
+UNION ALL
+SELECT 'gear_overflow', * FROM vehicle_messages
+WHERE regexp_full_match(gearPosition, '[0-9]+') AND TRY_CAST(gearPosition AS INTEGER) IS NULL
+UNION ALL
+SELECT 'speed_sentinel', * FROM vehicle_messages WHERE velocity IN (-1, 65535)
+"""
+
+
 def _silver_in_flight(spark, data_dir, run):
     """Silver rows of the message stream, stamped and cleaned inside each micro-batch.
 

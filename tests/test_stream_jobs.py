@@ -32,6 +32,10 @@ def test_stream_to_silver(spark, small_dir):
     assert_same_rows(df, small_dir, L.SILVER_SQL, cols)
 
 
+def test_stream_silver_quarantine(spark, odd_dir):
+    assert_same_rows(SJ.stream_silver_quarantine(spark, odd_dir), odd_dir, SJ.STREAM_SILVER_QUARANTINE_SQL)
+
+
 def test_stream_last_state(spark, odd_dir):
     assert_same_rows(SJ.stream_last_state(spark, odd_dir), odd_dir, M.LAST_STATE_SQL)
 
