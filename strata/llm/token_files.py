@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -11,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.id_coder import read_segment, write_segment
+from strata.llm.id_coder import BLOCK, LANES, read_segment, write_segment
 from strata.llm.places import LAST_ID, named
 from strata.llm.staging import shuffle_partitions
 from strata.llm.text import slices
+from strata.llm.word_encoder import WordEncoder
 
-SEGMENT_BYTES = 8 << 20  # of text, in one segment
+ENCODED_BYTES = 32 << 20  # of text, encoded at a time
+SEGMENT_IDS = BLOCK * LANES  # about as many ids in a segment
 SEGMENTS = "shard int, segment int, n_ids long, docs binary, data binary"
 DOCUMENTS = "shard int, segment int, doc long, before long, n_tokens long, ids_crc32 long"
 
@@ -33,23 +34,26 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores
-        from tokenizers import Tokenizer
-
-        tokenizer, segment = Tokenizer.from_file(tokenizer_file), 0
+        encoder, segment = WordEncoder(tokenizer_file), 0
         for batch in batches:
-            for piece in slices(batch, most=SEGMENT_BYTES):
-                ids, lengths = [], []
-                for part in slices(piece):
-                    texts = [t or "" for t in part.column("text").to_pylist()]
-                    for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                        ids.append(np.array([*one.ids, end_id], np.uint32))
-                        lengths.append(len(ids[-1]))
-                data = write_segment(np.concatenate(ids), np.array(lengths))
-                names = piece.column("doc").to_numpy().astype("<i8").tobytes()
-                columns = [piece.column("shard")[:1], pa.array([segment], pa.int32()), pa.array([sum(lengths)]), pa.array([names]), pa.array([data])]
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "segment", "n_ids", "docs", "data"])
-                segment += 1
+            for part in slices(batch, most=ENCODED_BYTES):
+                ids, lengths = encoder.encode(part.column("text"))
+                ends = np.cumsum(lengths)
+                ids, lengths = np.insert(ids, ends, end_id), lengths + 1
+                # Segments of whole documents, each as long as its documents' ids allow.
+                group = (np.cumsum(lengths) - 1) // SEGMENT_IDS
+                cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+                first = np.r_[0, np.cumsum(lengths)]
+                docs = part.column("doc").to_numpy().astype("<i8")
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    data = write_segment(ids[first[a] : first[b]], lengths[a:b])
+                    columns = [[segment], [int(first[b] - first[a])], [docs[a:b].tobytes()], [data]]
+                    types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("shard")[:1], *map(pa.array, columns, types)],
+                        ["shard", "segment", "n_ids", "docs", "data"],
+                    )
+                    segment += 1
 
     texts = named(docs, id_column, text_column)
     ordered = texts.repartitionByRange(shuffle_partitions(docs.sparkSession), "doc", "tag").sortWithinPartitions("doc", "tag")

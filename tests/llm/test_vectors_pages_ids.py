@@ -6,12 +6,14 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm.embedding_dedup import link_vectors
 from strata.llm.html_extract import BELIEFS, extract_text, main_text
 from strata.llm.id_coder import read_segment, write_segment
 from strata.llm.token_files import read_token_files, write_token_files
+from strata.llm.word_encoder import WordEncoder
 
 
 def test_links_match_all_pairs(spark):
@@ -55,10 +57,28 @@ def test_segments_round_trip_and_damage():
         data = write_segment(ids, lengths)
         back, same = read_segment(data)
         assert (back == ids).all() and (same == lengths).all()
+    for ids in (np.zeros(9000, np.int64), np.arange(9000) % 7, np.repeat(np.arange(120_000), 2)):
+        data = write_segment(ids, np.array([len(ids)]))
+        assert (read_segment(data)[0] == ids).all()
+    assert len(write_segment(np.arange(9000) % 7, np.array([9000]))) < 900  # learned, not only counted
+    data = write_segment(rng.geometric(0.01, 9000), np.array([9000]))
     with pytest.raises(ValueError):
         read_segment(data[:-2000] + bytes(2000))
 
 
+def test_pieces_encode_like_whole_texts():
+    """Random strings of everything at which a tokenizer may cut."""
+    parts = [" ", "  ", "\n", "\t", "\u3000", "\x1c", "\x85", "\u200b", "\r\n", "a", "b", "word", " the", "7", "!", ".", ",", ":"]
+    parts += ["'s", '"', "é", "漢", "😀", "<|endoftext|>"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 40, 5000)] + [None, "", "x" * 9000]
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids, lengths = encoder.encode(pa.array(texts))
+    whole = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert encoder.by_piece and lengths.tolist() == [len(one) for one in whole]
+    assert ids.tolist() == [i for one in whole for i in one]
+
+
 def test_token_files(spark, tmp_path):
     from tokenizers import Tokenizer
 
