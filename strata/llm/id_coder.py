@@ -29,6 +29,8 @@ SLOTS = 1 << 10  # memories per block and order
 SHARE_BITS = 20  # shares of order 0 add up to 1 << SHARE_BITS
 MIX_BITS = 10  # and the weights of the orders to 1 << MIX_BITS
 RATE = 5  # trust moves by 1/32 of its error
+# A miss halves a long run and otherwise puts the new id in; a hit lengthens the run.
+NEXT_RUN = np.array([run >> 1 if run > 3 else 1 for run in range(16)] + [min(run + 1, 15) for run in range(16)], np.uint32)
 U64 = np.uint64
 WORD = 0xFFFFFFFF
 
@@ -87,13 +89,20 @@ class Mixer:
         self.two, self.one = two.astype(U64), one.astype(U64)
         self.rest = (1 << MIX_BITS) - self.two - self.one
 
+    def place(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray, shares: Shares) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the ids' parts of the code space; ``two`` and ``one`` tell which order guessed right."""
+        start, share = shares.start[ids] * self.rest, shares.share[ids] * self.rest
+        hits = np.flatnonzero(two | one)
+        by_two, after = two[hits], self.rest[hits]
+        start[hits] = (after + by_two * self.one[hits]) << SHARE_BITS
+        share[hits] = np.where(by_two, self.two[hits], self.one[hits]) << SHARE_BITS
+        return start, share
+
     def learn(self, ids: np.ndarray) -> None:
         hit = self.guess == ids
         self.trust[self.trust_at] = self.trusted + ((hit * np.int32(64064) + np.int32(64) - self.trusted) >> RATE)
-        # A hit lengthens the run, a miss halves a long one and otherwise puts the new id in.
         stay = hit | (self.run > 3)
-        run = np.where(hit, np.minimum(self.run + 1, 15), np.where(stay, self.run >> 1, 1))
-        self.memory[self.at] = (np.where(stay, self.guess, ids.astype(np.uint32)) << 4) | run
+        self.memory[self.at] = (np.where(stay, self.guess, ids.astype(np.uint32)) << 4) | NEXT_RUN[self.run + hit * np.uint32(16)]
         self.context[1] = (ids + 1) * 0x9E3779B1
         self.context[0] = self.context[1] + self.last * 0x85EBCA6B
         self.last = ids + 1
@@ -107,10 +116,7 @@ def encode_blocks(ids: np.ndarray, shares: Shares) -> list[bytes]:
     for column in np.ascontiguousarray(ids.T):
         mixer.predict()
         two, one = mixer.guess == column
-        start = np.where(one, mixer.rest << SHARE_BITS, shares.start[column] * mixer.rest)
-        start = np.where(two, (mixer.rest + mixer.one) << SHARE_BITS, start)
-        share = np.where(one, mixer.one << SHARE_BITS, shares.share[column] * mixer.rest)
-        share = np.where(two, mixer.two << SHARE_BITS, share)
+        start, share = mixer.place(column, two, one, shares)
         unit = size >> SHARE_BITS + MIX_BITS
         low += unit * start
         size = unit * share
@@ -149,10 +155,7 @@ def decode_blocks(coded: list[np.ndarray], width: int, shares: Shares) -> np.nda
         two, one = upper >= mixer.rest + mixer.one, upper >= mixer.rest
         column = place[np.where(one, 0, at // mixer.rest).view(np.int64)]
         column = np.where(two, mixer.guess[0], np.where(one, mixer.guess[1], column)).astype(np.int64)
-        start = np.where(one, mixer.rest << SHARE_BITS, shares.start[column] * mixer.rest)
-        start = np.where(two, (mixer.rest + mixer.one) << SHARE_BITS, start)
-        share = np.where(one, mixer.one << SHARE_BITS, shares.share[column] * mixer.rest)
-        share = np.where(two, mixer.two << SHARE_BITS, share)
+        start, share = mixer.place(column, two, one, shares)
         low += unit * start
         ahead -= unit * start
         size = unit * share

@@ -14,7 +14,7 @@ from strata.llm.id_coder import BLOCK, LANES, read_segment, write_segment
 from strata.llm.places import LAST_ID, named
 from strata.llm.staging import shuffle_partitions
 from strata.llm.text import slices
-from strata.llm.word_encoder import WordEncoder
+from strata.llm.word_encoder import word_encoder
 
 ENCODED_BYTES = 32 << 20  # of text, encoded at a time
 SEGMENT_IDS = BLOCK * LANES  # about as many ids in a segment
@@ -34,7 +34,7 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, segment = WordEncoder(tokenizer_file), 0
+        encoder, segment = word_encoder(tokenizer_file), 0
         for batch in batches:
             for part in slices(batch, most=ENCODED_BYTES):
                 ids, lengths = encoder.encode(part.column("text"))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strata.llm.text import ranges, text_bytes
 
@@ -25,6 +27,8 @@ MARKS = ".,:;!?\n"
 MARK = np.zeros(256, bool)
 MARK[list(MARKS.encode())] = True
 JOINED_BYTES = 1 << 16  # pieces are handed to the tokenizer in texts of about this size
+KNOWN_PIECES = 1 << 20  # remembered from one column of texts to the next
+KNOWN_BYTES = 1 << 25
 
 
 def cuts_at_spaces(definition: dict) -> bool:
@@ -54,6 +58,7 @@ class WordEncoder:
         words = self.tokenizer.get_vocab(with_added_tokens=True)
         self.width = np.zeros(max(words.values(), default=0) + 1, np.int64)
         self.width[list(words.values())] = [len(word) for word in words]
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has; null is empty."""
@@ -68,12 +73,29 @@ class WordEncoder:
         cuts = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, lengths = self._encode_pieces(pieces.dictionary)
-        which = pieces.indices.to_numpy()
-        n = lengths[which]
+        which = self._look_up(pieces.dictionary)[pieces.indices.to_numpy()]
+        n = self.lengths[which]
         total = np.r_[0, np.cumsum(n)]
         ends = total[np.searchsorted(cuts, offsets)]
-        return ids[ranges((np.cumsum(lengths) - lengths)[which], n)], np.diff(ends)
+        return self.ids[ranges((np.cumsum(self.lengths) - self.lengths)[which], n)], np.diff(ends)
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_binary())
+        self.ids, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of the different ``pieces`` stands among the known ones; new ones are encoded and added."""
+        if len(self.known) > KNOWN_PIECES or self.known.nbytes > KNOWN_BYTES:
+            self._forget()
+        place = pc.fill_null(pc.index_in(pieces, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = place < 0
+        place[new] = len(self.known) + np.arange(new.sum())
+        if new.any():
+            added = pieces.filter(pa.array(new))
+            ids, lengths = self._encode_pieces(added)
+            self.known = pa.concat_arrays([self.known, added])
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        return place
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [np.array(one.ids, np.int64) for one in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -91,3 +113,9 @@ class WordEncoder:
         ids, _ = self._encode_each([raw[a:b].decode() for a, b in zip(joined[:-1].tolist(), joined[1:].tolist())])
         read = np.cumsum(self.width[ids])
         return ids, np.diff(np.r_[0, np.searchsorted(read, ends, side="right")])
+
+
+@lru_cache(maxsize=1)
+def word_encoder(file: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks find with its known pieces."""
+    return WordEncoder(file)

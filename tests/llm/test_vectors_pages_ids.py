@@ -77,6 +77,9 @@ def test_pieces_encode_like_whole_texts():
     whole = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert encoder.by_piece and lengths.tolist() == [len(one) for one in whole]
     assert ids.tolist() == [i for one in whole for i in one]
+    again, _ = encoder.encode(pa.array(["new pieces, then known ones", *texts[::-1]]))
+    first = encoder.tokenizer.encode("new pieces, then known ones", add_special_tokens=False).ids
+    assert again.tolist() == first + [i for one in whole[::-1] for i in one]
 
 
 def test_token_files(spark, tmp_path):
