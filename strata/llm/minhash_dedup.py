@@ -5,6 +5,8 @@ branch the texts: at every level, a text follows the shingle of its set with the
 smallest hash, so similar sets take the same path with a chance equal to their
 similarity. A node with few texts is compared exhaustively; a larger one
 branches on, and one that stays large to the end is compared block by block.
+Each level can part two near copies, so texts in large nodes get more trees, as
+many as the wanted recall needs for pairs that branch to the end.
 Comparisons use the minwise hashes; what they propose is confirmed on the full
 sets. Only links that join texts not yet joined are proposed, so a group of
 copies costs a few links per text, not all its pairs.
@@ -12,6 +14,7 @@ copies costs a few links per text, not all its pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,18 +25,36 @@ from pyspark.sql import functions as F
 from strata.llm.columns import carried
 from strata.llm.components import connected_components, spanning_forest
 from strata.llm.groups import pair_blocks, sorted_groups
-from strata.llm.places import LAST_ID, named
+from strata.llm.places import LAST_ID, equal_groups, named
 from strata.llm.staging import Staging, shuffle_partitions
 from strata.llm.text import U64, hash_ranges, lower_ascii, mix, owner, slices, text_bytes, word_hashes, word_ranges
 
-TREES, DEPTH = 8, 6
-HASHES = 128  # the first TREES * DEPTH also choose the paths
+RECALL = 0.999  # of pairs that are just similar enough, in nodes of any size
+TREES, DEPTH = 8, 6  # fewest trees, most levels
+HASHES = 128  # at least; the first ones also choose the paths
 LEAF = 128  # texts compared exhaustively
+COLUMNS = 16384  # shingles counted in one step
 DOUBT = 4.0  # standard errors by which minwise hashes may underrate a pair
 SIGNED = "doc long, tag int, n long, key long, tokens binary"
 
-_random = np.random.default_rng(0xC0FFEE)
-MULTIPLIERS = _random.integers(1, 2**63, HASHES, dtype=U64) * U64(2) + U64(1)
+
+def tree_plan(least: float) -> tuple[int, int, int]:
+    """Trees for every text, trees for texts in large nodes, and levels, for pairs of similarity ``least``.
+
+    A pair is lost if its paths part in every tree. Where nodes are small that
+    takes one level, otherwise all of them. A text gets only the first trees if
+    all its nodes there are small, which costs a pair no more than parting at
+    the first level of each. That may take a tenth of the allowed loss.
+    """
+    least, loss = min(max(least, 0.01), 0.99), 1 - RECALL
+    depth = max(1, min(DEPTH, int(math.log(0.25) / math.log(least))))
+    first = max(TREES, math.ceil(math.log(loss / 20) / math.log(1 - least)))
+    return first, max(first, math.ceil(math.log(0.9 * loss) / math.log(1 - least**depth))), depth
+
+
+def multipliers(count: int) -> np.ndarray:
+    """Odd numbers that make one hash function each."""
+    return np.random.default_rng(0xC0FFEE).integers(1, 2**63, count, dtype=U64) * U64(2) + U64(1)
 
 
 def shingle_sets(piece: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +77,9 @@ def shingle_sets(piece: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndar
     return hashes[new], np.searchsorted(row[new], np.arange(len(n) + 1))
 
 
-def sign_texts(texts: DataFrame, width: int) -> DataFrame:
-    """Of each text the size of its set, a key that equal sets share, and its minwise hashes."""
+def sign_texts(texts: DataFrame, width: int, count: int) -> DataFrame:
+    """Of each text the size of its set, a key that equal sets share, and ``count`` minwise hashes."""
+    factors = multipliers(count)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,14 +87,14 @@ def sign_texts(texts: DataFrame, width: int) -> DataFrame:
                 hashes, first = shingle_sets(piece, width)
                 n = np.diff(first)
                 filled = np.flatnonzero(n)
-                tokens = np.zeros((len(n), HASHES), "<u4")
+                tokens = np.zeros((len(n), count), "<u4")
                 key = np.zeros(len(n), U64)
                 if len(filled):
                     heads = first[:-1][filled]
-                    for k, m in enumerate(MULTIPLIERS):
+                    for k, m in enumerate(factors):
                         tokens[filled, k] = np.minimum.reduceat(((hashes ^ (m >> U64(7))) * m) >> U64(32), heads)
                     key[filled] = mix(np.add.reduceat(mix(hashes), heads) + n[filled].astype(U64))
-                offsets = np.arange(len(n) + 1, dtype=np.int32) * (4 * HASHES)
+                offsets = np.arange(len(n) + 1, dtype=np.int32) * (4 * count)
                 packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc"), piece.column("tag"), pa.array(n), pa.array(key.view(np.int64)), packed],
@@ -82,28 +104,34 @@ def sign_texts(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(sign, SIGNED)
 
 
-def branch(sets: DataFrame, staging: Staging) -> DataFrame:
+def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
     """Nodes of all trees with their members: node, key, tokens and into how many blocks to split it."""
+    first, trees, depth = tree_plan(least)
 
     def token(level: int, tree) -> F.Column:
-        return F.substring("tokens", (tree * DEPTH + level) * 4 + 1, F.lit(4))
+        return F.substring("tokens", (tree * depth + level) * 4 + 1, F.lit(4))
 
     def sized(rows: DataFrame, name: str) -> DataFrame:
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         return staging.keep(rows.join(sizes, "node"), name)
 
-    trees = sets.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
-    node = F.xxhash64("tree", token(0, F.col("tree")))
-    current = sized(trees.select("key", "tree", node.alias("node")), "level_0")
-    done = current.where(F.col("size") <= LEAF)
-    for level in range(1, DEPTH):
+    def planted(texts: DataFrame, numbers: range, name: str) -> DataFrame:
+        rows = texts.withColumn("tree", F.explode(F.array(*map(F.lit, numbers))))
+        return sized(rows.select("key", "tree", F.xxhash64("tree", token(0, F.col("tree"))).alias("node")), name)
+
+    current = planted(sets, range(first), "level_0")
+    crowded = current.where(F.col("size") > LEAF).select("key").distinct()
+    if depth > 1 and trees > first and not crowded.isEmpty():
+        current = current.unionByName(planted(sets.join(crowded, "key"), range(first, trees), "level_0_crowded"))
+    done = current if depth == 1 else current.where(F.col("size") <= LEAF)
+    for level in range(1, depth):
         large = current.where(F.col("size") > LEAF)
         if large.isEmpty():
             break
         deeper = large.join(sets.select("key", "tokens"), "key")
         node = F.xxhash64("node", token(level, F.col("tree")))
         current = sized(deeper.select("key", "tree", node.alias("node")), f"level_{level}")
-        done = done.unionByName(current if level == DEPTH - 1 else current.where(F.col("size") <= LEAF))
+        done = done.unionByName(current if level == depth - 1 else current.where(F.col("size") <= LEAF))
     blocks = F.ceil(F.col("size") / LEAF)
     return done.select("key", "node", blocks.alias("blocks")).join(sets.select("key", "tokens"), "key")
 
@@ -111,13 +139,14 @@ def branch(sets: DataFrame, staging: Staging) -> DataFrame:
 def _candidates(group: pa.Table, least: float) -> tuple[np.ndarray, ...]:
     """Member pairs (i, j) of a node's two blocks whose minwise hashes allow for the similarity, and their ranks."""
     keys, block = (group[c].to_numpy() for c in ("key", "block"))
-    tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), "<u4").reshape(len(keys), HASHES)
+    tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), "<u4").reshape(len(keys), -1)
+    hashes = tokens.shape[1]
     low, high = group["low"][0].as_py(), group["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     same = np.zeros((len(left), len(right)), np.int16)
-    for k in range(HASHES):
+    for k in range(hashes):
         same += tokens[left, k][:, None] == tokens[right, k]
-    i, j = np.nonzero(same >= HASHES * (least - DOUBT * (least * (1 - least) / HASHES) ** 0.5))
+    i, j = np.nonzero(same >= hashes * (least - DOUBT * (least * (1 - least) / hashes) ** 0.5))
     alike, i, j = same[i, j], left[i], right[j]
     if low == high:
         i, j, alike = i[i < j], j[i < j], alike[i < j]
@@ -150,6 +179,20 @@ def propose(nodes: DataFrame, least: float) -> DataFrame:
     return _in_nodes(nodes, compare)
 
 
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share, as a matrix."""
+    values, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order, heads = equal_groups(values)
+    member, column = member[order], np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(order)]))
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, len(heads), COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        has = np.zeros((len(sets), min(COLUMNS, len(heads) - start)), np.float32)
+        has[member[a:b], column[a:b] - start] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
 def link_apart(nodes: DataFrame, percent: int) -> DataFrame:
     """Links between members of a node that have different components, found on their full sets.
 
@@ -164,18 +207,18 @@ def link_apart(nodes: DataFrame, percent: int) -> DataFrame:
                 continue
             i, j = _candidates(group, percent / 100)
             apart = label[i] != label[j]
-            i, j, found = i[apart], j[apart], []
-            sets = {k: group["shingles"][int(k)].values.to_numpy() for k in np.unique(np.r_[i, j])}
-            label = label.copy()
-            for k, (x, y) in enumerate(zip(i, j)):
-                if label[x] != label[y]:
-                    both = np.sort(np.concatenate([sets[x], sets[y]]), kind="stable")
-                    shared = int((both[1:] == both[:-1]).sum())
-                    if 100 * shared >= percent * (len(both) - shared):
-                        label[label == label[y]] = label[x]
-                        found.append(k)
-            if found:
-                yield _links(keys, i[found], j[found])
+            i, j = i[apart], j[apart]
+            if not len(i):
+                continue
+            members, place = np.unique(np.r_[i, j], return_inverse=True)
+            sets = [group["shingles"][int(k)].values.to_numpy() for k in members]
+            size, (x, y) = np.array([len(s) for s in sets]), place.reshape(2, -1)
+            shared = shared_shingles(sets)[x, y]
+            alike = 100 * shared >= percent * (size[x] + size[y] - shared)
+            i, j = i[alike], j[alike]
+            if len(i):
+                chosen = spanning_forest(len(keys), i, j, np.arange(len(i)), np.unique(label, return_inverse=True)[1])
+                yield _links(keys, i[chosen], j[chosen])
 
     return _in_nodes(nodes, compare)
 
@@ -218,11 +261,12 @@ def link_near_copies(
     a row as in ``places``. ``first`` is true for one (doc, tag) of each group.
     """
     staging, texts = Staging(docs.sparkSession, "minhash_dedup"), named(docs, id_column, text_column)
-    signed = staging.keep(sign_texts(texts, width), "signed")
+    _, trees, depth = tree_plan(percent / 100)
+    signed = staging.keep(sign_texts(texts, width, max(HASHES, trees * depth)), "signed")
     one = F.min(F.struct("doc", "tag")).alias("one")
     classes = signed.where("n > 0").groupBy("key").agg(one, F.first("tokens").alias("tokens"))
     classes = staging.keep(classes.select("key", "one.*", "tokens"), "classes")
-    nodes = staging.keep(branch(classes.select("key", "tokens"), staging), "nodes")
+    nodes = staging.keep(branch(classes.select("key", "tokens"), percent / 100, staging), "nodes")
 
     first = staging.keep(propose(nodes, percent / 100), "pairs")
     # Whatever can be linked has a likely pair in its node, so these sets are all that is needed.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from strata.llm.minhash_dedup import near_copies
@@ -44,3 +45,23 @@ def test_odd_rows(spark):
         key=str,
     )
     assert near_copies(df.limit(0)).count() == 0
+
+
+def test_pairs_in_a_family_with_one_template(spark):
+    """Texts that share most words, in pairs that are just similar enough."""
+    percent, template, shared = 80, 510, 24
+    form, rows = [f"form{i}" for i in range(template)], []
+    for pair in range(300):
+        both = [f"pair{pair}_{i}" for i in range(shared)]
+        rows += [(2 * pair + k, " ".join(form + both + [f"own{pair}_{k}_{i}" for i in range(600 - template - shared)])) for k in (0, 1)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    number = {s: i for i, s in enumerate(sorted(set().union(*sets)))}
+    has = np.zeros((len(rows), len(number)), np.float32)
+    for i, s in enumerate(sets):
+        has[i, [number[x] for x in s]] = 1
+    common, size = has @ has.T, has.sum(axis=1)
+    alike = 100 * common >= percent * (size[:, None] + size - common)
+    assert (alike.sum(axis=1) == 2).all()
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_copies(df, percent).collect()}
+    assert got == {i: int(alike[i].argmax()) for i in range(len(rows))}
