@@ -6,7 +6,8 @@ stand twice in the corpus bound what needs indexing. Around them, texts are cut
 into stretches whose windows share an anchor; each partition indexes the
 distinct stretches of its anchors and streams them through the index. Plain
 copies have one stretch for each anchor; only where copies differ or passages
-begin and end are there several to tell apart.
+begin and end are there several to tell apart. Where an anchor is so frequent
+that these could fill a task, its windows are dealt out and compared one by one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.llm.anchors import repeated_anchors
@@ -27,6 +29,9 @@ from strata.llm.text import BASES, BYTE_VALUES, U64, _powers, _Powers, hash_rang
 
 ANCHOR = 20
 INDEX_BYTES = 1 << 20  # stretches indexed together, more if one anchor has more
+CROWD = 8192  # places of one anchor from which on its windows are dealt out singly
+SAMPLED = 128  # of these, places that a sample of the documents should hold
+BUCKETS = 1 << 20  # by which crowded anchors are told, so that their list stays small
 STRETCH = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("at", "<u4"), ("n", "<u2"), ("anchor", "<u4")])
 STRETCHES = "part int, finished boolean, stretches binary, data binary"
 KEPT = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -64,6 +69,25 @@ def _window_anchors(data: np.ndarray, offsets: np.ndarray, width: int):
     return windows, at[windows], hashes
 
 
+def crowded_anchors(texts: DataFrame, width: int) -> np.ndarray:
+    """Buckets of the anchors that have about ``CROWD`` places or more, counted in a sample of the documents.
+
+    Other anchors of these buckets count as crowded too, which costs time but changes no result.
+    """
+    share = max(1, CROWD // SAMPLED)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                _, at, hashes = _window_anchors(*text_bytes(piece.column("text")), width)
+                keys, n = np.unique(hashes[np.unique(at)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    some = texts.where(F.pmod(F.xxhash64("doc", "tag"), F.lit(share)) == 0).mapInArrow(count, "key long, n long")
+    often = some.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") * share >= CROWD)
+    return often.select(F.pmod("key", F.lit(BUCKETS)).alias("bucket")).distinct().toArrow()["bucket"].to_numpy()
+
+
 def find_repeated_bytes(texts: DataFrame, width: int, staging: Staging) -> DataFrame:
     """Windows of each document (doc, tag) that also start in one with a smaller id.
 
@@ -79,11 +103,12 @@ def find_repeated_bytes(texts: DataFrame, width: int, staging: Staging) -> DataF
         return row, at - offsets[row], hashes[at]
 
     hits = staging.keep(by_document(repeated_anchors(texts, anchors)), "hits")
+    crowded = crowded_anchors(texts, width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch):
-                yield from _stretches(piece, width, parts)
+                yield from _stretches(piece, width, parts, crowded)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
@@ -97,8 +122,21 @@ def find_repeated_bytes(texts: DataFrame, width: int, staging: Staging) -> DataF
     return repeated
 
 
-def _stretches(piece: pa.RecordBatch, width: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one repeated anchor, packed for the partition of that anchor."""
+def _has_earlier(doc: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which entries have the content of one with a smaller doc."""
+    order, heads = equal_groups(content)
+    later = np.zeros(len(doc), bool)
+    if len(order):
+        first = np.minimum.reduceat(doc[order], heads)
+        later[order] = doc[order] > np.repeat(first, np.diff(np.r_[heads, len(order)]))
+    return later
+
+
+def _stretches(piece: pa.RecordBatch, width: int, parts: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one repeated anchor, packed for the partition of that anchor.
+
+    Windows of crowded anchors are runs of their own and go where their content's hash sends them.
+    """
     data, offsets = text_bytes(piece.column("text"))
     windows, anchor, hashes = _window_anchors(data, offsets, width)
     row, hit = places_of(piece.column("at"))
@@ -115,11 +153,21 @@ def _stretches(piece: pa.RecordBatch, width: int, parts: int) -> Iterator[pa.Rec
     out["doc"], out["tag"] = (piece.column(c).to_numpy()[row] for c in ("doc", "tag"))
     out["at"], out["n"], out["anchor"] = start - offsets[row], n, key.astype(np.uint32)
     # Of equal stretches in this slice, those of later documents are repeats already.
-    order, heads = equal_groups(hash_ranges(BYTE_VALUES[data], start, start + n + width - 1, "byte"))
-    done = np.zeros(len(start), bool)
-    if len(order):
-        first = np.minimum.reduceat(out["doc"][order], heads)
-        done[order] = out["doc"][order] > np.repeat(first, np.diff(np.r_[heads, len(order)]))
+    values = BYTE_VALUES[data]
+    done = _has_earlier(out["doc"], hash_ranges(values, start, start + n + width - 1, "byte"))
+    dense = np.zeros(BUCKETS, bool)
+    dense[crowded] = True
+    split = ~done & dense[(key % U64(BUCKETS)).astype(np.int64)]
+    if split.any():
+        whole, split = np.flatnonzero(~split), np.flatnonzero(split)
+        step = np.r_[np.zeros(len(whole), np.int64), ranges(np.zeros(len(split), np.int64), n[split])]
+        chosen = np.r_[whole, np.repeat(split, n[split])]
+        out, start, key, done, n = out[chosen], start[chosen] + step, key[chosen], done[chosen], n[chosen]
+        single = slice(len(whole), None)
+        n[single], key[single] = 1, hash_ranges(values, start[single], start[single] + width, "byte")
+        done[single] = _has_earlier(out["doc"][single], key[single])
+        out["at"] += step.astype(np.uint32)
+        out["n"], out["anchor"] = n, key.astype(np.uint32)
     part = np.where(done, (out["doc"] ^ out["tag"]).astype(U64), key >> U64(33)) % U64(parts)
     order = np.lexsort((part, done))
     part, done, start, size, out = part[order], done[order], start[order], (n + width - 1)[order], out[order]

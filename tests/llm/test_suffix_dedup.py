@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from strata.llm import suffix_dedup
 from strata.llm.run_index import RunIndex
 from strata.llm.suffix_dedup import drop_repeated_bytes
 from tests.llm.corpus import SCHEMA, documents
@@ -35,6 +37,36 @@ def test_matches_direct_search(spark, width, seed):
     assert got == brute(rows, width)
 
 
+def test_crowded_anchors_match_direct_search(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWD", 4)
+    rows = documents(8)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = {r.row.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_bytes(df).collect()}
+    assert got == brute(rows, 50)
+
+
+def test_frequent_passage_is_spread_over_partitions(spark, monkeypatch):
+    """Before the passage every text differs, so its first anchor has as many stretches as there are texts."""
+    monkeypatch.setattr(suffix_dedup, "CROWD", 100)
+    random, passage = np.random.default_rng(3), "the same forty letters stand in each text"
+    texts = ["".join(map(chr, random.integers(97, 123, 40))) + passage for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc long, text string").selectExpr("doc", "hash(text) tag", "text")
+    crowded = suffix_dedup.crowded_anchors(df, 50)
+    piece = df.toArrow().combine_chunks().to_batches()[0]
+    data, offsets = suffix_dedup.text_bytes(piece.column("text"))
+    _, at, hashes = suffix_dedup._window_anchors(data, offsets, 50)
+    keys, n = np.unique(hashes[np.unique(at)], return_counts=True)
+    row = np.searchsorted(offsets, np.unique(at), "right") - 1
+    common = np.isin(hashes[np.unique(at)], keys[n > 1])
+    places = [(np.unique(at) - offsets[row])[common & (row == r)].astype("<u4").tobytes() for r in range(len(texts))]
+    piece = pa.RecordBatch.from_arrays([*piece.columns, pa.array(places, pa.binary())], ["doc", "tag", "text", "at"])
+    load = np.zeros(16)
+    for batch in suffix_dedup._stretches(piece, 50, 16, crowded):
+        for part, text in zip(batch["part"].to_pylist(), batch["data"].to_pylist()):
+            load[part] += len(text)
+    assert load.sum() > 50 * len(texts) and load.max() < 2 * load.mean()
+
+
 def test_index_gives_earliest_document():
     texts = [b"abracadabra" * 3, b"cadabraabra" * 2, b"zzzzzzzzzz", b"zzzzzabrac", b"ab"]
     docs = np.array([7, 3, 9, 4, 1])
