@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from strata.llm.embedding_dedup import link_vectors
 from strata.llm.html_extract import extract_text
+from strata.llm.language_id import predict_language
 from strata.llm.minhash_dedup import near_copies
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_batches
 from strata.llm.quality_rules import COUNTS, judge_quality
+from strata.llm.source_divergence import audit_sources
 from strata.llm.substring_dedup import drop_repeated_spans
 from strata.llm.suffix_dedup import drop_repeated_bytes
+from strata.llm.target_resampling import resample
 from strata.llm.token_files import read_token_files, write_token_files
 from strata.llm.url_filter import filter_urls
 from strata.sources.tables import read_table
@@ -92,3 +95,23 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(read_table(spark, data_dir, "pages"), carry=["page_id", "url"]).select("row.*", "text", "n_chars")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; ``held_out`` marks the others."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    found = predict_language(docs.withColumn("held_out", held_out), ~F.col("held_out"), carry=["doc_id", "held_out"])
+    return found.select("row.*", "lang_pred", "score", "sure")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources of each language by how much their word use differs, and the words that mark each source."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of all documents that most resembles the benchmark texts, drawn by importance weights."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = resample(docs, target, percent=25, carry=["doc_id"])
+    return found.select("row.*", "n_features", "weight", "score", "rank")
