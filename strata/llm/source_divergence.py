@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.staging import Staging
-from strata.llm.text import owner, text_bytes, word_ranges
+from strata.llm.text import owner, slices, text_bytes, word_ranges
 
 SCALE = 1_000_000_000  # a share of one
 EXTRA = 5  # occurrences added to every term
 SOURCES, TERMS = 64, 4096  # sources and terms in a block
-HELD_BYTES = 16 << 20  # text that a task counts at a time
+HELD_ROWS = 1 << 20  # counts that a task adds up before it hands them on
 # A-Z in lower case; everything in ASCII that is no letter is a space.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
 GROUP = ["lang", "source"]
@@ -33,15 +33,14 @@ COUNTED = "lang string, source string, term string, n long, docs long"
 CELL = "lang string, a string, b string, gap long, seen long, rest long, kept long"
 
 
-def count_terms(texts: pa.Table) -> pa.Table:
-    """Occurrences and documents of each (lang, source, term) in a table of texts."""
-    texts = texts.combine_chunks()
+def count_terms(texts: pa.RecordBatch) -> pa.Table:
+    """Occurrences and documents of each (lang, source, term) in a batch of texts."""
     data, offsets = text_bytes(texts["text"])
     data = LETTERS[data]
     starts, ends, first = word_ranges(data, offsets)
     letters, cuts = data[data != 0x20], np.r_[0, np.cumsum(ends - starts)]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(letters)]).dictionary_encode()
-    lang, source = (texts[c].combine_chunks().dictionary_encode() for c in GROUP)
+    lang, source = (texts[c].dictionary_encode() for c in GROUP)
     width = max(len(source.dictionary), 1)
     group = lang.indices.to_numpy().astype(np.int64) * width + source.indices.to_numpy()
     text, term, size = owner(first), words.indices.to_numpy().astype(np.int64), max(len(words.dictionary), 1)
@@ -56,31 +55,33 @@ def count_terms(texts: pa.Table) -> pa.Table:
         {
             "lang": lang.dictionary.take(pa.array(found // size // width)),
             "source": source.dictionary.take(pa.array(found // size % width)),
-            "term": words.dictionary.cast(pa.large_string()).take(pa.array(found % size)),
+            "term": words.dictionary.take(pa.array(found % size)).cast(pa.large_string()).cast(pa.string()),
             "n": totals,
             "docs": np.diff(np.r_[heads, len(key)]),
         }
     )
 
 
+def add_up(counts: list[pa.Table]) -> pa.Table:
+    """One row for each (lang, source, term) of several tables of counts."""
+    total = pa.concat_tables(counts).group_by([*GROUP, "term"], use_threads=False).aggregate([("n", "sum"), ("docs", "sum")])
+    return total.select([*GROUP, "term", "n_sum", "docs_sum"]).rename_columns([*GROUP, "term", "n", "docs"])
+
+
 def term_counts(texts: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs) from ``lang``, ``source`` and ``text``, combined within each task only."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, done = [], []
+        held: list[pa.Table] = []
         for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) > HELD_BYTES:
-                done.append(count_terms(pa.Table.from_batches(held)))
-                held = []
+            for piece in slices(batch):
+                held.append(count_terms(piece))
+                if sum(map(len, held)) > HELD_ROWS:
+                    held = [add_up(held)]
+                    if len(held[0]) > HELD_ROWS / 2:
+                        yield from held.pop().to_batches(max_chunksize=50_000)
         if held:
-            done.append(count_terms(pa.Table.from_batches(held)))
-        if done:
-            total = pa.concat_tables(done).group_by([*GROUP, "term"]).aggregate([("n", "sum"), ("docs", "sum")])
-            total = total.select([*GROUP, "term", "n_sum", "docs_sum"]).rename_columns([*GROUP, "term", "n", "docs"])
-            yield from total.cast(pa.schema([(c, pa.string()) for c in (*GROUP, "term")] + [("n", pa.int64()), ("docs", pa.int64())])).to_batches(
-                max_chunksize=100_000
-            )
+            yield from add_up(held).to_batches(max_chunksize=50_000)
 
     return texts.mapInArrow(count, COUNTED)
 
