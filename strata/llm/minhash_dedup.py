@@ -3,10 +3,13 @@
 Each text is the set of its distinct word shingles. Several independent trees
 branch the texts: at every level, a text follows the shingle of its set with the
 smallest hash, so similar sets take the same path with a chance equal to their
-similarity. A node with few texts is compared exhaustively; a larger one
-branches on, and one that stays large to the end is compared block by block.
-Each level can part two near copies, so texts in large nodes get more trees, as
-many as the wanted recall needs for pairs that branch to the end.
+similarity. A node with few texts is compared exhaustively. The texts of a crowded
+one are first compared with a single member, a hub, and what links gets a common
+label; then only texts of different labels are compared, so a large group of
+copies meets its few outsiders and not itself. A node with many texts that are
+still apart branches on, and one that keeps them to the end is compared block by
+block. Each level can part two near copies, so such texts get more trees, as many
+as the wanted recall needs for pairs that branch to the end.
 Comparisons use the minwise hashes; what they propose is confirmed on the full
 sets. Only links that join texts not yet joined are proposed, so a group of
 copies costs a few links per text, not all its pairs.
@@ -19,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.columns import carried
 from strata.llm.components import connected_components, spanning_forest
-from strata.llm.groups import pair_blocks, sorted_groups
+from strata.llm.groups import sorted_groups
 from strata.llm.places import LAST_ID, equal_groups, named
 from strata.llm.staging import Staging, shuffle_partitions
 from strata.llm.text import U64, hash_ranges, lower_ascii, mix, owner, slices, text_bytes, word_hashes, word_ranges
@@ -33,6 +36,7 @@ RECALL = 0.999  # of pairs that are just similar enough, in nodes of any size
 TREES, DEPTH = 8, 6  # fewest trees, most levels
 HASHES = 128  # at least; the first ones also choose the paths
 LEAF = 128  # texts compared exhaustively
+HUB_TREES = 3  # trees whose crowded nodes get a hub
 COLUMNS = 16384  # shingles counted in one step
 DOUBT = 4.0  # standard errors by which minwise hashes may underrate a pair
 SIGNED = "doc long, tag int, n long, key long, tokens binary"
@@ -104,41 +108,81 @@ def sign_texts(texts: DataFrame, width: int, count: int) -> DataFrame:
     return texts.mapInArrow(sign, SIGNED)
 
 
-def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
-    """Nodes of all trees with their members: node, key, tokens and into how many blocks to split it."""
-    first, trees, depth = tree_plan(least)
+def _node(level: int, depth: int) -> Column:
+    """The node that a text of ``tree`` enters at a level, by the text's hash for that level."""
+    token = F.substring("tokens", (F.col("tree") * depth + level) * 4 + 1, F.lit(4))
+    return F.xxhash64("node" if level else "tree", token)
+
+
+def _planted(texts: DataFrame, trees: range, depth: int) -> DataFrame:
+    """Every text with its first node in each of the trees."""
+    return texts.withColumn("tree", F.explode(F.array(*map(F.lit, trees)))).withColumn("node", _node(0, depth)).drop("tokens")
+
 
-    def token(level: int, tree) -> F.Column:
-        return F.substring("tokens", (tree * depth + level) * 4 + 1, F.lit(4))
+def hub_pairs(sets: DataFrame, depth: int) -> DataFrame:
+    """Pairs (a, b) of every text in a crowded node with one member of that node."""
+    rows = _planted(sets.select("key", "tokens"), range(HUB_TREES), depth)
+    hub = F.min(F.struct(F.xxhash64("key"), "key"))["key"]
+    crowded = rows.groupBy("node").agg(F.count("*").alias("size"), hub.alias("hub")).where(F.col("size") > LEAF)
+    pairs = rows.join(crowded, "node").where("key <> hub")
+    return pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
 
-    def sized(rows: DataFrame, name: str) -> DataFrame:
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        return staging.keep(rows.join(sizes, "node"), name)
 
-    def planted(texts: DataFrame, numbers: range, name: str) -> DataFrame:
-        rows = texts.withColumn("tree", F.explode(F.array(*map(F.lit, numbers))))
-        return sized(rows.select("key", "tree", F.xxhash64("tree", token(0, F.col("tree"))).alias("node")), name)
+def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
+    """Nodes of all trees whose members (key, tokens, label) differ in label: node, key, size, core and apart.
+
+    The most frequent label of a node is its core. ``apart`` counts all other
+    members, and ``core`` marks the rows that have that label.
+    """
+    first, trees, depth = tree_plan(least)
+
+    def mixed(rows: DataFrame, name: str) -> DataFrame:
+        labels = rows.groupBy("node", "label").agg(F.count("*").alias("n"))
+        nodes = labels.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("most"))
+        found = rows.join(nodes.where("size > most.n"), "node")
+        shape = {"core": F.col("label") == F.col("most.label"), "apart": F.col("size") - F.col("most.n")}
+        return staging.keep(found.withColumns(shape).drop("most"), name)
 
-    current = planted(sets, range(first), "level_0")
-    crowded = current.where(F.col("size") > LEAF).select("key").distinct()
+    current = mixed(_planted(sets, range(first), depth), "level_0")
+    crowded = current.where(F.col("apart") > LEAF).select("key").distinct()
     if depth > 1 and trees > first and not crowded.isEmpty():
-        current = current.unionByName(planted(sets.join(crowded, "key"), range(first, trees), "level_0_crowded"))
-    done = current if depth == 1 else current.where(F.col("size") <= LEAF)
+        current = current.unionByName(mixed(_planted(sets.join(crowded, "key"), range(first, trees), depth), "level_0_crowded"))
+    done = current if depth == 1 else current.where(F.col("apart") <= LEAF)
     for level in range(1, depth):
-        large = current.where(F.col("size") > LEAF)
+        large = current.where(F.col("apart") > LEAF)
         if large.isEmpty():
             break
-        deeper = large.join(sets.select("key", "tokens"), "key")
-        node = F.xxhash64("node", token(level, F.col("tree")))
-        current = sized(deeper.select("key", "tree", node.alias("node")), f"level_{level}")
-        done = done.unionByName(current if level == depth - 1 else current.where(F.col("size") <= LEAF))
-    blocks = F.ceil(F.col("size") / LEAF)
-    return done.select("key", "node", blocks.alias("blocks")).join(sets.select("key", "tokens"), "key")
+        deeper = large.select("key", "tree", "node", "label").join(sets.select("key", "tokens"), "key")
+        current = mixed(deeper.withColumn("node", _node(level, depth)).drop("tokens"), f"level_{level}")
+        done = done.unionByName(current if level == depth - 1 else current.where(F.col("apart") <= LEAF))
+    return done.select("key", "node", "size", "core", "apart").join(sets.select("key", "tokens"), "key")
+
+
+def deal_blocks(nodes: DataFrame) -> DataFrame:
+    """Split nodes into groups of two blocks, ``low`` and ``high``, so that all members meet but core and core.
+
+    A small node is one block. Otherwise the members apart from the core fill the
+    first blocks and go to every group of theirs; a core member goes to one group
+    for each block of those. Few outsiders so cost one copy of the core, however
+    large it is.
+    """
+    small = F.col("size") <= LEAF
+    apart = F.when(small, 1).otherwise(F.ceil(F.col("apart") / LEAF)).cast("long")
+    core = F.when(small, 0).otherwise(F.ceil((F.col("size") - F.col("apart")) / LEAF)).cast("long")
+    inner = F.col("core") & ~small
+    place = F.when(inner, apart + F.pmod(F.xxhash64("key", "node"), F.greatest(core, F.lit(1)))).otherwise(F.pmod(F.xxhash64("key", "node"), apart))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inner, apart - 1).otherwise(apart + core - 1))
+    return (
+        nodes.withColumns({"block": place, "other": F.explode(others)})
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .withColumn("group", F.xxhash64("node", "low", "high"))
+        .drop("other", "size", "core", "apart")
+    )
 
 
 def _candidates(group: pa.Table, least: float) -> tuple[np.ndarray, ...]:
-    """Member pairs (i, j) of a node's two blocks whose minwise hashes allow for the similarity, and their ranks."""
-    keys, block = (group[c].to_numpy() for c in ("key", "block"))
+    """Member pairs (i, j) of a node's two blocks with different labels whose minwise hashes allow for the similarity, best first."""
+    keys, block, label = (group[c].to_numpy() for c in ("key", "block", "component"))
     tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), "<u4").reshape(len(keys), -1)
     hashes = tokens.shape[1]
     low, high = group["low"][0].as_py(), group["high"][0].as_py()
@@ -150,6 +194,8 @@ def _candidates(group: pa.Table, least: float) -> tuple[np.ndarray, ...]:
     alike, i, j = same[i, j], left[i], right[j]
     if low == high:
         i, j, alike = i[i < j], j[i < j], alike[i < j]
+    apart = label[i] != label[j]
+    i, j, alike = i[apart], j[apart], alike[apart]
     order = np.lexsort((np.maximum(keys[i], keys[j]), np.minimum(keys[i], keys[j]), -alike))
     return i[order], j[order]
 
@@ -161,7 +207,7 @@ def _links(keys: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
 
 def _in_nodes(nodes: DataFrame, compare) -> DataFrame:
     parts = shuffle_partitions(nodes.sparkSession)
-    placed = pair_blocks(nodes, ["node"], "key")
+    placed = deal_blocks(nodes)
     return placed.repartition(parts, "group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -170,10 +216,10 @@ def propose(nodes: DataFrame, least: float) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "group"):
-            keys = group["key"].to_numpy()
+            keys, label = (group[c].to_numpy() for c in ("key", "component"))
             i, j = _candidates(group, least)
             if len(i):
-                chosen = spanning_forest(len(keys), i, j, np.arange(len(i)))
+                chosen = spanning_forest(len(keys), i, j, np.arange(len(i)), np.unique(label, return_inverse=True)[1])
                 yield _links(keys, i[chosen], j[chosen])
 
     return _in_nodes(nodes, compare)
@@ -206,8 +252,6 @@ def link_apart(nodes: DataFrame, percent: int) -> DataFrame:
             if (label == label[0]).all():
                 continue
             i, j = _candidates(group, percent / 100)
-            apart = label[i] != label[j]
-            i, j = i[apart], j[apart]
             if not len(i):
                 continue
             members, place = np.unique(np.r_[i, j], return_inverse=True)
@@ -266,18 +310,35 @@ def link_near_copies(
     one = F.min(F.struct("doc", "tag")).alias("one")
     classes = signed.where("n > 0").groupBy("key").agg(one, F.first("tokens").alias("tokens"))
     classes = staging.keep(classes.select("key", "one.*", "tokens"), "classes")
-    nodes = staging.keep(branch(classes.select("key", "tokens"), percent / 100, staging), "nodes")
 
-    first = staging.keep(propose(nodes, percent / 100), "pairs")
-    # Whatever can be linked has a likely pair in its node, so these sets are all that is needed.
-    wanted = first.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = staging.keep(full_sets(texts, classes.join(wanted, "key").select("key", "doc", "tag"), width), "sets")
-    links = staging.keep(confirm(first, sets, percent), "links")
+    def sets_of(pairs: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
+        """Full sets of the texts in pairs, added to those that are known."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        wanted = wanted if known is None else wanted.join(known, "key", "left_anti")
+        found = staging.keep(full_sets(texts, classes.join(wanted, "key").select("key", "doc", "tag"), width), name)
+        return found if known is None else known.unionByName(found)
+
+    def labelled(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        """Rows with the component of their key, which is the key itself if nothing links it."""
+        found = staging.keep(connected_components(links, staging, f"joined_{name}"), f"components_{name}")
+        return rows.join(found.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+
+    hubs = staging.keep(hub_pairs(classes, depth), "hub_pairs")
+    sets = sets_of(hubs, "hub_sets")
+    links = staging.keep(confirm(hubs, sets, percent), "hub_links")
+    known = labelled(classes.select("key", "tokens"), links, "hubs")
+    known = staging.keep(known, "labelled")
+    nodes = staging.keep(branch(known.withColumnRenamed("component", "label"), percent / 100, staging), "nodes")
+
+    first = staging.keep(propose(nodes.join(known.select("key", "component"), "key"), percent / 100), "pairs")
+    # Whatever can be linked has a likely pair in its node or a hub, so these sets are all that is needed.
+    sets = sets_of(first, "sets", sets)
+    links = links.unionByName(staging.keep(confirm(first, sets, percent), "links"))
     components = staging.keep(connected_components(links, staging, "joined"), "components_1")
     label = F.coalesce("component", "key").alias("component")
-    labelled = nodes.join(components.withColumnRenamed("id", "key"), "key", "left").select("key", "node", "blocks", "tokens", label)
-    mixed = labelled.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    apart = labelled.join(mixed.select("node"), "node").join(sets, "key")
+    now = nodes.join(components.withColumnRenamed("id", "key"), "key", "left").select(*nodes.columns, label)
+    mixed = now.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    apart = now.join(mixed.select("node"), "node").join(sets, "key")
     more = staging.keep(link_apart(apart, percent), "more_links")
     if not more.isEmpty():
         components = staging.keep(connected_components(links.unionByName(more), staging, "all"), "components_2")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
 import numpy as np
 import pytest
 
@@ -14,15 +17,18 @@ def brute(rows, percent):
     for r in rows:
         w = [x.translate({c: c + 32 for c in range(65, 91)}) for x in WORD.findall(r[1] or "")]
         sets[r[0]] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    name = {d: d for d in sets}
-    changed = True
+    linked = [
+        (a, b)
+        for a, b in itertools.combinations(sorted(d for d in sets if sets[d]), 2)
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
+    name, changed = {d: d for d in sets}, True
     while changed:
         changed = False
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if sets[a] and sets[b] and 100 * shared >= percent * len(sets[a] | sets[b]) and name[a] > name[b]:
-                    name[a], changed = name[b], True
+        for a, b in linked:
+            if name[a] != name[b]:
+                name[a] = name[b] = min(name[a], name[b])
+                changed = True
     return {d: (len(sets[d]), name[d], name[d] == d) for d in sets}
 
 
@@ -65,3 +71,20 @@ def test_pairs_in_a_family_with_one_template(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.component_id for r in near_copies(df, percent).collect()}
     assert got == {i: int(alike[i].argmax()) for i in range(len(rows))}
+
+
+def test_one_large_family_of_near_copies(spark):
+    """Copies of one text with a few words changed, some so much that only few others are near enough."""
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(700):
+        text = base[:]
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            text[rng.randrange(len(text))] = f"own{rng.randrange(40)}"
+        rows.append((i, " ".join(text), "en", "s", None))
+    rows += documents(13, 60)[7:]
+    rows = [(k, *r[1:]) for k, r in enumerate(rows)]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4), 90).collect()}
+    assert got == brute(rows, 90)
+    assert len({v[1] for v in got.values()}) > 60
