@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Batch and slot of every document in padded training batches."""
-    return pack_batches(docs, carry=["doc_id"]).select("row.*", "length", "bucket", "padded_length", "batch", "slot")
+    """Every document, text and all, with its batch and slot in padded training batches."""
+    return pack_batches(docs).select("row.*", "length", "bucket", "padded_length", "batch", "slot")
 
 
 STAGES = [
