@@ -26,7 +26,7 @@ from strata.sinks.parquet import write_parquet
 from strata.sources import csv_lines as C
 from strata.sources import feed as S
 from strata.sources.tables import read_table
-from strata.streaming import replay, streams
+from strata.streaming import replay, silence, streams
 from strata.streaming.runner import run_available, run_with_restart
 from strata.workspace import new_run_folder
 
@@ -258,6 +258,31 @@ def stream_last_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for vehicles that sent nothing for over a day, closed when they report again."""
+    run = new_run_folder(spark, "stream_silent_vehicles")
+    path, progress = f"{run}/lake/alerts/{V.ENTITY}_silences", f"{run}/progress/silences"
+
+    def watch(batch: DataFrame, epoch_id: int) -> None:
+        silence.watch_epoch(spark, batch, epoch_id, path, progress, V.KEY, V.ARRIVAL_TIME)
+
+    stream = _message_stream(spark, data_dir, run)
+    sink = stream.writeStream.option("checkpointLocation", f"{run}/checkpoints/silences").foreachBatch(watch)
+    _replay_messages(spark, data_dir, run, sink.trigger(availableNow=True).start)
+    return silence.current_alerts(spark, path, V.KEY)
+
+
+# Silences of over a day between successive arrivals of a vehicle, or up to the last arrival of all.
+SILENT_VEHICLES_SQL = """
+WITH arrivals AS (
+  SELECT vin, received_at, lead(received_at) OVER (PARTITION BY vin ORDER BY received_at) AS next
+  FROM vehicle_messages WHERE vin IS NOT NULL)
+SELECT vin, received_at AS silent_since, next AS resumed_at
+FROM arrivals, (SELECT max(received_at) AS clock FROM vehicle_messages)
+WHERE epoch_us(coalesce(next, clock)) - epoch_us(received_at) > 86400000000
+"""
+
+
 def stream_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land CSV files as they appear in a folder, each file once, by the CSV landing rules."""
     run = new_run_folder(spark, "stream_csv_to_bronze")
