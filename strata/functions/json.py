@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -135,3 +136,43 @@ def split_json_array(bodies):
         kinds.append(k)
         elems.append(e)
     return pd.DataFrame({"kind": kinds, "elements": elems})
+
+
+def value_texts(record: str) -> dict[str, str]:
+    """The text of every field of a JSON object that is no string, as written but for white space outside strings."""
+    import json
+    import re
+
+    global _DECODER
+    if _DECODER is None:
+        _DECODER = json.JSONDecoder(parse_constant=_no_constant)
+    texts, i = {}, _skip(record, 0) + 1
+    while i < len(record) and record[i := _skip(record, i)] != "}":
+        key, i = _DECODER.raw_decode(record, i)
+        start = _skip(record, _skip(record, i) + 1)
+        _, i = _DECODER.raw_decode(record, start)
+        if record[start] != '"':
+            texts[key] = re.sub(r'("(?:[^"\\]|\\.)*")|\s+', lambda m: m[1] or "", record[start:i])
+        i = _skip(record, i)
+        i += record[i] == ","
+    return texts
+
+
+@F.pandas_udf(MapType(StringType(), StringType()))
+def original_texts(records):
+    """Arrow-batched :func:`value_texts`; null for null."""
+    import pandas as pd
+
+    return pd.Series([None if r is None else value_texts(r) for r in records], dtype=object)
+
+
+def texts_as_written(record: Column, value: Column, names: list[str]) -> Column:
+    """Texts of a record's fields by name, for records where one of ``names`` is a number, object or array.
+
+    Reading such a value as text would write numbers anew (1.50 as 1.5). Other
+    records give null, and cost no Python work.
+    """
+    odd = F.lit(False)
+    for name in names:
+        odd = odd | F.coalesce(~json_kind(field(value, name)).isin("STRING", "BOOLEAN", "VOID"), F.lit(False))
+    return original_texts(F.when(odd, record))

@@ -24,24 +24,22 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# One field: a quoted run (quotes doubled inside) or anything up to the next comma,
-# starting at the line start or right after a comma. The possessive runs need no
-# stack, however long a value is.
-FIELD = '(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+# A part in quotes, quotes doubled inside. The possessive runs need no stack, however
+# long a value is.
+QUOTED = '"([^"]*+(?:""[^"]*+)*+)"'
+# One field, at the line start or right after a comma: parts in quotes and other text
+# up to the next comma. A quote that nothing closes is text like any other.
+FIELD = f'(?<=^|,)((?:[^",]++|{QUOTED}|")*+)'
 INT_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 BOOL_TEXT = r"(?i)\A(?:true|false)\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, unquoted; an empty field is an empty string."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD), 1)
+    """The fields of a CSV line without the quotes around their parts; an empty field is an empty string."""
     return F.transform(
-        raw,
-        lambda f: F.when(
-            f.rlike(r'(?s)\A".*"\z'),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
+        F.regexp_extract_all(line, F.lit(FIELD), 1),
+        lambda f: F.when(f.contains('"'), F.regexp_replace(F.regexp_replace(f, QUOTED, "$1"), '""', '"')).otherwise(f),
     )
 
 

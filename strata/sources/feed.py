@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -84,15 +84,22 @@ def typed_records(
     dropped and the other fields of the record are kept.
     """
     v = F.col("value")
-    # Text comes from the record itself, as a variant would turn 2.0 into 2 and sort nested keys.
     texts = StructType([f for f in schema.fields if isinstance(f.dataType, StringType)])
-    cols = [F.when(v.isNotNull(), F.from_json("record", texts)).alias("_texts"), *[F.col(c) for c in keep]]
+    cols = [
+        F.when(v.isNotNull(), F.from_json("record", texts)).alias("_texts"),
+        J.texts_as_written(F.col("record"), v, texts.names).alias("_written"),
+        *[F.col(c) for c in keep],
+    ]
     cols += [
         J.typed(J.field(v, f.name), f.dataType).alias(f.name)
         for f in schema.fields
         if not isinstance(f.dataType, StringType)
     ]
-    typed = [F.col(f"_texts.{f.name}" if f.name in texts.names else f.name).alias(f.name) for f in schema.fields]
+
+    def text(name: str) -> Column:
+        return F.when(F.col(f"_texts.{name}").isNotNull(), F.coalesce(F.col("_written")[name], F.col(f"_texts.{name}")))
+
+    typed = [(text(f.name) if f.name in texts.names else F.col(f.name)).alias(f.name) for f in schema.fields]
     return values.select(*cols).select(*keep, *typed)
 
 
@@ -125,14 +132,20 @@ def stage_records(spark: SparkSession, responses: DataFrame, path: str) -> DataF
 def inferred_records(spark: SparkSession, staged_path: str) -> DataFrame:
     """Staged records with a column for every key, typed as the records imply, one row per record."""
     staged = spark.read.parquet(f"{staged_path}/records")
-    found = implied_schema(staged)
+    found = implied_schema(staged, landed=True)
     stored = StructType([StructField(f.name, storable(f.dataType)) for f in found])
     columns = StructType([StructField(n, f.dataType) for n, f in zip(column_names(found.names), stored)])
     # The cast goes by position: keys that differ only in case become separate columns.
     parsed = F.from_json("record", stored).cast(columns)
-    return staged.select("response_id", "position", "event_ms", parsed.alias("r")).select(
-        "response_id", "position", "event_ms", "r.*"
-    )
+    texts = {name: key for name, key, f in zip(columns.names, found.names, stored) if isinstance(f.dataType, StringType)}
+    written = J.texts_as_written(F.col("record"), F.try_parse_json("record"), list(texts.values()))
+    rows = staged.select("response_id", "position", "event_ms", parsed.alias("r"), written.alias("w"))
+
+    def value(name: str) -> Column:
+        read = F.col(f"r.`{name}`")
+        return F.when(read.isNotNull(), F.coalesce(F.col("w")[texts[name]], read)).alias(name) if name in texts else read
+
+    return rows.select("response_id", "position", "event_ms", *map(value, columns.names))
 
 
 def type_names(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ Integers give bigint, other numbers double, objects structs with their keys in
 order, arrays arrays; null fits any type, and an unfitting mix gives string.
 Keys are case-sensitive. While types are merged they are plain values: a type
 name, ``{"array": type}``, ``{"struct": {key: type}}``, or None for null alone.
+``wide`` is an integer beyond 64 bits: a bigint by its form, text where it is stored.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ def implied_type(value):
         for v in value:
             element = merged_type(element, implied_type(v))
         return {"array": element}
+    if type(value) is int and not -(2**63) <= value < 2**63:
+        return "wide"
     return NAMES[type(value)]
 
 
@@ -52,19 +55,23 @@ def merged_type(a, b):
             return {"array": merged_type(a["array"], b["array"])}
         x, y = a["struct"], b["struct"]
         return {"struct": {k: merged_type(x.get(k), y.get(k)) for k in x.keys() | y.keys()}}
-    numbers = ("bigint", "double")
-    return "double" if a in numbers and b in numbers else "string"
+    if not all(isinstance(t, str) and t in ("bigint", "wide", "double") for t in (a, b)):
+        return "string"
+    return "double" if "double" in (a, b) else "wide"
 
 
-def data_type(implied) -> DataType:
+def data_type(implied, landed: bool = False) -> DataType:
+    """The Spark type; with ``landed``, one that holds every value."""
     if isinstance(implied, dict):
         if "array" in implied:
-            return ArrayType(data_type(implied["array"]))
-        return StructType([StructField(k, data_type(t)) for k, t in sorted(implied["struct"].items())])
+            return ArrayType(data_type(implied["array"], landed))
+        return StructType([StructField(k, data_type(t, landed)) for k, t in sorted(implied["struct"].items())])
+    if implied == "wide":
+        return StringType() if landed else LongType()
     return SCALARS[implied or "string"]
 
 
-def implied_schema(records: DataFrame, column: str = "record") -> StructType:
+def implied_schema(records: DataFrame, column: str = "record", landed: bool = False) -> StructType:
     """The schema of all JSON objects in ``column``, fields in order of name.
 
     Every task folds its records into one type per key; the types of a key then meet
@@ -88,7 +95,7 @@ def implied_schema(records: DataFrame, column: str = "record") -> StructType:
 
     types = records.select(column).mapInPandas(fold, "key string, type string").distinct()
     found = types.groupBy("key").agg(merge("type").alias("type")).collect()
-    return StructType([StructField(r.key, data_type(json.loads(r.type))) for r in sorted(found)])
+    return StructType([StructField(r.key, data_type(json.loads(r.type), landed)) for r in sorted(found)])
 
 
 def storable(kind: DataType) -> DataType:

@@ -134,3 +134,35 @@ def test_regex_violations_without_patterns_is_empty(spark):
     out = regex_violations(df, ["vin"], patterns=[])
     assert out.columns == ["violating_column", "original_value", "matched_pattern"]
     assert out.count() == 0
+
+
+def test_csv_commas_inside_any_quotes(spark):
+    """Lines made up for the test: quotes may start and end anywhere in a field."""
+    from strata.sources.csv_lines import split_fields
+
+    lines = {
+        'x"a,b",c': ["xa,b", "c"],
+        '"a,b"x,c': ["a,bx", "c"],
+        '"say ""hi"", you",,"",z': ['say "hi", you', "", "", "z"],
+        '6" pipe,5': ['6" pipe', "5"],
+        ",": ["", ""],
+        '"' + "a,b" * 30000 + '",1': ["a,b" * 30000, "1"],
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.line: r.fields for r in df.select("line", split_fields(F.col("line")).alias("fields")).collect()}
+    assert got == lines
+
+
+def test_numbers_in_text_fields_stay_as_written(spark, tmp_path):
+    """A response made up for the test, with numbers and objects where the schema has text."""
+    from strata import vehicles as V
+    from strata.sources import feed
+
+    body = '[{"vin": 1.50, "model": {"b": 1e3, "a": "x  y"}, "year": 7}, {"vin": 1.5}, {"vin": "A", "extra": 12345678901234567890}, {"vin": [1, 2.0]}]'
+    responses = spark.createDataFrame([(1, 200, body)], "response_id long, status_code int, body string")
+    typed = feed.typed_records(feed.record_values(responses), V.MESSAGE_SCHEMA).orderBy("position").collect()
+    assert [r.vin for r in typed] == ["1.50", "1.5", "A", "[1,2.0]"]
+    assert (typed[0].model, typed[0].year) == ('{"b":1e3,"a":"x  y"}', 7)
+    feed.stage_records(spark, responses, str(tmp_path))
+    inferred = feed.inferred_records(spark, str(tmp_path)).orderBy("position").collect()
+    assert [r.vin for r in inferred] == ["1.50", "1.5", "A", "[1,2.0]"] and inferred[2].extra == "12345678901234567890"
