@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import vehicles as V
-from strata.jobs.common import messages, now
+from strata.jobs.common import CSV_LINES, messages, now
 from strata.jobs.lake import MESSAGES_FULL_RUN_SQL, SILVER_SQL
-from strata.plans import corrections, flow
+from strata.plans import corrections, flow, layers
+from strata.sinks.parquet import write_parquet
+from strata.sources import csv_lines
+from strata.sources.tables import read_table
 from strata.workspace import new_run_folder
 
 # Always present in the feed and its busiest sender.
@@ -33,6 +36,15 @@ def repair_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(silver.table.schema).parquet(silver.path).withColumn("hour", F.col("hour").cast("int"))
 
 
+def csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the CSV drop records that no landed message holds; malformed lines go to a quarantine."""
+    lake, lines = new_run_folder(spark, "csv_backfill"), read_table(spark, data_dir, CSV_LINES)
+    layers.land_bronze(messages(spark, data_dir), lake, V.ENTITY, V.EVENT_TIME, now(), read_back=False)
+    write_parquet(csv_lines.malformed(lines), f"{lake}/quarantine/{V.ENTITY}_csv_lines")
+    records = csv_lines.typed_rows(lines, V.MESSAGE_SCHEMA, whole=True)
+    return corrections.append_missing(spark, records, lake, ["file_name", "line_no"], now())
+
+
 # Row counts of the layer flow with and without the erased vehicle's messages.
 ERASE_VEHICLE_SQL = f"""
 WITH before AS ({MESSAGES_FULL_RUN_SQL}),

@@ -45,6 +45,7 @@ def regex_violations(
     columns: Sequence[str],
     patterns: Sequence[str] = INJECTION_PATTERNS,
     with_pattern_no: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One finding per (row, column, pattern) whose first match is non-empty.
 
@@ -53,7 +54,8 @@ def regex_violations(
     combined pattern rules out a value that matches none of them, so the
     per-pattern first matches run only for values that match at least one. A
     column missing from ``df`` raises ``ValueError``; non-string columns are
-    skipped. Null values give no finding.
+    skipped. Null values give no finding. ``keep`` names columns of the row that
+    come before those of its findings.
     """
     missing = [c for c in columns if c not in df.columns]
     if missing:
@@ -72,7 +74,7 @@ def regex_violations(
             )
         return df.sparkSession.createDataFrame([], schema)
     flags = {c: f"_any_{i}" for i, c in enumerate(text)}
-    flagged = df.select(*text, *[any_match(c, patterns).alias(f) for c, f in flags.items()])
+    flagged = df.select(*dict.fromkeys([*keep, *text]), *[any_match(c, patterns).alias(f) for c, f in flags.items()])
     entries = []
     for c in text:
         hit = F.col(flags[c])
@@ -92,7 +94,7 @@ def regex_violations(
     hits = F.when(
         any_column, F.filter(F.array(*entries), lambda e: F.length(e["matched_pattern"]) > 0)
     )
-    return flagged.select(F.inline(hits)).select(*fields)
+    return flagged.select(*keep, F.inline(hits)).select(*keep, *fields)
 
 
 def any_match(c: str, patterns: Sequence[str]):

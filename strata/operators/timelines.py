@@ -143,3 +143,30 @@ def state_spans(
         .where(~(F.col("goes_on") & (F.col("place") == 1)))
         .select(*group, "state", F.col("time").alias("valid_from"), F.coalesce("until", "next").alias("valid_to"))
     )
+
+
+def with_states_so_far(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    attributes: Mapping[str, str],
+    tiebreak: Sequence[str],
+    slice_ms: int = 24 * MS_PER_HOUR,
+) -> DataFrame:
+    """Each row with the newest value that its key had reported for every attribute by then.
+
+    ``attributes`` maps new columns to those they come from. Rows of the same time
+    count, and of those the last in ``tiebreak`` order; nulls say nothing. A row
+    without key or time gets nulls.
+    """
+    order = F.struct(time_col, *tiebreak)
+    known = F.col(key).isNotNull() & F.col(time_col).isNotNull()
+    values = {n: F.when(known & F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value"))) for n, c in attributes.items()}
+    rows = df.withColumns({"_slice": _slice(time_col, slice_ms), **values})
+    history = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(key, "_slice").agg(*[F.max(n).alias(n) for n in attributes])
+    earlier = ends.select(key, "_slice", *[F.max(n).over(history).alias(f"_{n}") for n in attributes])
+    so_far = Window.partitionBy(key, "_slice").orderBy(time_col)
+    joined = rows.withColumns({n: F.max(n).over(so_far) for n in attributes}).join(earlier, [key, "_slice"], "left")
+    states = {n: F.when(known, F.coalesce(f"{n}.value", f"_{n}.value")) for n in attributes}
+    return joined.withColumns(states).select(*df.columns, *attributes)

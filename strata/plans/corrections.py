@@ -6,6 +6,7 @@ derived from them. A run that stopped anywhere is completed by the next one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from strata import vehicles as V
 from strata.functions.text import trim_spaces
 from strata.functions.time import MS_PER_DAY
 from strata.operators.cleaning import add_event_partitions
-from strata.plans import flow
+from strata.plans import flow, layers
 from strata.plans.integrity_report import write_injection_report
 from strata.plans.partitions import PartitionSwap, rows_in_partitions
 
@@ -100,3 +101,29 @@ def repair_event_times(spark: SparkSession, lake: str, run_time: datetime) -> bo
     _rebuild_gold(spark, lake, run_time)
     swap.finish()
     return True
+
+
+def append_missing(spark: SparkSession, records: DataFrame, lake: str, place: Sequence[str], run_time: datetime) -> DataFrame:
+    """Append to bronze the records that no stored row holds, and return them with their ``place``.
+
+    A record is held by a row that agrees in every message field, null with null and
+    with an empty text. Of equal missing records the one with the smallest place is
+    kept. Both sides meet in one aggregation by all fields; of bronze only the
+    partitions that records fall into are read. Run again, it appends nothing.
+    """
+    path = f"{lake}/{V.BRONZE_TABLE}"
+    stored = spark.read.parquet(path)
+    texts = {f.name for f in V.MESSAGE_SCHEMA if f.dataType.simpleString() == "string"}
+    fields = [F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else F.col(c) for c in V.MESSAGE_FIELDS]
+    near = rows_in_partitions(stored, add_event_partitions(records, V.EVENT_TIME))
+    sent = records.select(*fields, F.struct(*place).alias("place"))
+    both = sent.unionByName(near.select(*fields, F.lit(None).cast(sent.schema["place"].dataType).alias("place")))
+    found = both.groupBy(*V.MESSAGE_FIELDS).agg(F.count_if(F.col("place").isNull()).alias("held"), F.min("place").alias("place"))
+    missing = found.where("held = 0").select("place.*", *V.MESSAGE_FIELDS)
+    # Stored before bronze grows, as the result is what bronze lacked until now.
+    staged = f"{lake}/backfill/{run_time:%Y%m%dT%H%M%S%f}"
+    missing.write.parquet(staged)
+    added = spark.read.schema(missing.schema).parquet(staged)
+    delivery = {c: F.lit(None).cast(stored.schema[c].dataType) for c in V.DELIVERY_FIELDS if c in stored.columns}
+    layers.land_bronze(added.drop(*place).withColumns(delivery), lake, V.ENTITY, V.EVENT_TIME, run_time, mode="append", read_back=False)
+    return layers.stamp_bronze(added, V.EVENT_TIME, run_time)

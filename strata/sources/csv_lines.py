@@ -93,9 +93,14 @@ def converted(text: Column, dtype: DataType) -> Column:
     raise TypeError(f"unsupported declared type {dtype}")
 
 
-def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per record: entity, file_name, line_no and the declared fields."""
+def typed_rows(lines: DataFrame, schema: StructType, whole: bool = False) -> DataFrame:
+    """One row per record: entity, file_name, line_no and the declared fields.
+
+    ``whole`` leaves out lines whose field count differs from their header's.
+    """
     joined = with_headers(lines)
+    if whole:
+        joined = joined.where(F.size("fields") == F.size("header"))
     cols = [entity_of(F.col("file_name")).alias("entity"), "file_name", F.col("line_no").cast("int")]
     cols += [
         converted(text_value(F.col("fields"), F.col("header"), f.name), f.dataType).alias(f.name)

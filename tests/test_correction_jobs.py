@@ -14,8 +14,10 @@ from strata import vehicles as V
 from strata.jobs import corrections as jobs
 from strata.jobs.common import messages
 from strata.plans import corrections, flow
-from strata.plans.layers import write_partitioned
+from strata.plans.layers import land_bronze, write_partitioned
 from strata.plans.partitions import PartitionSwap
+from strata.sources import csv_lines
+from strata.sources.tables import read_table
 from strata.workspace import new_run_folder
 from tests.compare import assert_same_rows
 
@@ -101,3 +103,34 @@ def test_repair_taken_up_again(spark, small_dir, monkeypatch):
         assert content(spark, lake, table) == content(spark, whole, table), table
     assert files(lake, V.BRONZE_TABLE) == bronze
     assert not corrections.repair_event_times(spark, lake, SECOND)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "odd_dir"])
+def test_backfill_appends_what_is_missing(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    found = jobs.csv_backfill(spark, data_dir)
+
+    def fields(row):
+        return tuple(v or None if isinstance(v, str) else v for v in row)
+
+    landed = {fields(r) for r in messages(spark, data_dir).select(*V.MESSAGE_FIELDS).collect()}
+    lines = read_table(spark, data_dir, "csv_drop_lines")
+    bad = {(r.file_name, r.line_no) for r in csv_lines.malformed(lines).collect()}
+    want = {}
+    for r in sorted(map(tuple, csv_lines.typed_rows(lines, V.MESSAGE_SCHEMA).drop("entity").collect()), key=lambda r: r[:2]):
+        if r[:2] not in bad and fields(r[2:]) not in landed:
+            want.setdefault(fields(r[2:]), r[:2])
+    got = {fields(r[2:]): r[:2] for r in map(tuple, found.select("file_name", "line_no", *V.MESSAGE_FIELDS).collect())}
+    assert got == want and found.count() == len(want) > 0
+
+
+def test_second_backfill_appends_nothing(spark, small_dir):
+    lake = new_run_folder(spark, "backfill")
+    records = csv_lines.typed_rows(read_table(spark, small_dir, "csv_drop_lines"), V.MESSAGE_SCHEMA, whole=True)
+    land_bronze(messages(spark, small_dir), lake, V.ENTITY, V.EVENT_TIME, FIRST)
+    before = files(lake, V.BRONZE_TABLE)
+    assert corrections.append_missing(spark, records, lake, ["file_name", "line_no"], FIRST).count() > 0
+    grown = files(lake, V.BRONZE_TABLE)
+    assert before.items() < grown.items()
+    assert corrections.append_missing(spark, records, lake, ["file_name", "line_no"], SECOND).count() == 0
+    assert files(lake, V.BRONZE_TABLE).items() >= grown.items()

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import gold
+from strata.jobs.messages import INJECTION_FINDINGS_SQL
 from strata.operators.timelines import state_spans, trips
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of_spark, rows_of_sql
 
 TRIP = ["vin", "start_timestamp", "end_timestamp", "messages", "max_velocity"]
 SPAN = ["vin", "attribute", "state", "valid_from", "valid_to"]
@@ -48,3 +50,20 @@ def test_busy_vehicle_spans_slices(spark):
     whole = found(10**15)
     assert found(3_600_000) == whole and found(1_700_000) == whole
     assert sum(r[0] == "BUSY" for r in whole[0]) > 20
+
+
+@pytest.mark.parametrize("data", ["mid_dir", "odd_dir"])
+def test_findings_with_state(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    found = gold.findings_with_state(spark, data_dir)
+    rows = rows_of_spark(found)
+    assert Counter(r[4:7] for r in rows) == Counter(rows_of_sql(data_dir, INJECTION_FINDINGS_SQL, found.columns[4:7]))
+    states = {r[:4]: r[4:] for r in rows_of_sql(data_dir, gold.STATE_BY_THEN_SQL)}
+    assert [r[7:] for r in rows] == [states[r[:4]] for r in rows] and len(rows) > 5
+
+
+def test_active_vehicles_from_summaries(spark, mid_dir):
+    found = {tuple(r[:3]): r[3] for r in rows_of_spark(gold.sketch_rollup(spark, mid_dir))}
+    exact = {tuple(r[:3]): r[3] for r in rows_of_sql(mid_dir, gold.ACTIVE_VEHICLES_SQL)}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())

@@ -13,7 +13,10 @@ from strata import vehicles as V
 from strata.jobs import incremental as IJ
 from strata.jobs import lake as L
 from strata.jobs import messages as M
+from strata.operators.cleaning import add_event_partitions
 from strata.plans import incremental
+from strata.plans.layers import write_partitioned
+from strata.plans.partitions import rows_in_partitions
 from tests.compare import assert_same_rows, rows_of_sql
 
 BRONZE_COLS = ["batch_id", "batch_pos", "received_at", *V.MESSAGE_FIELDS, "date", "hour"]
@@ -107,3 +110,15 @@ def test_compaction_keeps_rows_and_leaves_one_file(spark, small_dir):
     for part in glob.glob(f"{root}/date=*/hour=*"):
         assert len([f for f in os.listdir(part) if f.endswith(".parquet")]) == 1
     assert Counter(r.bronze_ingestion_time for r in df.select("bronze_ingestion_time").collect())
+
+
+def test_touched_partitions_filter_the_scan(spark, small_dir, tmp_path):
+    """Only directories of touched partitions are read, the one without a time among them."""
+    path, rows = str(tmp_path / "bronze"), spark.read.parquet(f"{small_dir}/vehicle_messages.parquet")
+    rows = rows.unionByName(rows.limit(2).withColumn("timestamp", F.lit(None).cast("long")))
+    table = write_partitioned(add_event_partitions(rows, "timestamp"), path).table
+    touched = table.where("hour = 5 OR hour IS NULL")
+    found = rows_in_partitions(table, touched)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "__HIVE_DEFAULT_PARTITION__" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert found.count() == touched.count() > 2
