@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ CODED = "id long, n long, vector binary, code binary, factor double, buckets arr
 LINKED = "a long, b long, n long"
 
 
+@lru_cache(maxsize=4)
 def rotations(size: int) -> list[np.ndarray]:
     """Random rotations of ``size`` dimensions, the same in every task."""
     random = np.random.default_rng(size)

@@ -32,6 +32,8 @@ BESIDE_NAMES = re.compile(
     r"|search|related|recommend\w*|breadcrumb\w*|pagination|pager|widget\w*|toolbar|copyright|complementary|contentinfo)(?:$|[\s_-])"
 )
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|post|entry|story|main|text|body)(?:$|[\s_-])")
+# A class that says what a page has besides, not what the element is.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:with|without|has|no)[_-]\S+")
 
 FEATURES = ["is_text", "beside", "marked", "prose", "list_item", "beside_name", "content_name", "link_share", "length", "sentence", "in_content", "apart"]
 # What each feature is taken to say before any page is seen: log odds for content.
@@ -39,13 +41,28 @@ BELIEFS = np.array([0.0, -6.0, 3.0, 0.5, -0.5, -6.0, 1.0, -3.0, 0.3, 0.7, 1.0, -
 STRENGTH = 0.002  # pull towards the beliefs, per example
 
 
+def text_held(page: Page) -> tuple[list[int], list[int]]:
+    """How many characters of text stand in each node, and how many of them in links."""
+    held, linked = [0] * len(page.tags), [0] * len(page.tags)
+    for k, (text, in_links) in page.texts.items():
+        held[k], linked[k] = len(text), min(in_links, len(text))
+    for k in range(len(held) - 1, 0, -1):
+        held[page.parent[k]] += held[k]
+        linked[page.parent[k]] += linked[k]
+    return held, linked
+
+
 def features(page: Page, marks: bool = True) -> np.ndarray:
     """One row of features per node, without those that depend on the parent's label.
 
     What stands beside or marks an article also counts for everything inside it.
-    A header belongs to the article that it stands in.
+    A header belongs to the article that it stands in. A form that holds most of a
+    page's plain text is the page, and a list of nothing but links that comes before
+    any paragraph is a menu.
     """
-    rows = []
+    rows, paragraph = [], False
+    held, in_links = text_held(page)
+    plain = held[0] - in_links[0]
     for k, (tag, names, parent) in enumerate(zip(page.tags, page.names, page.parent)):
         above = rows[parent] if k else [0.0] * len(FEATURES)
         row = [0.0, above[1], above[2], 0.0, 0.0, above[5], above[6], 0.0, 0.0, 0.0, 0.0, 0.0]
@@ -54,12 +71,16 @@ def features(page: Page, marks: bool = True) -> np.ndarray:
             row[0], row[7], row[8] = 1.0, min(1.0, linked / len(text)), min(3.0, math.log10(len(text) + 1))
             row[9] = float(text[-1] in ".!?…。")
         else:
-            if tag in BESIDE and not (tag == "header" and _within(page, k, MARKED)):
+            paragraph = paragraph or tag == "p"
+            whole = tag == "form" and 2 * (held[k] - in_links[k]) > plain
+            menu = tag in ("ul", "ol") and not paragraph and 10 * in_links[k] >= 9 * held[k] > 0 and not _within(page, k, MARKED)
+            if menu or (tag in BESIDE and not whole and not (tag == "header" and _within(page, k, MARKED))):
                 row[1] = 1.0
             elif tag in MARKED and marks:
                 row[2] = 1.0
             row[3], row[4] = float(tag in PROSE), float(tag == "li")
-            if names and tag not in ("html", "body"):
+            names = LAYOUT.sub("", names) if "-" in names or "_" in names else names
+            if names and tag not in ("html", "body") and not whole:
                 if BESIDE_NAMES.search(names):
                     row[5] = 1.0
                 elif marks and CONTENT_NAMES.search(names):

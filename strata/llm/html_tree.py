@@ -16,7 +16,7 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike"
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark picture q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -77,7 +77,7 @@ class Page:
         if tag == "br":
             self._buffer.append(" ")
             return
-        if tag in ("img", "input"):
+        if tag in ("img", "input", "source"):
             return
         self._flush()
         self._links = 0

@@ -58,7 +58,8 @@ def mix_sources(
     """How many copies of each row the mix takes, with size, source_size and target.
 
     A row's size is its number of words (null: none). ``preference`` multiplies a
-    document's inclusion odds, 1 by default. The random number of a row comes
+    document's inclusion odds; by default it is the square root of the size, so of
+    a source that is taken in part, longer documents are likelier to be in the mix. The random number of a row comes
     from its id and text, so reruns agree; the last document is taken if that
     brings the source nearer its target. Null sources are one source. Repeated
     rows tie and are told apart in any order. Returns the ``carry`` columns
@@ -74,10 +75,12 @@ def mix_sources(
             F.col(source_column).alias("source"),
             word_count(text).alias("size"),
             ((draw + 0.5) / F.lit(float(1 << 48))).alias("u"),
-            (preference if preference is not None else F.lit(1.0)).cast("double").alias("preference"),
+            (preference if preference is not None else F.lit(None)).cast("double").alias("preference"),
         ),
         "rows",
     )
+    if preference is None:
+        rows = rows.withColumn("preference", F.sqrt("size"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = staging.keep(source_targets(sizes, weights, most), "targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

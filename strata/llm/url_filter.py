@@ -113,7 +113,7 @@ def filter_urls(
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(by_suffix, "suffix"))
     picked = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample / known))
     labelled = vectors.where(F.col("decided").isNotNull() & picked).select("features", block.alias("label"))
-    training = staging.keep(labelled.coalesce(4), "training")
+    training = staging.keep(labelled.repartition(4), "training")
     if training.agg(F.count_distinct("label")).first()[0] < 2:  # by chance, among very few rows
         training = vectors.where(F.col("decided").isNotNull()).select("features", block.alias("label"))
     model = GBTClassifier(maxIter=trees, maxDepth=4, maxBins=32, seed=11).fit(training)
