@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import vehicles as V
-from strata.jobs.common import CSV_LINES, messages, now
+from strata.functions.text import LOWER, UPPER
+from strata.jobs.common import CSV_LINES, SNAPSHOT, messages, now
 from strata.jobs.lake import MESSAGES_FULL_RUN_SQL, SILVER_SQL
 from strata.plans import corrections, flow, layers
 from strata.sinks.parquet import write_parquet
@@ -36,6 +37,13 @@ def repair_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(silver.table.schema).parquet(silver.path).withColumn("hour", F.col("hour").cast("int"))
 
 
+def vin_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give mistyped vins in silver to the vehicle of the state snapshot they must mean; one row per repaired vin."""
+    lake = new_run_folder(spark, "vin_repair")
+    flow.run_layers(spark, messages(spark, data_dir), lake, now())
+    return corrections.repair_vins(spark, lake, read_table(spark, data_dir, SNAPSHOT), now())
+
+
 def csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the CSV drop records that no landed message holds; malformed lines go to a quarantine."""
     lake, lines = new_run_folder(spark, "csv_backfill"), read_table(spark, data_dir, CSV_LINES)
@@ -51,7 +59,7 @@ WITH before AS ({MESSAGES_FULL_RUN_SQL}),
 after AS (
   WITH vehicle_messages AS (
     SELECT * FROM main.vehicle_messages
-    WHERE vin IS NULL OR translate(trim(vin, ' '), '{corrections.LOWER}', '{corrections.UPPER}') <> '{ERASED_VEHICLE}')
+    WHERE vin IS NULL OR translate(trim(vin, ' '), '{LOWER}', '{UPPER}') <> '{ERASED_VEHICLE}')
   {MESSAGES_FULL_RUN_SQL})
 SELECT "table", before.rows AS rows_before, after.rows AS rows_after FROM before JOIN after USING ("table")
 """
@@ -66,3 +74,17 @@ WITH vehicle_messages AS (
   FROM main.vehicle_messages)
 {SILVER_SQL}
 """
+
+# Each vin in silver with the one vehicle of the snapshot that is fewest edits away, at most one.
+VIN_REPAIR_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT vin, translate(trim(vin, ' '), '{LOWER}', '{UPPER}') AS text FROM state_snapshot WHERE length(vin) = {corrections.VIN_LENGTH}),
+sent AS (
+  SELECT vin, translate(trim(vin, ' '), '{LOWER}', '{UPPER}') AS text, count(*) AS messages
+  FROM vehicle_messages WHERE vin NOT IN (SELECT vin FROM known) GROUP BY ALL),
+near AS (
+  SELECT sent.vin AS sent_vin, known.vin, messages, levenshtein(sent.text, known.text) AS edits
+  FROM sent JOIN known ON abs(length(sent.text) - length(known.text)) <= 1 AND levenshtein(sent.text, known.text) <= 1)
+SELECT sent_vin, vin, messages FROM near
+QUALIFY edits = min(edits) OVER (PARTITION BY sent_vin) AND count(*) OVER (PARTITION BY sent_vin, edits) = 1
+"""

@@ -1,4 +1,4 @@
-"""Corrections of stored tables: erasing one vehicle, and repairing event times.
+"""Corrections of stored tables: erasing one vehicle, and repairing event times and vehicle ids.
 
 Both rewrite only the partitions that hold affected rows and rebuild what was
 derived from them. A run that stopped anywhere is completed by the next one.
@@ -13,20 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import vehicles as V
-from strata.functions.text import trim_spaces
+from strata.functions.text import folded_id
 from strata.functions.time import MS_PER_DAY
 from strata.operators.cleaning import add_event_partitions
+from strata.operators.near_ids import nearest_known
 from strata.plans import flow, layers
 from strata.plans.integrity_report import write_injection_report
 from strata.plans.partitions import PartitionSwap, rows_in_partitions
 
-LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LATEST_ARRIVAL_MS = 7 * MS_PER_DAY
+VIN_LENGTH = 17
 
 
 def sent_by(vehicle: str, key: str = V.KEY) -> Column:
     """Whether a row's vehicle id is ``vehicle``, spaces at its ends and ASCII case aside."""
-    return F.coalesce(F.translate(trim_spaces(key), LOWER, UPPER) == F.translate(F.lit(vehicle), LOWER, UPPER), F.lit(False))
+    return F.coalesce(folded_id(key) == folded_id(F.lit(vehicle)), F.lit(False))
 
 
 def _rebuild_gold(spark: SparkSession, lake: str, run_time: datetime) -> None:
@@ -103,6 +104,33 @@ def repair_event_times(spark: SparkSession, lake: str, run_time: datetime) -> bo
     return True
 
 
+def repair_vins(spark: SparkSession, lake: str, known: DataFrame, run_time: datetime) -> DataFrame:
+    """Give silver's mistyped vins to the known vehicle they must mean, and rebuild gold.
+
+    Returns (sent_vin, vin, messages) for each repaired vin. ``known`` holds the
+    vehicles to choose from. The repairs are stored before silver changes, so a
+    stopped run goes on with the same ones; run again after that, it finds none.
+    """
+    swap = PartitionSwap(spark, f"{lake}/{V.SILVER_TABLE}", f"{lake}/progress/repair_vins")
+    repairs = f"{lake}/progress/repair_vins/repairs/run_{swap.run if swap.pending else swap.run + 1}"
+    if not swap.pending:
+        silver = spark.read.parquet(swap.path)
+        sent = silver.groupBy(F.col(V.KEY).alias("sent_vin")).agg(F.count(F.lit(1)).alias("messages"))
+        nearest = nearest_known(silver, known, V.KEY, VIN_LENGTH).select(F.col(V.KEY).alias("sent_vin"), F.col("known").alias(V.KEY))
+        nearest.join(sent, "sent_vin").select("sent_vin", V.KEY, "messages").write.mode("overwrite").parquet(repairs)
+        found = spark.read.parquet(repairs)
+        if found.isEmpty():
+            return found
+        meant = found.select(F.col("sent_vin").alias(V.KEY), F.col(V.KEY).alias("meant"))
+        touched = silver.join(meant, V.KEY, "left_semi").select("date", "hour").distinct()
+        rows = rows_in_partitions(silver, touched).join(meant, V.KEY, "left").withColumn(V.KEY, F.coalesce("meant", V.KEY))
+        swap.stage(rows.select(*silver.columns), touched)
+    swap.apply()
+    _rebuild_gold(spark, lake, run_time)
+    swap.finish()
+    return spark.read.parquet(repairs)
+
+
 def append_missing(spark: SparkSession, records: DataFrame, lake: str, place: Sequence[str], run_time: datetime) -> DataFrame:
     """Append to bronze the records that no stored row holds, and return them with their ``place``.
 
