@@ -42,12 +42,16 @@ RETRY_STATUS = {429, 500, 502, 503, 504}
 
 @dataclass
 class Outcome:
-    """What one HTTP exchange returned; status is None when no response came back."""
+    """What one HTTP exchange returned; status is None when no response came back.
+
+    ``response_id`` is the feed's own number of the response, where it gives one.
+    """
 
     status: int | None
     content_type: str | None = None
     body: str | None = None
     error: str | None = None
+    response_id: int | None = None
 
 
 @dataclass
