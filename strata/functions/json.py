@@ -7,6 +7,8 @@ JSON type fits the declared column type, instead of being coerced from text.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -59,7 +61,6 @@ def epoch_ms_number(v: Column) -> Column:
     return F.when(is_json_number(v), F.floor(F.try_variant_get(v, "$", "double")).cast("long"))
 
 
-_DECODER = None
 _WS = " \t\n\r"
 
 
@@ -75,6 +76,19 @@ def _no_constant(name: str):
     raise ValueError(name)
 
 
+class _Decoder(json.JSONDecoder):
+    """A strict decoder that can be shipped to Python workers."""
+
+    def __init__(self):
+        super().__init__(parse_constant=_no_constant)
+
+    def __reduce__(self):
+        return type(self), ()
+
+
+_DECODER = _Decoder()
+
+
 def split_array_text(body: str) -> tuple[str, list[str] | None]:
     """Classify a body and cut a JSON array into its elements' original text.
 
@@ -82,11 +96,6 @@ def split_array_text(body: str) -> tuple[str, list[str] | None]:
     elements are exact substrings of the body, so numbers keep their written
     form (``2.0`` stays a fraction) for later typing and inference.
     """
-    import json
-
-    global _DECODER
-    if _DECODER is None:
-        _DECODER = json.JSONDecoder(parse_constant=_no_constant)
     s = body
     i = _skip(s, 0)
     if i == len(s):
@@ -140,12 +149,8 @@ def split_json_array(bodies):
 
 def value_texts(record: str) -> dict[str, str]:
     """The text of every field of a JSON object that is no string, as written but for white space outside strings."""
-    import json
     import re
 
-    global _DECODER
-    if _DECODER is None:
-        _DECODER = json.JSONDecoder(parse_constant=_no_constant)
     texts, i = {}, _skip(record, 0) + 1
     while i < len(record) and record[i := _skip(record, i)] != "}":
         key, i = _DECODER.raw_decode(record, i)
@@ -176,3 +181,55 @@ def texts_as_written(record: Column, value: Column, names: list[str]) -> Column:
     for name in names:
         odd = odd | F.coalesce(~json_kind(field(value, name)).isin("STRING", "BOOLEAN", "VOID"), F.lit(False))
     return original_texts(F.when(odd, record))
+
+
+def _objects(body: str, i: int) -> list[str | None]:
+    """The elements of the array that begins at ``i`` up to its end or first error; null for one that is no object."""
+    found, i = [], _skip(body, i + 1)
+    while i < len(body) and body[i] != "]":
+        try:
+            _, end = _DECODER.raw_decode(body, i)
+        except ValueError:
+            break
+        found.append(body[i:end] if body[i] == "{" else None)
+        i = _skip(body, end)
+        if i == len(body) or body[i] != ",":
+            break
+        i = _skip(body, i + 1)
+    return found
+
+
+def _member_starts(body: str, i: int) -> list[int]:
+    """Where the member values of the valid JSON object at ``i`` begin."""
+    starts, i = [], _skip(body, i + 1)
+    while body[i] != "}":
+        _, i = _DECODER.raw_decode(body, i)
+        starts.append(_skip(body, _skip(body, i) + 1))
+        _, i = _DECODER.raw_decode(body, starts[-1])
+        i = _skip(body, i)
+        i = _skip(body, i + 1) if body[i] == "," else i
+    return starts
+
+
+def lost_objects(body: str) -> list[str | None]:
+    """Records of a body that is no whole JSON array: one that is cut off or broken, or wrapped in an object.
+
+    A broken array gives its elements up to the error. An object gives those of its
+    only array. Elements keep their place in the list; those that are no object are null.
+    """
+    kind, _ = split_array_text(body)
+    start = _skip(body, 0)
+    if kind == "unparseable" and body.startswith("[", start):
+        return _objects(body, start)
+    if kind == "not_array" and body.startswith("{", start):
+        arrays = [i for i in _member_starts(body, start) if body[i] == "["]
+        return _objects(body, arrays[0]) if len(arrays) == 1 else []
+    return []
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def find_lost_objects(bodies):
+    """Arrow-batched :func:`lost_objects`; null for null."""
+    import pandas as pd
+
+    return pd.Series([None if b is None else lost_objects(b) for b in bodies], dtype=object)

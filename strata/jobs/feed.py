@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import vehicles as V
 from strata.jobs.common import FEED, now
-from strata.plans import flow, layers
+from strata.plans import corrections, flow, layers
 from strata.sinks.parquet import write_parquet
 from strata.sources import feed as S
 from strata.sources.json_types import implied_schema
@@ -130,9 +130,13 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _quarantine_path(lake: str) -> str:
+    return layers.layer_path(lake, "quarantine", f"{V.ENTITY}_feed_responses")
+
+
 def _typed_landing(spark, data_dir, lake, rt):
     src = responses(spark, data_dir)
-    write_parquet(S.quarantine(src), layers.layer_path(lake, "quarantine", f"{V.ENTITY}_feed_responses"))
+    write_parquet(S.quarantine(src), _quarantine_path(lake))
     typed = S.typed_records(S.record_values(src), V.MESSAGE_SCHEMA, keep=())
     return layers.land_bronze(typed, lake, V.ENTITY, V.EVENT_TIME, rt)
 
@@ -143,6 +147,13 @@ def feed_to_bronze_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed_landing(spark, data_dir, lake, now()).table
 
 
+def feed_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to bronze the records that the landing lost in cut-off or wrapped responses; one row per record."""
+    lake = new_run_folder(spark, "feed_salvage")
+    _typed_landing(spark, data_dir, lake, now())
+    return corrections.salvage_feed(spark, responses(spark, data_dir), lake, _quarantine_path(lake), now())
+
+
 def _inferred_landing(spark, data_dir, name):
     run = new_run_folder(spark, name)
     staging = f"{run}/staging"

@@ -20,6 +20,7 @@ from strata.operators.near_ids import nearest_known
 from strata.plans import flow, layers
 from strata.plans.integrity_report import write_injection_report
 from strata.plans.partitions import PartitionSwap, rows_in_partitions
+from strata.sources.feed import lost_record_values, typed_records
 
 LATEST_ARRIVAL_MS = 7 * MS_PER_DAY
 VIN_LENGTH = 17
@@ -155,3 +156,32 @@ def append_missing(spark: SparkSession, records: DataFrame, lake: str, place: Se
     delivery = {c: F.lit(None).cast(stored.schema[c].dataType) for c in V.DELIVERY_FIELDS if c in stored.columns}
     layers.land_bronze(added.drop(*place).withColumns(delivery), lake, V.ENTITY, V.EVENT_TIME, run_time, mode="append", read_back=False)
     return layers.stamp_bronze(added, V.EVENT_TIME, run_time)
+
+
+def salvage_feed(spark: SparkSession, responses: DataFrame, lake: str, quarantine: str, run_time: datetime) -> DataFrame:
+    """Add to bronze the records of quarantined responses that can still be read, and return them with their place.
+
+    Responses that yield a record leave the quarantine, so a second run adds nothing.
+    Partitions that gain rows are replaced together, and the quarantine after them;
+    a run that stopped in between is completed by the next one.
+    """
+    progress = f"{lake}/progress/salvage_feed"
+    swap = PartitionSwap(spark, f"{lake}/{V.BRONZE_TABLE}", progress)
+    run = f"run_{swap.run if swap.pending else swap.run + 1}"
+    salvaged, left = f"{progress}/salvaged/{run}", f"{progress}/left/{run}"
+    if not swap.pending:
+        held = spark.read.parquet(quarantine)
+        records = lost_record_values(responses.join(held, "response_id", "left_semi"))
+        rows = layers.stamp_bronze(typed_records(records, V.MESSAGE_SCHEMA), V.EVENT_TIME, run_time)
+        rows.write.mode("overwrite").parquet(salvaged)
+        found = spark.read.parquet(salvaged)
+        if found.isEmpty():
+            return found
+        held.join(found, "response_id", "left_anti").write.mode("overwrite").parquet(left)
+        new = found.drop("response_id", "position")
+        stored = spark.read.schema(new.schema).parquet(swap.path)
+        swap.stage(rows_in_partitions(stored, new).unionByName(new), new)
+    swap.apply()
+    spark.read.parquet(left).write.mode("overwrite").parquet(quarantine)
+    swap.finish()
+    return spark.read.parquet(salvaged)

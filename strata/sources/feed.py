@@ -74,6 +74,13 @@ def records(responses: DataFrame) -> DataFrame:
     ).select("response_id", F.col("position").cast("int"), "record")
 
 
+def lost_record_values(responses: DataFrame) -> DataFrame:
+    """Like :func:`record_values`, for successful responses whose array is cut off or wrapped in an object."""
+    answered = responses.where(F.col("status_code").between(200, 299))
+    found = answered.select("response_id", F.posexplode(J.find_lost_objects("body")).alias("position", "record"))
+    return found.where(F.col("record").isNotNull()).withColumn("value", F.try_parse_json("record"))
+
+
 def typed_records(
     values: DataFrame, schema: StructType, keep: Sequence[str] = ("response_id", "position")
 ) -> DataFrame:
