@@ -78,9 +78,11 @@ def link_vectors(
 ) -> DataFrame:
     """Each row's id, n_links, component_id (smallest id reachable) and kept (whether it is that one).
 
-    Every pair at or above ``cosine`` is found with probability ``recall`` at
-    least, closer pairs with more; no pair below counts. Equal vectors are
-    compared once. A vector that is null, zero or holds a null or non-finite
+    No pair below ``cosine`` counts. ``recall`` sets the number of tables as if their
+    bits were independent; as tables share bits, fewer pairs are found. Measured on
+    20,000 pairs at cosine 0.95, buckets sized for 50,000 and for 100 million rows hold
+    99.9 % and 99.3 % of them at 64 dimensions, 98.8 % and 86.9 % at 16; closer pairs
+    are found more often. Equal vectors are compared once. A vector that is null, zero or holds a null or non-finite
     number links with nothing, nor do vectors of different lengths. Rows with a
     null id count as links of others but have no component of their own name;
     rows that repeat an id with another vector share their links. Other columns are ignored.
