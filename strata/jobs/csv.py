@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 from strata import vehicles as V
 from strata.jobs.common import CSV_LINES, now
 from strata.plans import flow, layers
-from strata.plans.partitions import rows_in_partitions
+from strata.sinks import folders
+from strata.sinks.parquet import write_parquet
 from strata.sources import csv_lines as C
 from strata.sources.tables import read_table
 from strata.workspace import new_run_folder
 
 CSV_COLUMNS = ["entity", "file_name", "line_no", *V.MESSAGE_FIELDS]
-LANDING_THREADS = 8
+TABLE = "bronze_table"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +96,12 @@ LEFT JOIN flags USING (column_name)
 """
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of every file typed by the declared message schema."""
-    return C.typed_rows(lines(spark, data_dir), V.MESSAGE_SCHEMA)
+    """Records of every file typed by the declared message schema.
+
+    The lines are dealt out first: splitting them takes far longer than reading them,
+    and a table of short lines has few scan tasks.
+    """
+    return C.typed_rows(lines(spark, data_dir).repartition("file_name", "line_no"), V.MESSAGE_SCHEMA)
 
 
 def land_entities(
@@ -110,72 +113,75 @@ def land_entities(
     mode: str = "overwrite",
     replayed: bool = False,
 ) -> DataFrame:
-    """Land each entity's records in its own ``<entity>_bronze`` table.
+    """Land each entity's records in its own ``<entity>_bronze`` table; the rows of these tables."""
+    return entity_tables(spark, store_entities(spark, records, run, run_time, lake, mode, replayed), records, run_time)
+
+
+def store_entities(
+    spark: SparkSession,
+    records: DataFrame,
+    run: str,
+    run_time,
+    lake: str | None = None,
+    mode: str = "overwrite",
+    replayed: bool = False,
+) -> list[str]:
+    """Land each entity's records in its own ``<entity>_bronze`` table; the tables' paths.
 
-    Records are parsed once and staged partitioned by entity; each entity's
-    landing then reads only its own staged partition. The entity list is file
-    metadata (one name per file prefix), and the landings run concurrently.
+    However many entities there are, one write stages all their tables under ``run``,
+    each partitioned by date and hour, and whole folders then move into the lake.
     ``replayed`` marks an append that an earlier, unrecorded attempt may have
-    partly done; see :func:`append_once`.
+    partly done; see :func:`not_landed`.
     """
-    staging = f"{run}/staging/csv_records"
-    records.write.mode("overwrite").partitionBy("entity").parquet(staging)
-    staged = spark.read.schema(records.schema).parquet(staging)
-    names = [r.entity for r in staged.select("entity").distinct().collect()]
-    lake = lake or f"{run}/lake"
-
-    def land(name: str):
-        part = staged.where(F.col("entity") == name).select(*CSV_COLUMNS)
-        if replayed and mode == "append":
-            return append_once(spark, part, lake, name, run_time)
-        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode=mode)
-
-    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
-        stored = list(pool.map(land, names))
-    return entity_tables(spark, [s.path for s in stored], records, run_time)
-
-
-def append_once(spark: SparkSession, part: DataFrame, lake: str, name: str, run_time):
-    """Append one delivery's records of an entity again, landing each row exactly once.
-
-    The delivery's files belong to no other delivery, so the rows of those
-    files already in the table tell what an earlier attempt committed: none,
-    and the records are appended; all, and nothing is done; some (a commit cut
-    short), and the date/hour partitions holding either are rewritten as the
-    table without those files plus the delivery's rows. This costs a scan of
-    the entity table and runs only for a delivery whose attempt was cut short.
+    bronze = layers.layer_path(lake or f"{run}/lake", "bronze", "").rstrip("/")
+    if replayed and mode == "append":
+        records = not_landed(spark, records, bronze, run_time)
+    rows = layers.stamp_bronze(records.select(*CSV_COLUMNS), V.EVENT_TIME, run_time)
+    staging = f"{run}/staging/csv_tables"
+    tables = layers.with_hive_hour(rows).withColumn(TABLE, _table_of(F.col("entity")))
+    write_parquet(tables, staging, [TABLE, *layers.PARTITIONS])
+    if mode == "overwrite":
+        for name in folders.staged_tables(spark, staging, TABLE):
+            if folders.exists(spark, f"{bronze}/{name}"):
+                rows.drop(*layers.PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{bronze}/{name}")
+    return [f"{bronze}/{name}" for name in folders.publish_tables(spark, staging, TABLE, bronze)]
+
+
+def _table_of(entity: Column) -> Column:
+    return F.concat(entity, F.lit("_bronze"))
+
+
+def not_landed(spark: SparkSession, records: DataFrame, bronze: str, run_time) -> DataFrame:
+    """Records of a delivery that their entities' tables lack.
+
+    An attempt that was cut short may have stored any part of a delivery. Its files
+    belong to no other delivery, so file name and line number tell which records are
+    stored. This costs a scan of the entities' tables and runs only after such an attempt.
     """
-    path = layers.layer_path(lake, "bronze", f"{name}_bronze")
-    fresh = layers.stamp_bronze(part, V.EVENT_TIME, run_time)
-    schema = layers.stored_schema(fresh)
-    try:
-        table = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        table = None
-    if table is None:
-        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode="append")
-    files = [r.file_name for r in part.select("file_name").distinct().collect()]
-    mine = F.col("file_name").isin(files)
-    present = table.where(mine).count()
-    if present == 0:
-        return layers.land_bronze(part, lake, name, V.EVENT_TIME, run_time, mode="append")
-    if present == part.count():
-        return layers.Stored(path, 0, table)
-    touched = table.where(mine).select("date", "hour").unionByName(fresh.select("date", "hour"))
-    kept = rows_in_partitions(table, touched).where(~mine)
-    merged = kept.unionByName(fresh).checkpoint()
-    return layers.write_partitioned(merged, path, mode="overwrite", dynamic=True)
+    names = [r[0] for r in records.select(_table_of(F.col("entity"))).distinct().collect()]
+    paths = [p for p in (f"{bronze}/{n}" for n in names) if folders.exists(spark, p)]
+    return records.join(entity_tables(spark, paths, records, run_time), ["file_name", "line_no"], "left_anti")
 
 
 def entity_tables(spark: SparkSession, paths, records: DataFrame, run_time) -> DataFrame:
-    """The stored entity tables read back as one DataFrame (each root read on its own)."""
+    """The stored entity tables read back as one DataFrame.
+
+    One scan reads all of them. Spark finds partition columns for one table at a time
+    only, so date and hour come from the path of each row's file.
+    """
     schema = layers.stored_schema(
         layers.stamp_bronze(records.select(*CSV_COLUMNS), V.EVENT_TIME, run_time)
     )
-    out = spark.createDataFrame([], schema)
-    for p in paths:
-        out = out.unionByName(spark.read.schema(schema).parquet(p))
-    return out
+    if not paths:
+        return spark.createDataFrame([], schema)
+    stored = StructType([f for f in schema if f.name not in layers.PARTITIONS])
+    rows = spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*paths)
+
+    def partition(name: str) -> Column:
+        text = F.regexp_extract(F.col("_metadata.file_path"), f"/{name}=([^/]*)/(?:hour=[^/]*/)?[^/]*$", 1)
+        return text.try_cast(schema[name].dataType).alias(name)
+
+    return rows.select(*stored.names, *map(partition, layers.PARTITIONS))
 
 
 def csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -173,3 +173,22 @@ def test_replayed_delivery_lands_each_row_once(spark, tmp_path):
         CJ.land_entities(spark, second, str(tmp_path / attempt), rt, lake=lake, mode="append", replayed=True)
         table = spark.read.parquet(f"{lake}/bronze/cars_bronze")
         assert sorted((r.file_name, r.line_no) for r in table.collect()) == want
+
+
+def test_many_entities_are_landed_and_read_as_one(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from strata import vehicles as V
+
+    # Made-up drop files for the test: one entity each, some with names that folders can't hold as they are.
+    names = [f"cars {i}%=#{i}.a.csv" for i in range(12)]
+    lines = [(n, 1, "vin,timestamp") for n in names]
+    lines += [(n, 2 + i, f"V{i},{ms}") for n in names for i, ms in enumerate(["1709510400000", "1709514000000", ""])]
+    records = C.typed_rows(spark.createDataFrame(lines, "file_name string, line_no int, line string"), V.MESSAGE_SCHEMA)
+    df = CJ.land_entities(spark, records, str(tmp_path / "run"), datetime(2024, 4, 1, tzinfo=timezone.utc))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    got = sorted((r.entity, r.line_no, str(r.date), r.hour) for r in df.collect())
+    hours = [(2, "2024-03-04", 0), (3, "2024-03-04", 1), (4, "None", None)]
+    assert got == sorted((n.split(".")[0], *h) for n in names for h in hours)
+    assert {p.name for p in (tmp_path / "run/lake/bronze").iterdir()} == {n.split(".")[0] + "_bronze" for n in names}
