@@ -228,3 +228,13 @@ def test_late_value_counts_by_its_own_age(spark, tmp_path):
     for epoch, message in enumerate(messages):
         merge.upsert_state_epoch(spark, path, spark.createDataFrame([message], schema), rt, epoch, str(tmp_path / "progress"))
     assert [tuple(r)[:4] for r in spark.read.parquet(path).collect()] == [("A", 100, "UNLOCKED", True)]
+
+
+def test_csv_stream_lands_many_files_at_once(spark, tmp_path):
+    # Made-up drop files for the test, each an entity of its own.
+    lines = [(f"cars{i}.csv", no, line) for i in range(9) for no, line in enumerate(["vin,timestamp", f"V{i},1709510400000"], 1)]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(str(tmp_path / "csv_drop_lines.parquet"))
+    df = SJ.stream_csv_to_bronze(spark, str(tmp_path))
+    assert sorted((r.entity, r.vin) for r in df.collect()) == [(f"cars{i}", f"V{i}") for i in range(9)]
+    run = df.inputFiles()[0].split("/lake/")[0]
+    assert spark.read.parquet(f"{run}/progress/landed_epochs").select("epoch").distinct().count() == 1
