@@ -238,3 +238,17 @@ def test_csv_stream_lands_many_files_at_once(spark, tmp_path):
     assert sorted((r.entity, r.vin) for r in df.collect()) == [(f"cars{i}", f"V{i}") for i in range(9)]
     run = df.inputFiles()[0].split("/lake/")[0]
     assert spark.read.parquet(f"{run}/progress/landed_epochs").select("epoch").distinct().count() == 1
+
+
+def test_deliveries_are_grouped_whole_and_in_order(spark):
+    from strata.streaming.replay import DELIVERY_PLACE, delivery_groups
+
+    rows = [(key * 7, pos) for key in range(100) for pos in range(1 + key % 5)]
+    groups = delivery_groups(spark.createDataFrame(rows, "batch_id long, batch_pos int"), "batch_id")
+    found = [sorted(tuple(r) for r in g.collect()) for g in groups]
+    assert 1 < len(groups) <= 8
+    assert [r[:2] for g in found for r in g] == sorted(rows)
+    for group in found:
+        ids = sorted({r[0] for r in group})
+        assert {(r[0], r[2]) for r in group} == {(key, place) for place, key in enumerate(ids)}
+    assert groups[0].columns == ["batch_id", "batch_pos", DELIVERY_PLACE]
