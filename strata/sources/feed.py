@@ -25,7 +25,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     """Each response with its verdict, record texts and record count.
 
     Bodies of successful responses are cut into their array elements by a
-    small Arrow-batched tokenizer that keeps each element's original text;
+    small Python tokenizer that keeps each element's original text;
     everything after that (typing, inference, landing) runs in the JVM.
     """
     ok_status = F.col("status_code").between(200, 299)

@@ -198,3 +198,11 @@ def test_feed_to_bronze_holds_every_record(spark, mid_dir):
         t = e.get("timestamp")
         want[(e.get("model"), brute.typed(e.get("wipersState"), "string"), isinstance(t, str) or t is None)] += 1
     assert got == want
+
+
+def test_bodies_go_to_python_in_small_batches(spark):
+    from strata.sources import feed as S
+
+    df = spark.createDataFrame([(1, 200, "[1, 2]")], "response_id long, status_code int, body string")
+    plan = S.records(df)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
