@@ -109,15 +109,21 @@ def state_spans(
     Nulls say nothing. Of states reported for one time the last in ``tiebreak``
     order counts. ``attributes`` maps names to text columns.
     """
-    reported = F.explode(F.array(*[F.struct(F.lit(name).alias("attribute"), value.alias("state")) for name, value in attributes.items()]))
-    known = (
+    # One row per message is dealt out, to a task for each key and slice; everything up to the runs happens there.
+    states = list(attributes)
+    dealt = (
         df.where(F.col(time_col).isNotNull())
-        .select(key, F.col(time_col).alias("time"), F.struct(*tiebreak).alias("order"), reported.alias("reported"))
-        .where("reported.state IS NOT NULL")
-        .groupBy(key, "reported.attribute", "time")
-        .agg(F.max_by("reported.state", "order").alias("state"))
+        .select(key, F.col(time_col).alias("time"), *tiebreak, *[attributes[n].alias(f"state_{i}") for i, n in enumerate(states)])
         .withColumn("slice", _slice("time", slice_ms))
+        # The join below drops rows without a key; left out here, both its sides read the same shuffle.
+        .where(F.col(key).isNotNull() & F.col("slice").isNotNull())
+        .repartition(key, "slice")
     )
+    order = F.struct(*tiebreak)
+    newest = [F.max_by(f"state_{i}", F.when(F.col(f"state_{i}").isNotNull(), order)).alias(f"state_{i}") for i in range(len(states))]
+    reported = F.explode(F.array(*[F.struct(F.lit(n).alias("attribute"), F.col(f"state_{i}").alias("state")) for i, n in enumerate(states)]))
+    known = dealt.groupBy(key, "slice", "time").agg(*newest).select(key, "slice", "time", reported.alias("reported"))
+    known = known.where("reported.state IS NOT NULL").select(key, "slice", "time", "reported.*")
     group = [key, "attribute"]
     order = Window.partitionBy(*group, "slice").orderBy("time")
     changed = F.coalesce(F.col("state") != F.lag("state").over(order), F.lit(True))

@@ -67,3 +67,19 @@ def test_active_vehicles_from_summaries(spark, mid_dir):
     exact = {tuple(r[:3]): r[3] for r in rows_of_sql(mid_dir, gold.ACTIVE_VEHICLES_SQL)}
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_state_spans_shuffle_the_messages_once(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.timelines import state_spans
+
+    rows = [("V1", 1, 1, "a"), ("V1", 2, 2, "a"), ("V1", 3, 3, "b"), (None, 4, 4, "a")]
+    df = spark.createDataFrame(rows, "vin string, time long, pos int, door string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spans = state_spans(df, "vin", "time", {"door": F.col("door")}, ["pos"])
+        assert "ReusedExchange" in spans._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in spans.collect()) == [("V1", "door", "a", 1, 3), ("V1", "door", "b", 3, None)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
