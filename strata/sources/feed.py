@@ -97,7 +97,7 @@ def records(responses: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
 
 def lost_record_values(responses: DataFrame) -> DataFrame:
     """Like :func:`record_values`, for successful responses whose array is cut off or wrapped in an object."""
-    answered = responses.where(F.col("status_code").between(200, 299))
+    answered = spaced_bodies(responses.where(F.col("status_code").between(200, 299)))
     lost = answered.select("response_id", J.find_lost_objects("body").alias("lost"))
     found = lost.select("response_id", F.posexplode("lost").alias("position", "record"))
     return found.where(F.col("record").isNotNull()).withColumn("value", F.try_parse_json("record"))
