@@ -50,7 +50,7 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records parsed against the declared message schema; ill-typed fields are null."""
-    return S.typed_records(S.record_values(responses(spark, data_dir)), V.MESSAGE_SCHEMA)
+    return S.typed_messages(responses(spark, data_dir), V.MESSAGE_SCHEMA)
 
 
 

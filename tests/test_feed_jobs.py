@@ -208,6 +208,18 @@ def test_bodies_go_to_python_in_small_batches(spark):
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
 
 
+def test_a_body_goes_to_python_once(spark):
+    """A filter on the verdict or on the fields neither cuts a body again nor starts another kind of worker."""
+    from strata import vehicles as V
+    from strata.sources import feed as S
+
+    df = spark.createDataFrame([(1, 200, '[{"vin": 1.50, "velocity": 3}, {"vin": "a"}, 7]')], "response_id long, status_code int, body string")
+    typed = S.typed_messages(df, V.MESSAGE_SCHEMA)
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
+    assert [(r.position, r.vin, r.velocity) for r in typed.collect()] == [(0, "1.50", 3), (1, "a", None), (2, None, None)]
+
+
 def test_python_holds_few_bodies_at_a_time(spark):
     from strata.sources import feed as S
 
