@@ -137,7 +137,7 @@ def _quarantine_path(lake: str) -> str:
 def _typed_landing(spark, data_dir, lake, rt):
     src = responses(spark, data_dir)
     write_parquet(S.quarantine(src), _quarantine_path(lake))
-    typed = S.typed_records(S.record_values(src), V.MESSAGE_SCHEMA, keep=())
+    typed = S.typed_messages(src, V.MESSAGE_SCHEMA, keep=())
     return layers.land_bronze(typed, lake, V.ENTITY, V.EVENT_TIME, rt)
 
 
