@@ -196,7 +196,7 @@ def union_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.operators.integrity import regex_violations, union_findings as union, with_detection_time
 
     rt = now()
-    feed_rows = S.typed_records(S.record_values(responses(spark, data_dir)), V.MESSAGE_SCHEMA)
+    feed_rows = S.typed_messages(responses(spark, data_dir), V.MESSAGE_SCHEMA)
     return union(
         spark,
         {
