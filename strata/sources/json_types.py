@@ -10,9 +10,7 @@ name, ``{"array": type}``, ``{"struct": {key: type}}``, or None for null alone.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -74,27 +72,27 @@ def data_type(implied, landed: bool = False) -> DataType:
 def implied_schema(records: DataFrame, column: str = "record", landed: bool = False) -> StructType:
     """The schema of all JSON objects in ``column``, fields in order of name.
 
-    Every task folds its records into one type per key; the types of a key then meet
-    in one group, whose size is the number of different types, not of records.
+    Equal records by type meet first; then the types of a key meet in one group, whose
+    size is the number of different types, not of records.
     """
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = {}
-        for batch in batches:
-            for record in map(json.loads, batch[column]):
-                for key, value in record.items() if isinstance(record, dict) else ():
-                    found[key] = merged_type(found.get(key), implied_type(value))
-        yield pd.DataFrame({"key": list(found), "type": [json.dumps(t, sort_keys=True) for t in found.values()]}, dtype=object)
+    @F.udf("string", useArrow=False)
+    def shape(record: str) -> str | None:
+        value = json.loads(record)
+        if not isinstance(value, dict):
+            return None
+        return json.dumps({k: json.dumps(implied_type(v), sort_keys=True) for k, v in value.items()}, sort_keys=True)
 
-    @F.pandas_udf("string")
-    def merge(types: pd.Series) -> str:
+    @F.udf("string", useArrow=False)
+    def merge(types: list[str]) -> str:
         whole = None
         for t in types:
             whole = merged_type(whole, json.loads(t))
         return json.dumps(whole)
 
-    types = records.select(column).mapInPandas(fold, "key string, type string").distinct()
-    found = types.groupBy("key").agg(merge("type").alias("type")).collect()
+    shapes = records.select(shape(column).alias("shape")).distinct()
+    types = shapes.select(F.explode(F.from_json("shape", "map<string, string>")).alias("key", "type")).distinct()
+    found = types.groupBy("key").agg(F.collect_list("type").alias("types")).select("key", merge("types").alias("type")).collect()
     return StructType([StructField(r.key, data_type(json.loads(r.type), landed)) for r in sorted(found)])
 
 

@@ -228,3 +228,12 @@ def test_python_holds_few_bodies_at_a_time(spark):
     sent = [r.body for r in S.spaced_bodies(df).collect()]
     assert max(sum(b is not None for b in sent[i : i + 100]) for i in range(len(sent))) <= 10
     assert {(r.response_id, r.verdict) for r in S.response_verdicts(df).collect()} == {(i, "ok" if b else "no_body") for i, _, b in rows}
+
+
+def test_reading_types_loads_no_pandas():
+    """Workers that infer the schema import this module, and pandas would double their memory."""
+    import subprocess
+    import sys
+
+    code = "import sys, strata.sources.json_types; print('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True).stdout.strip() == "False"
