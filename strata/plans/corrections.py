@@ -55,8 +55,8 @@ def erase_vehicle(spark: SparkSession, lake: str, vehicle: str, run_time: dateti
     """
     gone = sent_by(vehicle)
     progress = f"{lake}/progress/erase_vehicle"
-    bronze = PartitionSwap(spark, f"{lake}/{V.BRONZE_TABLE}", f"{progress}/bronze")
-    silver = PartitionSwap(spark, f"{lake}/{V.SILVER_TABLE}", f"{progress}/silver")
+    bronze = PartitionSwap(spark, f"{lake}/{V.BRONZE_TABLE}", f"{progress}/bronze", moved=False)
+    silver = PartitionSwap(spark, f"{lake}/{V.SILVER_TABLE}", f"{progress}/silver", moved=False)
     stored = spark.read.parquet(bronze.path)
     if not bronze.pending and stored.where(gone).isEmpty():
         return False

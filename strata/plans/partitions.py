@@ -34,10 +34,13 @@ class PartitionSwap:
     The new rows are stored in full before the first old file goes. A swap that
     was stopped is ``pending``: applying it once more gives the same table. Steps
     that must follow a swap belong between ``apply`` and ``finish``.
+
+    ``moved=False`` says that staged rows come from the partitions they go to. Their
+    files then hold few partitions each, and are put in place without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, progress: str):
-        self.spark, self.path, self.progress = spark, path, progress
+    def __init__(self, spark: SparkSession, path: str, progress: str, moved: bool = True):
+        self.spark, self.path, self.progress, self.moved = spark, path, progress, moved
         self.run, self.pending = self._last()
 
     def _last(self) -> tuple[int, bool]:
@@ -69,7 +72,7 @@ class PartitionSwap:
     def apply(self) -> None:
         """Put the staged rows in place; a partition that lost all its rows keeps one empty file."""
         rows = self.spark.read.parquet(self._staged("rows"))
-        layers.write_partitioned(rows, self.path, dynamic=True, read_back=False)
+        layers.write_partitioned(rows, self.path, dynamic=True, read_back=False, rebalance=self.moved)
         touched = self.spark.read.parquet(self._staged("partitions"))
         left = rows.select(*layers.PARTITIONS).distinct().withColumn("name", _name(layers.PARTITIONS))
         emptied = touched.withColumn("name", _name(layers.PARTITIONS)).join(left.select("name"), "name", "left_anti")

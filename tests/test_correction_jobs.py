@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata import vehicles as V
 from strata.jobs import corrections as jobs
 from strata.jobs.common import messages
-from strata.plans import corrections, flow
+from strata.plans import corrections, flow, layers
 from strata.plans.layers import land_bronze, write_partitioned
 from strata.plans.partitions import PartitionSwap
 from strata.sources import csv_lines
@@ -74,6 +74,21 @@ def test_erased_as_if_never_there(spark, small_dir, monkeypatch):
     assert {t: files(lake, t) for t in jobs.TABLES} == after
 
 
+def test_erasing_shuffles_no_stored_rows(spark, small_dir, monkeypatch):
+    """Rows that stay in their partition are put back without being dealt out anew."""
+    lake = new_run_folder(spark, "erase_in_place")
+    flow.run_layers(spark, messages(spark, small_dir), lake, FIRST)
+    write, dealt = layers.write_partitioned, []
+
+    def noted(*args, rebalance=True, **options):
+        dealt.append(rebalance)
+        return write(*args, rebalance=rebalance, **options)
+
+    monkeypatch.setattr(layers, "write_partitioned", noted)
+    assert corrections.erase_vehicle(spark, lake, jobs.ERASED_VEHICLE, SECOND)
+    assert dealt == [False, False]
+
+
 @pytest.mark.parametrize("data", ["mid_dir", "odd_dir"])
 def test_repaired_silver(spark, data, request):
     data_dir = request.getfixturevalue(data)
