@@ -108,15 +108,15 @@ def sign_texts(texts: DataFrame, width: int, count: int) -> DataFrame:
     return texts.mapInArrow(sign, SIGNED)
 
 
-def _node(level: int, depth: int) -> Column:
+def _node(level: int) -> Column:
     """The node that a text of ``tree`` enters at a level, by the text's hash for that level."""
-    token = F.substring("tokens", (F.col("tree") * depth + level) * 4 + 1, F.lit(4))
-    return F.xxhash64("node" if level else "tree", token)
+    return F.xxhash64("node" if level else "tree", F.substring("path", 4 * level + 1, 4))
 
 
 def _planted(texts: DataFrame, trees: range, depth: int) -> DataFrame:
-    """Every text with its first node in each of the trees."""
-    return texts.withColumn("tree", F.explode(F.array(*map(F.lit, trees)))).withColumn("node", _node(0, depth)).drop("tokens")
+    """Every text with its first node in each of the trees, and its hashes for all levels there as ``path``."""
+    path = F.substring("tokens", F.col("tree") * depth * 4 + 1, F.lit(4 * depth))
+    return texts.withColumn("tree", F.explode(F.array(*map(F.lit, trees)))).withColumn("path", path).withColumn("node", _node(0)).drop("tokens")
 
 
 def hub_pairs(sets: DataFrame, depth: int) -> DataFrame:
@@ -129,7 +129,7 @@ def hub_pairs(sets: DataFrame, depth: int) -> DataFrame:
 
 
 def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
-    """Nodes of all trees whose members (key, tokens, label) differ in label: node, key, size, core and apart.
+    """Nodes of all trees whose members (key, tokens, label) differ in label: node, key, component (the label), size, core, apart and tokens.
 
     The most frequent label of a node is its core. ``apart`` counts all other
     members, and ``core`` marks the rows that have that label.
@@ -152,10 +152,10 @@ def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
         large = current.where(F.col("apart") > LEAF)
         if large.isEmpty():
             break
-        deeper = large.select("key", "tree", "node", "label").join(sets.select("key", "tokens"), "key")
-        current = mixed(deeper.withColumn("node", _node(level, depth)).drop("tokens"), f"level_{level}")
+        deeper = large.select("key", "tree", "path", "node", "label")
+        current = mixed(deeper.withColumn("node", _node(level)), f"level_{level}")
         done = done.unionByName(current if level == depth - 1 else current.where(F.col("apart") <= LEAF))
-    return done.select("key", "node", "size", "core", "apart").join(sets.select("key", "tokens"), "key")
+    return done.select("key", "node", F.col("label").alias("component"), "size", "core", "apart").join(sets.select("key", "tokens"), "key")
 
 
 def deal_blocks(nodes: DataFrame) -> DataFrame:
@@ -329,13 +329,15 @@ def link_near_copies(
     known = labelled(classes.select("key", "tokens"), links, "hubs")
     known = staging.keep(known, "labelled")
     nodes = staging.keep(branch(known.withColumnRenamed("component", "label"), percent / 100, staging), "nodes")
+    staging.drop_all_but("signed", "classes", "hub_sets", "hub_links", "nodes")
 
-    first = staging.keep(propose(nodes.join(known.select("key", "component"), "key"), percent / 100), "pairs")
+    first = staging.keep(propose(nodes, percent / 100), "pairs")
     # Whatever can be linked has a likely pair in its node or a hub, so these sets are all that is needed.
     sets = sets_of(first, "sets", sets)
     links = links.unionByName(staging.keep(confirm(first, sets, percent), "links"))
     components = staging.keep(connected_components(links, staging, "joined"), "components_1")
     label = F.coalesce("component", "key").alias("component")
+    nodes = nodes.drop("component")
     now = nodes.join(components.withColumnRenamed("id", "key"), "key", "left").select(*nodes.columns, label)
     mixed = now.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     apart = now.join(mixed.select("node"), "node").join(sets, "key")
@@ -351,13 +353,16 @@ def link_near_copies(
         F.when(F.coalesce(F.col("least.key") == F.col("key"), F.lit(True)), F.struct("doc", "tag")).alias("one"),
     )
     alone = F.col("n") == 0
-    return signed.join(own, "key", "left").select(
+    linked = signed.join(own, "key", "left").select(
         "doc",
         "tag",
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "doc").alias("component_id"),
         (alone | F.coalesce(F.col("one") == F.struct("doc", "tag"), F.lit(False))).alias("first"),
     )
+    linked = staging.keep(linked, "linked")
+    staging.drop_all_but("linked")
+    return linked
 
 
 def drop_near_copies(

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from strata.llm.minhash_dedup import near_copies
+from strata.llm.staging import Staging
 from tests.llm.corpus import SCHEMA, WORD, documents
 
 
@@ -53,6 +54,20 @@ def test_odd_rows(spark):
     assert near_copies(df.limit(0)).count() == 0
 
 
+def test_keeps_only_its_result_stored(spark, monkeypatch):
+    """Tables of the steps in between are gone once the links are known."""
+    runs, start = [], Staging.__init__
+
+    def noted(self, *args):
+        start(self, *args)
+        runs.append(self)
+
+    monkeypatch.setattr(Staging, "__init__", noted)
+    found = near_copies(spark.createDataFrame(documents(7, 60), SCHEMA))
+    assert [[path.rsplit("/", 1)[1] for path in run.written] for run in runs] == [["linked"]]
+    assert found.count() > 0
+
+
 def test_pairs_in_a_family_with_one_template(spark):
     """Texts that share most words, in pairs that are just similar enough."""
     percent, template, shared = 80, 510, 24
