@@ -37,7 +37,9 @@ TREES, DEPTH = 8, 6  # fewest trees, most levels
 HASHES = 128  # at least; the first ones also choose the paths
 LEAF = 128  # texts compared exhaustively
 HUB_TREES = 3  # trees whose crowded nodes get a hub
-COLUMNS = 16384  # shingles counted in one step
+ROOM, SHINGLES = 1024, 2**21  # most texts and most shingles that a block of a large node holds
+STRIP = 128  # texts compared with a block in one step
+CELLS = 2**22  # of a table of texts and shingles, counted in one step
 DOUBT = 4.0  # standard errors by which minwise hashes may underrate a pair
 SIGNED = "doc long, tag int, n long, key long, tokens binary"
 
@@ -129,16 +131,18 @@ def hub_pairs(sets: DataFrame, depth: int) -> DataFrame:
 
 
 def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
-    """Nodes of all trees whose members (key, tokens, label) differ in label: node, key, component (the label), size, core, apart and tokens.
+    """Nodes of all trees whose members (key, tokens, label, length) differ in label: node, key, component (the label), size, core, apart, longest and tokens.
 
     The most frequent label of a node is its core. ``apart`` counts all other
-    members, and ``core`` marks the rows that have that label.
+    members, and ``core`` marks the rows that have that label. ``longest`` is the
+    greatest length, which is the size of a member's set.
     """
     first, trees, depth = tree_plan(least)
 
     def mixed(rows: DataFrame, name: str) -> DataFrame:
-        labels = rows.groupBy("node", "label").agg(F.count("*").alias("n"))
-        nodes = labels.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("most"))
+        labels = rows.groupBy("node", "label").agg(F.count("*").alias("n"), F.max("length").alias("longest"))
+        most = F.max(F.struct("n", "label")).alias("most")
+        nodes = labels.groupBy("node").agg(F.sum("n").alias("size"), most, F.max("longest").alias("longest"))
         found = rows.join(nodes.where("size > most.n"), "node")
         shape = {"core": F.col("label") == F.col("most.label"), "apart": F.col("size") - F.col("most.n")}
         return staging.keep(found.withColumns(shape).drop("most"), name)
@@ -152,50 +156,56 @@ def branch(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
         large = current.where(F.col("apart") > LEAF)
         if large.isEmpty():
             break
-        deeper = large.select("key", "tree", "path", "node", "label")
+        deeper = large.select("key", "tree", "path", "node", "label", "length")
         current = mixed(deeper.withColumn("node", _node(level)), f"level_{level}")
         done = done.unionByName(current if level == depth - 1 else current.where(F.col("apart") <= LEAF))
-    return done.select("key", "node", F.col("label").alias("component"), "size", "core", "apart").join(sets.select("key", "tokens"), "key")
+    found = done.select("key", "node", F.col("label").alias("component"), "size", "core", "apart", "longest")
+    return found.join(sets.select("key", "tokens"), "key")
 
 
 def deal_blocks(nodes: DataFrame) -> DataFrame:
     """Split nodes into groups of two blocks, ``low`` and ``high``, so that all members meet but core and core.
 
-    A small node is one block. Otherwise the members apart from the core fill the
-    first blocks and go to every group of theirs; a core member goes to one group
-    for each block of those. Few outsiders so cost one copy of the core, however
-    large it is.
+    The members apart from the core fill blocks, and each two of these are a
+    group. The core is cut into pieces of a block's size, and each piece meets
+    each block; the first one does so where a block meets itself. As long as one
+    block holds all that is apart, a node so makes at most about twice as many
+    rows as it has members, however large its core is. Blocks are limited only
+    by the memory that their texts take.
     """
-    small = F.col("size") <= LEAF
-    apart = F.when(small, 1).otherwise(F.ceil(F.col("apart") / LEAF)).cast("long")
-    core = F.when(small, 0).otherwise(F.ceil((F.col("size") - F.col("apart")) / LEAF)).cast("long")
-    inner = F.col("core") & ~small
-    place = F.when(inner, apart + F.pmod(F.xxhash64("key", "node"), F.greatest(core, F.lit(1)))).otherwise(F.pmod(F.xxhash64("key", "node"), apart))
-    others = F.sequence(F.lit(0).cast("long"), F.when(inner, apart - 1).otherwise(apart + core - 1))
+    room = F.greatest(F.lit(LEAF), F.least(F.lit(ROOM), F.floor(F.lit(SHINGLES) / F.col("longest"))))
+    blocks = F.ceil(F.col("apart") / room)
+    pieces = F.greatest(F.lit(1), F.ceil((F.col("size") - F.col("apart")) / F.greatest(F.lit(LEAF), F.col("apart") / blocks)))
+    drawn = F.pmod(F.xxhash64("key", "node"), F.when(F.col("core"), pieces).otherwise(blocks))
+    last = F.when(F.col("core"), blocks - 1).otherwise(blocks + pieces - 2)
+    place = F.when(~F.col("core"), drawn).when(drawn > 0, blocks - 1 + drawn)
     return (
-        nodes.withColumns({"block": place, "other": F.explode(others)})
+        nodes.withColumns({"block": place, "other": F.explode(F.sequence(F.lit(0).cast("long"), last))})
+        .withColumn("block", F.coalesce("block", "other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .withColumn("group", F.xxhash64("node", "low", "high"))
-        .drop("other", "size", "core", "apart")
+        .drop("other", "size", "apart", "longest")
     )
 
 
 def _candidates(group: pa.Table, least: float) -> tuple[np.ndarray, ...]:
     """Member pairs (i, j) of a node's two blocks with different labels whose minwise hashes allow for the similarity, best first."""
-    keys, block, label = (group[c].to_numpy() for c in ("key", "block", "component"))
-    tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), "<u4").reshape(len(keys), -1)
-    hashes = tokens.shape[1]
+    keys, block, core, label = (group[c].to_numpy() for c in ("key", "block", "core", "component"))
+    tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), "<u4").reshape(len(keys), -1).T.copy()
+    enough = len(tokens) * (least - DOUBT * (least * (1 - least) / len(tokens)) ** 0.5)
     low, high = group["low"][0].as_py(), group["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    same = np.zeros((len(left), len(right)), np.int16)
-    for k in range(hashes):
-        same += tokens[left, k][:, None] == tokens[right, k]
-    i, j = np.nonzero(same >= hashes * (least - DOUBT * (least * (1 - least) / hashes) ** 0.5))
-    alike, i, j = same[i, j], left[i], right[j]
-    if low == high:
-        i, j, alike = i[i < j], j[i < j], alike[i < j]
-    apart = label[i] != label[j]
-    i, j, alike = i[apart], j[apart], alike[apart]
+    left, right = np.flatnonzero((block == low) & ~core), np.flatnonzero(block == high)
+    found = []
+    for start in range(0, max(1, len(left)), STRIP):
+        some = left[start : start + STRIP]
+        same = np.zeros((len(some), len(right)), np.int16)
+        for hashes in tokens:
+            same += hashes[some][:, None] == hashes[right]
+        i, j = np.nonzero(same >= enough)
+        alike, i, j = same[i, j], some[i], right[j]
+        new = (label[i] != label[j]) & ((low != high) | core[j] | (i < j))
+        found.append((i[new], j[new], alike[new]))
+    i, j, alike = map(np.concatenate, zip(*found))
     order = np.lexsort((np.maximum(keys[i], keys[j]), np.minimum(keys[i], keys[j]), -alike))
     return i[order], j[order]
 
@@ -230,10 +240,10 @@ def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
     values, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order, heads = equal_groups(values)
     member, column = member[order], np.repeat(np.arange(len(heads)), np.diff(np.r_[heads, len(order)]))
-    shared = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, len(heads), COLUMNS):
-        a, b = np.searchsorted(column, [start, start + COLUMNS])
-        has = np.zeros((len(sets), min(COLUMNS, len(heads) - start)), np.float32)
+    shared, step = np.zeros((len(sets), len(sets)), np.int64), max(1, CELLS // len(sets))
+    for start in range(0, len(heads), step):
+        a, b = np.searchsorted(column, [start, start + step])
+        has = np.zeros((len(sets), min(step, len(heads) - start)), np.float32)
         has[member[a:b], column[a:b] - start] = 1
         shared += (has @ has.T).astype(np.int64)
     return shared
@@ -308,8 +318,8 @@ def link_near_copies(
     _, trees, depth = tree_plan(percent / 100)
     signed = staging.keep(sign_texts(texts, width, max(HASHES, trees * depth)), "signed")
     one = F.min(F.struct("doc", "tag")).alias("one")
-    classes = signed.where("n > 0").groupBy("key").agg(one, F.first("tokens").alias("tokens"))
-    classes = staging.keep(classes.select("key", "one.*", "tokens"), "classes")
+    classes = signed.where("n > 0").groupBy("key").agg(one, F.first("n").alias("length"), F.first("tokens").alias("tokens"))
+    classes = staging.keep(classes.select("key", "one.*", "length", "tokens"), "classes")
 
     def sets_of(pairs: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
         """Full sets of the texts in pairs, added to those that are known."""
@@ -326,7 +336,7 @@ def link_near_copies(
     hubs = staging.keep(hub_pairs(classes, depth), "hub_pairs")
     sets = sets_of(hubs, "hub_sets")
     links = staging.keep(confirm(hubs, sets, percent), "hub_links")
-    known = labelled(classes.select("key", "tokens"), links, "hubs")
+    known = labelled(classes.select("key", "length", "tokens"), links, "hubs")
     known = staging.keep(known, "labelled")
     nodes = staging.keep(branch(known.withColumnRenamed("component", "label"), percent / 100, staging), "nodes")
     staging.drop_all_but("signed", "classes", "hub_sets", "hub_links", "nodes")

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm.minhash_dedup import near_copies
+from strata.llm.minhash_dedup import deal_blocks, near_copies
 from strata.llm.staging import Staging
 from tests.llm.corpus import SCHEMA, WORD, documents
 
@@ -103,3 +104,26 @@ def test_one_large_family_of_near_copies(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4), 90).collect()}
     assert got == brute(rows, 90)
     assert len({v[1] for v in got.values()}) > 60
+
+
+def node(spark, size, apart, longest=100):
+    """One node whose first ``apart`` members lie apart from its core."""
+    key, number = F.col("id").alias("key"), F.lit(1).cast("long").alias("node")
+    shape = [F.lit(n).cast("long").alias(name) for name, n in [("size", size), ("apart", apart), ("longest", longest)]]
+    return spark.range(size).select(key, number, (F.col("id") >= apart).alias("core"), *shape)
+
+
+def test_rows_dealt_grow_with_a_node_and_not_with_its_square(spark):
+    for size, apart in [(1000, 300), (2000, 600), (4000, 900), (20000, 200), (150, 110)]:
+        assert deal_blocks(node(spark, size, apart)).count() <= 2.5 * size
+
+
+@pytest.mark.parametrize("size, apart, longest", [(90, 40, 100), (700, 250, 100), (900, 400, 20000)])
+def test_members_apart_meet_every_other_one(spark, size, apart, longest):
+    met, groups = set(), {}
+    for r in deal_blocks(node(spark, size, apart, longest)).collect():
+        groups.setdefault((r.group, r.low, r.high), []).append((r.block, r.key))
+    for (_, low, high), members in groups.items():
+        left, right = ([k for block, k in members if block == b] for b in (low, high))
+        met |= {(min(a, b), max(a, b)) for a in left for b in right if a != b}
+    assert met >= {(a, b) for a in range(apart) for b in range(a + 1, size)}
